@@ -73,3 +73,61 @@ def merge_current(spark: SparkSession, batch: DataFrame, path: str, key, columns
     merged = latest_by_key(combined, key, columns).checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
+
+
+class CurrentTableMerger:
+    """``foreachBatch`` handler: clean each landed line on its own, attach
+    its file's landing time and merge the batch into the current table."""
+
+    def __init__(self, rows_fn, path: str, key, columns, partition: str):
+        self.rows_fn = rows_fn
+        self.path = path
+        self.key = key
+        self.columns = columns
+        self.partition = partition
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        merge_current(batch.sparkSession, self.rows_fn(batch), self.path, self.key, self.columns, self.partition)
+
+
+def cleaned_activity_lines(landed: DataFrame, files: DataFrame) -> DataFrame:
+    """Landed monthly lines cleaned one by one (no removal of repeats);
+    lines without keys, with an unreadable month or without attendances are
+    skipped. Department type is trimmed and upper-cased."""
+    from kpiforge.plans import hospital as H
+
+    tok = H.with_missing_as_null(landed, H.ACTIVITY_COLUMNS).dropna(subset=["period", "trust_code"])
+    rows = H.activity_rules(tok).where(F.col("period_date").isNotNull() & (F.col("total_attendances") > 0))
+    return activity_keyed(rows.join(files.select("submission_id", "landed_at"), "submission_id"))
+
+
+def cleaned_capacity_lines(landed: DataFrame, files: DataFrame) -> DataFrame:
+    """Landed quarterly lines cleaned one by one; failing lines are skipped."""
+    from kpiforge.plans import hospital as H
+
+    tok = H.with_missing_as_null(landed, H.CAPACITY_COLUMNS).dropna(subset=["quarter", "trust_code"])
+    rows = H.capacity_rules(tok).where(F.col("quarter_date").isNotNull() & (F.col("beds_available") > 0))
+    return rows.join(files.select("submission_id", "landed_at"), "submission_id")
+
+
+def run_upsert(spark: SparkSession, source_path: str, files: DataFrame, root: str, feed: str,
+               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Merge every landed file under ``source_path`` into the current table
+    in ``root`` (resuming from its checkpoint) and return the table."""
+    from kpiforge.streaming.ingest import landed_stream
+
+    if feed == "activity":
+        merger = CurrentTableMerger(lambda b: cleaned_activity_lines(b, files), f"{root}/current",
+                                    ACTIVITY_KEY, ACTIVITY_CURRENT, "period_date")
+        columns = ACTIVITY_CURRENT
+    else:
+        merger = CurrentTableMerger(lambda b: cleaned_capacity_lines(b, files), f"{root}/current",
+                                    CAPACITY_KEY, CAPACITY_CURRENT, "quarter_date")
+        columns = CAPACITY_CURRENT
+    query = (landed_stream(spark, source_path, max_files_per_trigger).writeStream
+             .foreachBatch(merger)
+             .option("checkpointLocation", f"{root}/_checkpoint")
+             .trigger(availableNow=True)
+             .start())
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/current").select(*columns)
