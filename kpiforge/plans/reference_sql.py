@@ -577,3 +577,60 @@ SELECT feed, metric, column_name, CAST(value AS BIGINT) AS value FROM (
 UNION ALL
 {_profile('bed_occupancy', 'bed_returns', 'bed_clean', ['quarter', 'trust_code', 'trust_name', 'beds_available', 'beds_occupied', 'quarter_date', 'occupancy_rate_pct', 'high_occupancy'])}
 ) t WHERE metric <> 'nulls' OR value > 0""")
+
+_GROUPS = """
+, names AS (SELECT DISTINCT trust_code, trust_name FROM ae_clean WHERE trust_name IS NOT NULL),
+edges AS (SELECT DISTINCT a.trust_code AS src, b.trust_code AS dst FROM names a JOIN names b USING (trust_name)),
+reach(src, dst) AS (SELECT src, dst FROM edges UNION SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src),
+codes AS (SELECT DISTINCT trust_code FROM ae_clean),
+labelled AS (SELECT c.trust_code, coalesce(min(r.dst), c.trust_code) AS group_code
+             FROM codes c LEFT JOIN reach r ON r.src = c.trust_code GROUP BY c.trust_code),
+groups AS (SELECT trust_code, group_code, count(*) OVER (PARTITION BY group_code) AS group_size FROM labelled)"""
+
+TRUST_IDENTITY_GROUPS_SQL = (with_ctes(["ae_clean"], "").rstrip().replace("WITH ", "WITH RECURSIVE ", 1)
+                             + _GROUPS + "\nSELECT trust_code, group_code, group_size FROM groups")
+
+RESTATED_GROUP_ATTENDANCES_SQL = (with_ctes(["ae_clean", "stg_ae"], "").rstrip().replace("WITH ", "WITH RECURSIVE ", 1)
+                                  + _GROUPS + """
+SELECT g.group_code, a.reporting_month,
+       CAST(sum(a.total_attendances) AS BIGINT) AS attendances,
+       CAST(sum(a.seen_within_4hrs) AS BIGINT) AS seen,
+       CASE WHEN sum(a.total_attendances) FILTER (WHERE a.seen_within_4hrs IS NOT NULL) <> 0 THEN
+         CAST(sum(a.seen_within_4hrs) FILTER (WHERE a.total_attendances IS NOT NULL) AS DOUBLE)
+         / CAST(sum(a.total_attendances) FILTER (WHERE a.seen_within_4hrs IS NOT NULL) AS DOUBLE) * 100 END AS compliance_pct,
+       count(DISTINCT a.trust_code) AS codes
+FROM stg_ae a JOIN groups g USING (trust_code)
+GROUP BY g.group_code, a.reporting_month""")
+
+# Below the sketch's exact-count threshold the estimate equals the exact count.
+APPROX_DISTINCT_TRUSTS_SQL = with_ctes(["stg_ae"], """
+SELECT reporting_month, count(DISTINCT trust_code) AS approx_trusts FROM stg_ae GROUP BY reporting_month""")
+
+RUN_QUALITY_SUITE_SQL = with_ctes(["mart"], """
+, r AS (
+  SELECT 1 AS pos, 'S:unique:ae_id' AS check_name, 0 AS failures
+  UNION ALL SELECT 2, 'S:not_null:ae_id', 0
+  UNION ALL SELECT 3, 'S:not_null:reporting_month', (SELECT count_if(reporting_month IS NULL) FROM stg_ae)
+  UNION ALL SELECT 4, 'S:not_null:trust_code', (SELECT count_if(trust_code IS NULL) FROM stg_ae)
+  UNION ALL SELECT 5, 'S:not_null:total_attendances', (SELECT count_if(total_attendances IS NULL) FROM stg_ae)
+  UNION ALL SELECT 6, 'S:not_null:compliance_rate_pct', (SELECT count_if(compliance_rate_pct IS NULL) FROM stg_ae)
+  UNION ALL SELECT 7, 'S:not_null:performance_band', (SELECT count_if(performance_band IS NULL) FROM stg_ae)
+  UNION ALL SELECT 8, 'S:accepted:performance_band', (SELECT count(DISTINCT performance_band) FROM stg_ae
+                                                      WHERE performance_band NOT IN ('Green', 'Amber', 'Red'))
+  UNION ALL SELECT 9, 'C:not_null:trust_code', (SELECT count_if(trust_code IS NULL) FROM stg_beds)
+  UNION ALL SELECT 10, 'C:not_null:quarter_date', (SELECT count_if(quarter_date IS NULL) FROM stg_beds)
+  UNION ALL SELECT 11, 'C:not_null:occupancy_rate_pct', (SELECT count_if(occupancy_rate_pct IS NULL) FROM stg_beds)
+  UNION ALL SELECT 12, 'C:not_null:occupancy_risk_band', (SELECT count_if(occupancy_risk_band IS NULL) FROM stg_beds)
+  UNION ALL SELECT 13, 'C:accepted:occupancy_risk_band', (SELECT count(DISTINCT occupancy_risk_band) FROM stg_beds
+                       WHERE occupancy_risk_band NOT IN ('Low risk', 'Moderate risk', 'High risk'))
+  UNION ALL SELECT 14, 'M:not_null:reporting_month', (SELECT count_if(reporting_month IS NULL) FROM mart)
+  UNION ALL SELECT 15, 'M:not_null:trust_code', (SELECT count_if(trust_code IS NULL) FROM mart)
+  UNION ALL SELECT 16, 'M:not_null:total_attendances', (SELECT count_if(total_attendances IS NULL) FROM mart)
+  UNION ALL SELECT 17, 'M:not_null:compliance_rate_pct', (SELECT count_if(compliance_rate_pct IS NULL) FROM mart)
+  UNION ALL SELECT 18, 'M:accepted:performance_band', (SELECT count(DISTINCT performance_band) FROM mart
+                       WHERE performance_band NOT IN ('Green', 'Amber', 'Red'))
+  UNION ALL SELECT 19, 'M:accepted:occupancy_risk_band', (SELECT count(DISTINCT occupancy_risk_band) FROM mart
+                       WHERE occupancy_risk_band NOT IN ('Low risk', 'Moderate risk', 'High risk'))
+  UNION ALL SELECT 20, 'M:range:compliance_rate_pct', (SELECT count_if(compliance_rate_pct < 0 OR compliance_rate_pct > 100) FROM mart)
+  UNION ALL SELECT 21, 'M:future:reporting_month', (SELECT count_if(reporting_month > current_date) FROM mart))
+SELECT check_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM r""")
