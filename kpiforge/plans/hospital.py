@@ -189,8 +189,15 @@ def capacity_rules(df: DataFrame) -> DataFrame:
     )
 
 
+# Feed columns a landed file may leave out (older files have no site column).
+OPTIONAL_COLUMNS = ("site_code",)
+
+
 def _feed(raw: DataFrame, columns) -> DataFrame:
     feed = normalize_headers(raw)
+    for c in columns:
+        if c in OPTIONAL_COLUMNS and c not in feed.columns:
+            feed = feed.withColumn(c, F.lit(None).cast("string"))
     require_columns(feed, list(columns))
     return with_missing_as_null(feed.select(*columns), columns)
 
