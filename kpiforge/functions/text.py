@@ -24,7 +24,12 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
 
-_STRIP_PATTERN = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same characters as a plain string, for a character-set trim.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def null_if_missing(col, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
@@ -34,8 +39,9 @@ def null_if_missing(col, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
 
 
 def strip_ws(col) -> Column:
-    """Remove leading and trailing white space, as Python's ``str.strip``."""
-    return F.regexp_replace(as_col(col), _STRIP_PATTERN, "")
+    """Remove leading and trailing white space, as Python's ``str.strip``.
+    A character-set trim: no regular expression runs per row."""
+    return F.btrim(as_col(col), F.lit(WHITESPACE_CHARS))
 
 
 def normalize_text(col, upper: bool = False) -> Column:

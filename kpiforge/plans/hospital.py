@@ -44,17 +44,19 @@ from kpiforge.operators.cleaning import (
     normalize_headers,
     require_columns,
 )
-from kpiforge.operators.quality import Check, leftover_duplicates, null_profile, run_checks
+from kpiforge.operators.quality import Check, run_checks
 from kpiforge.operators.snapshots import latest_per_key, resolve_period_snapshots
 from kpiforge.sources.files import parquet_scan, parquet_sink
 from kpiforge.sources.tables import (
     ColumnSpec,
     TableSpec,
+    commit_load,
     constraint_violations,
     create_tables,
     full_refresh_load,
     materialize_table,
     materialize_view,
+    prepare_load,
     verify_load,
 )
 
@@ -233,14 +235,20 @@ def check_capacity_labels(raw: DataFrame) -> None:
 
 def cleaning_profile(feed: str, raw: DataFrame, cleaned: DataFrame) -> list[tuple]:
     """(feed, metric, column_name, value) rows: rows in and out, leftover
-    duplicates and NULL counts per cleaned column that has any."""
+    duplicates and NULL counts per cleaned column that has any. One grouped
+    aggregate over the cleaned rows gives all but the input count."""
     rows_in = raw.count()
-    rows_out = cleaned.count()
-    dupes = leftover_duplicates(cleaned)
-    rows = [(feed, "rows_in", None, rows_in), (feed, "rows_out", None, rows_out),
-            (feed, "leftover_duplicates", None, dupes)]
-    for r in null_profile(cleaned).orderBy("position").collect():
-        rows.append((feed, "nulls", r["column_name"], int(r["nulls"])))
+    groups = cleaned.groupBy(*cleaned.columns).count()
+    stats = groups.agg(
+        F.sum("count").alias("rows_out"),
+        F.sum(F.col("count") - 1).alias("dupes"),
+        *[F.sum(F.when(F.col(c).isNull(), F.col("count"))).alias(f"n{i}") for i, c in enumerate(cleaned.columns)],
+    ).first()
+    rows = [(feed, "rows_in", None, rows_in), (feed, "rows_out", None, int(stats["rows_out"] or 0)),
+            (feed, "leftover_duplicates", None, int(stats["dupes"] or 0))]
+    for i, c in enumerate(cleaned.columns):
+        if stats[f"n{i}"]:
+            rows.append((feed, "nulls", c, int(stats[f"n{i}"])))
     return rows
 
 
@@ -397,15 +405,12 @@ def refresh(spark: SparkSession, activity_raw: DataFrame, capacity_raw: DataFram
     create_tables(spark, [AE_TABLE, BED_TABLE], table_root, namespaces=("staging", "marts"))
     ae_clean = run_clean_activity(spark, activity_raw, f"{clean_root}/{ACTIVITY_FEED}")
     bed_clean = run_clean_capacity(spark, capacity_raw, f"{clean_root}/{CAPACITY_FEED}")
-    problems = load_violations(ae_clean, bed_clean).collect()
-    if problems:
-        detail = ", ".join(f"{r.table_name} {r.constraint_name}={r.violations}" for r in problems)
-        raise RuntimeError(f"refresh refused before loading: {detail}")
     stamp = loaded_at or dt.datetime.now(dt.timezone.utc)
-    loaded = {
-        AE_TABLE.name: load_activity(ae_clean, table_root, stamp),
-        BED_TABLE.name: load_capacity(bed_clean, table_root, stamp),
-    }
+    prepared = [prepare_load(ae_clean, AE_TABLE), prepare_load(bed_clean, BED_TABLE)]
+    problems = {f"{p.spec.name} {k}": v for p in prepared for k, v in p.violations.items()}
+    if problems:
+        raise RuntimeError(f"refresh refused before loading: {problems}")
+    loaded = {p.spec.name: commit_load(p, table_root, stamp) for p in prepared}
     result = verify_load(spark, loaded)
     log.info("refresh loaded %d rows in total", sum(loaded.values()))
     return result

@@ -60,3 +60,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+_MATERIALIZED = [0]
+
+
+def materialize(df, spark: SparkSession | None = None, name: str = "step"):
+    """Write ``df`` once as Parquet under the workspace and return it read
+    back: the plan is cut there (later steps read files, not lineage), the
+    result is computed once however often it is used, and a lost executor
+    costs a re-read rather than a recomputation."""
+    spark = spark or df.sparkSession
+    _MATERIALIZED[0] += 1
+    path = f"{workspace(spark)}/_materialized/{spark.sparkContext.applicationId}/{name}-{_MATERIALIZED[0]}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -162,6 +162,19 @@ def constraint_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def _bucket(df: DataFrame, n: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(n)).cast("int")
+
+
+def _numbered(keyed: DataFrame, offsets: DataFrame, name: str, order: list[str]) -> DataFrame:
+    # `offsets` has one row per bucket and the bucket count is a configured
+    # partition count, so broadcasting it is safe at any data size.
+    w = Window.partitionBy("_bucket").orderBy(*[F.asc_nulls_first(c) for c in order])
+    numbered = keyed.join(F.broadcast(offsets), "_bucket").withColumn(
+        name, F.col("_offset") + F.row_number().over(w))
+    return numbered.drop("_bucket", "_offset")
+
+
 def surrogate_key(df: DataFrame, name: str = "id", order: list[str] | None = None,
                   buckets: int | None = None) -> DataFrame:
     """Number rows 1..N, each once, from the rows' content alone.
@@ -174,50 +187,75 @@ def surrogate_key(df: DataFrame, name: str = "id", order: list[str] | None = Non
     numbers whatever the file layout.
     """
     order = order or df.columns
-    spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(n)).cast("int")
-    keyed = df.withColumn("_bucket", bucket)
+    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = df.withColumn("_bucket", _bucket(df, n))
     sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_bucket",
-        (F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"),
-    ).fillna(0, subset=["_offset"])
-    # At most `n` rows (one per bucket, n = a configured partition count), so
-    # broadcasting them is safe at any data size.
-    numbered = keyed.join(F.broadcast(offsets), "_bucket").withColumn(
-        name,
-        F.col("_offset") + F.row_number().over(
-            Window.partitionBy("_bucket").orderBy(*[F.asc_nulls_first(c) for c in order])
-        ),
+        F.coalesce(F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"),
     )
-    return numbered.drop("_bucket", "_offset")
+    return _numbered(keyed, offsets, name, order)
+
+
+@dataclass
+class PreparedLoad:
+    """A validated load, ready to replace a table's rows."""
+
+    spec: TableSpec
+    payload: DataFrame
+    rows: int
+    violations: dict[str, int]
+    offsets: DataFrame
+    buckets: int
+
+
+def prepare_load(df: DataFrame, spec: TableSpec, buckets: int | None = None) -> PreparedLoad:
+    """One grouped aggregate over ``df`` yields the row count, the number of
+    rows breaking each constraint, and the bucket sizes the surrogate key
+    needs. Only one row per bucket reaches the driver."""
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    payload = df.select(*[c.name for c in spec.columns if c.name not in spec.generated])
+    checks = constraint_checks(spec, df.columns)
+    keyed = payload.withColumn("_bucket", _bucket(payload, n))
+    stats = keyed.groupBy("_bucket").agg(
+        F.count(F.lit(1)).alias("_size"),
+        *[F.count_if(pred).alias(f"c{i}") for i, pred in enumerate(checks.values())],
+    ).collect()
+    violations = {name: sum(r[f"c{i}"] for r in stats) for i, name in enumerate(checks)}
+    running, offsets = 0, []
+    for r in sorted(stats, key=lambda r: r["_bucket"]):
+        offsets.append((r["_bucket"], running))
+        running += r["_size"]
+    offsets_df = spark.createDataFrame(offsets, "_bucket int, _offset bigint")
+    return PreparedLoad(spec, payload, running, {k: v for k, v in violations.items() if v}, offsets_df, n)
+
+
+def commit_load(prepared: PreparedLoad, root: str, loaded_at: dt.datetime | None = None) -> int:
+    """Number, stamp and write a prepared load (raises if it broke a constraint)."""
+    if prepared.violations:
+        raise LoadRefused(prepared.spec.name, prepared.violations)
+    spark = prepared.payload.sparkSession
+    create_tables(spark, [prepared.spec], root)
+    stamp = loaded_at or dt.datetime.now(dt.timezone.utc)
+    keyed = prepared.payload.withColumn("_bucket", _bucket(prepared.payload, prepared.buckets))
+    numbered = _numbered(keyed, prepared.offsets, "id", prepared.payload.columns)
+    conformed = conform_schema(numbered.withColumn("loaded_at", F.lit(stamp).cast("timestamp")), prepared.spec)
+    conformed.write.insertInto(prepared.spec.name, overwrite=True)
+    return prepared.rows
 
 
 def full_refresh_load(df: DataFrame, spec: TableSpec, root: str,
                       loaded_at: dt.datetime | None = None) -> int:
     """Replace every row of ``spec``'s table with ``df`` and return the count.
 
-    Validates first (one aggregate over ``df``) and raises :class:`LoadRefused`
-    without touching the table when any row breaks a constraint. Then numbers
-    the rows, stamps them with ``loaded_at`` and overwrites the table in place,
-    keeping its definition.
+    Validates first and raises :class:`LoadRefused` without touching the
+    table when any row breaks a constraint. Then numbers the rows, stamps
+    them with ``loaded_at`` and overwrites the table in place, keeping its
+    definition.
     """
-    spark = df.sparkSession
-    create_tables(spark, [spec], root)
-    checks = constraint_checks(spec, df.columns)
-    stats = df.agg(F.count(F.lit(1)).alias("rows"),
-                   *[F.count_if(p).alias(f"c{i}") for i, p in enumerate(checks.values())]).first()
-    broken = {name: stats[f"c{i}"] for i, name in enumerate(checks) if stats[f"c{i}"]}
-    if broken:
-        raise LoadRefused(spec.name, broken)
-    stamp = loaded_at or dt.datetime.now(dt.timezone.utc)
-    payload = [c.name for c in spec.columns if c.name not in spec.generated]
-    numbered = surrogate_key(df.select(*payload), "id")
-    conformed = conform_schema(numbered.withColumn("loaded_at", F.lit(stamp).cast("timestamp")), spec)
-    conformed.write.insertInto(spec.name, overwrite=True)
-    return int(stats["rows"])
+    return commit_load(prepare_load(df, spec), root, loaded_at)
 
 
 def verify_load(spark: SparkSession, expected: dict[str, int]) -> DataFrame:

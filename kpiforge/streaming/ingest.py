@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.plans import hospital as H
-from kpiforge.session import path_exists
+from kpiforge.session import materialize, path_exists
 
 
 @dataclass(frozen=True)
@@ -102,10 +102,11 @@ class IncrementalCleaner:
         unreadable = tok.where(F.col(spec.label).isNotNull() & F.col("trust_code").isNotNull() & parsed.isNull())
         refused = (unreadable.groupBy("submission_id")
                    .agg(F.count(F.lit(1)).alias("bad_rows"), F.min(spec.label).alias("example_label"))
-                   .withColumn("batch_id", F.lit(batch_id)))
-        refused = refused.checkpoint(eager=True)
-        _write_batch(refused, self.refused_path)
-        accepted = tok.join(refused.select("submission_id"), "submission_id", "left_anti")
+                   .withColumn("batch_id", F.lit(batch_id))).collect()  # at most one row per file
+        accepted = tok
+        if refused:
+            _write_batch(spark.createDataFrame(refused), self.refused_path)
+            accepted = tok.where(~F.col("submission_id").isin([r.submission_id for r in refused]))
 
         period_key = F.coalesce(F.date_format(parsed, "yyyy-MM"), F.lit("none"))
         rows = (accepted.select(*spec.columns, row_digest(spec.columns).alias("_digest"),
@@ -117,7 +118,7 @@ class IncrementalCleaner:
                     .where(F.col("_pk").isin(touched) & (F.col("batch_id") != batch_id))
                     .select("_pk", "_digest"))
             rows = rows.join(seen, ["_pk", "_digest"], "left_anti")
-        new = rows.checkpoint(eager=True)
+        new = materialize(rows, spark, f"{spec.name}-batch-{batch_id}")
 
         keyed = new.dropna(subset=[spec.label, "trust_code"])
         cleaned = spec.clean_rules(keyed.drop("_digest", "_pk"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.functions import normalize_text
-from kpiforge.session import path_exists
+from kpiforge.session import materialize, path_exists
 
 ACTIVITY_KEY = ("trust_code", "site_code", "ae_type", "period_date")
 CAPACITY_KEY = ("trust_code", "quarter_date")
@@ -68,9 +68,9 @@ def merge_current(spark: SparkSession, batch: DataFrame, path: str, key, columns
     if path_exists(spark, path):
         existing = spark.read.parquet(path).where(F.col(partition).isin(touched)).select(*columns, "line_no")
         combined = incoming.unionByName(existing)
-    # Materialise the merge result in the shared checkpoint folder before it
-    # overwrites the partitions it was read from.
-    merged = latest_by_key(combined, key, columns).checkpoint(eager=True)
+    # Materialise the merge result in the shared folder before it overwrites
+    # the partitions it was read from.
+    merged = materialize(latest_by_key(combined, key, columns), spark, "current-merge")
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
 
