@@ -36,10 +36,9 @@ def seasonal_forecast(series: DataFrame, entity: str, month: str, value: str, ho
     overall = by_moy.groupBy(entity).agg(F.avg("_moy_mean").alias("_all_mean"))
     index = by_moy.join(overall, entity).withColumn(
         "seasonal_index", F.when(F.col("_all_mean") > 0, F.col("_moy_mean") / F.col("_all_mean")))
-    steps = series.sparkSession.range(1, horizon + 1).select(F.col("id").cast("int").alias("horizon"))
     plan = (
         last.join(recent, entity)
-        .crossJoin(F.broadcast(steps))  # `horizon` rows: a fixed, tiny table
+        .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
         .withColumn("forecast_month", F.add_months("base_month", F.col("horizon")))
         .withColumn("_moy", F.month("forecast_month"))
     )

@@ -40,10 +40,11 @@ def leftover_duplicates(df: DataFrame) -> int:
 
 
 def row_funnel(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Row counts before and after a step."""
-    b = before.agg(F.count(F.lit(1)).alias("rows_in"))
-    a = after.agg(F.count(F.lit(1)).alias("rows_out"))
-    return b.crossJoin(a)
+    """Row counts before and after a step: rows (stage, rows) for
+    ``rows_in`` and ``rows_out``."""
+    b = before.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("rows_in").alias("stage"), "rows")
+    a = after.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("rows_out").alias("stage"), "rows")
+    return b.unionByName(a)
 
 
 def check_not_null(df: DataFrame, col: str) -> DataFrame:

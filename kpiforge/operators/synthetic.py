@@ -1,0 +1,97 @@
+"""Synthetic monthly and quarterly feeds for any set of entities.
+
+A panel pairs every entity with every month or quarter of a calendar; the
+feeds draw seasonal counts for each panel row. Draws come from a hash of the
+seed, a tag and the row's keys (``xxhash64``), never from ``rand``: the same
+entity and period always get the same values, whatever the partitioning,
+and rows can be generated on any executor independently.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from kpiforge.functions.periods import period_label
+
+# Parameters of the default synthetic feeds: monthly attendances are
+# Normal(9500, 1400) scaled by 1 + 0.12*cos((month - 1) * pi / 6), truncated,
+# at least 2000; the four-hour share is Uniform(0.74, 0.97), 0.06 lower in
+# December to February, at least 0.55; admissions are attendances times
+# Uniform(0.18, 0.32). Quarterly beds available are Normal(650, 90),
+# truncated, at least 150; occupied beds are available beds times
+# Uniform(0.79, 0.97).
+ATTENDANCE_MEAN, ATTENDANCE_SD, ATTENDANCE_SEASONAL, ATTENDANCE_MIN = 9500.0, 1400.0, 0.12, 2000
+SHARE_LOW, SHARE_HIGH, WINTER_DIP, SHARE_MIN = 0.74, 0.97, 0.06, 0.55
+ADMISSION_LOW, ADMISSION_HIGH = 0.18, 0.32
+BEDS_MEAN, BEDS_SD, BEDS_MIN = 650.0, 90.0, 150
+OCCUPIED_LOW, OCCUPIED_HIGH = 0.79, 0.97
+WINTER_MONTHS = (12, 1, 2)
+
+_GRAIN = {"month": 1, "quarter": 3}
+_TWO_POW_53 = float(2 ** 53)
+
+
+def uniform(seed: int, tag: str, *keys) -> Column:
+    """A uniform draw in (0, 1) from a hash of (seed, tag, keys)."""
+    h = F.xxhash64(F.lit(seed), F.lit(tag), *[F.col(k) if isinstance(k, str) else k for k in keys])
+    bits = F.shiftright(h, 11).bitwiseAND(F.lit((1 << 53) - 1))
+    return (bits.cast("double") + 0.5) / _TWO_POW_53
+
+
+def normal(seed: int, tag: str, *keys) -> Column:
+    """A standard normal draw (Box-Muller over two hashed uniforms)."""
+    u1, u2 = uniform(seed, tag + ":1", *keys), uniform(seed, tag + ":2", *keys)
+    return F.sqrt(-2.0 * F.log(u1)) * F.cos(2.0 * math.pi * u2)
+
+
+def period_panel(entities: DataFrame, start: str, periods: int, grain: str = "month",
+                 date: str = "period_start") -> DataFrame:
+    """Every entity row paired with ``periods`` consecutive months or
+    quarters from ``start`` (``YYYY-MM-DD``): each row expands in place into
+    its own calendar (``explode`` of a generated sequence), so entities stay
+    distributed and no join is needed."""
+    step = _GRAIN[grain]
+    first = F.lit(start).cast("date")
+    last = F.add_months(first, (periods - 1) * step)
+    calendar = F.sequence(first, last, F.expr(f"INTERVAL {step} MONTH"))
+    return entities.withColumn(date, F.explode(calendar))
+
+
+def synth_activity(panel: DataFrame, seed: int = 42, date: str = "period_start", key: str = "trust_code") -> DataFrame:
+    """Monthly counts for each (entity, month) of ``panel``, as text columns
+    of a landed feed: period, counts and a fixed department type."""
+    month = F.month(date)
+    seasonal = 1 + ATTENDANCE_SEASONAL * F.cos((month - 1) * math.pi / 6)
+    total = F.greatest(
+        ((ATTENDANCE_MEAN + ATTENDANCE_SD * normal(seed, "total", key, date)) * seasonal).cast("int"),
+        F.lit(ATTENDANCE_MIN))
+    share = SHARE_LOW + (SHARE_HIGH - SHARE_LOW) * uniform(seed, "share", key, date)
+    share = F.greatest(share - F.when(month.isin(*WINTER_MONTHS), WINTER_DIP).otherwise(0.0), F.lit(SHARE_MIN))
+    admit = ADMISSION_LOW + (ADMISSION_HIGH - ADMISSION_LOW) * uniform(seed, "admit", key, date)
+    rest = [c for c in panel.columns if c != date]
+    return panel.select(
+        period_label(date, "month").alias("period"), *rest,
+        F.lit("Type 1").alias("ae_type"),
+        total.cast("string").alias("total_attendances"),
+        (total * share).cast("int").cast("string").alias("seen_within_4hrs"),
+        (total * admit).cast("int").cast("string").alias("emergency_admissions"),
+    )
+
+
+def synth_capacity(panel: DataFrame, seed: int = 99, winter_uplift: float = 0.0, date: str = "period_start",
+                   key: str = "trust_code") -> DataFrame:
+    """Quarterly beds for each (entity, quarter) of ``panel``. A quarter is
+    labelled by its start; ``winter_uplift`` raises occupancy in quarters
+    starting in October or January (0 by default)."""
+    available = F.greatest((BEDS_MEAN + BEDS_SD * normal(seed, "beds", key, date)).cast("int"), F.lit(BEDS_MIN))
+    ratio = OCCUPIED_LOW + (OCCUPIED_HIGH - OCCUPIED_LOW) * uniform(seed, "occupied", key, date)
+    ratio = F.least(ratio + F.when(F.month(date).isin(10, 1), winter_uplift).otherwise(0.0), F.lit(1.0))
+    rest = [c for c in panel.columns if c != date]
+    return panel.select(
+        period_label(date, "quarter").alias("quarter"), *rest,
+        available.cast("string").alias("beds_available"),
+        (available * ratio).cast("int").cast("string").alias("beds_occupied"),
+    )

@@ -246,6 +246,24 @@ def commit_load(prepared: PreparedLoad, root: str, loaded_at: dt.datetime | None
     return prepared.rows
 
 
+def jdbc_full_refresh(df: DataFrame, spec: TableSpec, jdbc: dict, loaded_at: dt.datetime | None = None,
+                      batch_size: int = 500) -> int:
+    """Full refresh of a table in an external database over JDBC: validate,
+    then truncate and insert (the table's definition, keys and grants stay),
+    ``batch_size`` rows per insert statement. ``jdbc`` holds ``url`` and any
+    driver options; the table name is ``spec.name``."""
+    prepared = prepare_load(df, spec)
+    if prepared.violations:
+        raise LoadRefused(spec.name, prepared.violations)
+    stamp = loaded_at or dt.datetime.now(dt.timezone.utc)
+    keyed = prepared.payload.withColumn("_bucket", _bucket(prepared.payload, prepared.buckets))
+    numbered = _numbered(keyed, prepared.offsets, "id", prepared.payload.columns)
+    conformed = conform_schema(numbered.withColumn("loaded_at", F.lit(stamp).cast("timestamp")), spec)
+    (conformed.write.format("jdbc").options(**jdbc).option("dbtable", spec.name)
+     .option("truncate", "true").option("batchsize", batch_size).mode("overwrite").save())
+    return prepared.rows
+
+
 def full_refresh_load(df: DataFrame, spec: TableSpec, root: str,
                       loaded_at: dt.datetime | None = None) -> int:
     """Replace every row of ``spec``'s table with ``df`` and return the count.

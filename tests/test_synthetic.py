@@ -1,0 +1,43 @@
+"""Synthetic feeds: bounds, moments, repeatability under any partitioning,
+and that they clean to the expected panel."""
+
+from pyspark.sql import functions as F
+
+from kpiforge.operators.synthetic import period_panel, synth_activity, synth_capacity, uniform
+from kpiforge.plans import hospital as H
+
+
+def entities(spark, n=200):
+    return spark.range(n).select(F.format_string("T%05d", "id").alias("trust_code"),
+                                 F.format_string("Trust %d", "id").alias("trust_name"))
+
+
+def test_panel_and_activity_bounds(spark):
+    panel = period_panel(entities(spark), "2022-01-01", 28, "month")
+    feed = synth_activity(panel, 42)
+    assert feed.count() == 200 * 28
+    stats = feed.select(
+        F.min(F.col("total_attendances").cast("int")).alias("lo"),
+        F.avg(F.col("total_attendances").cast("int")).alias("mean"),
+        F.min(F.col("seen_within_4hrs").cast("int") / F.col("total_attendances").cast("int")).alias("share_lo"),
+        F.max(F.col("seen_within_4hrs").cast("int") / F.col("total_attendances").cast("int")).alias("share_hi"),
+    ).first()
+    assert stats.lo >= 2000
+    assert 9000 < stats.mean < 10000
+    assert stats.share_lo >= 0.549 and stats.share_hi <= 0.97
+    cleaned = H.clean_activity(feed.withColumn("site_code", F.lit(None).cast("string")))
+    assert cleaned.count() == 200 * 28
+
+
+def test_draws_repeat_under_any_partitioning(spark):
+    panel = period_panel(entities(spark, 50), "2022-01-01", 7, "quarter")
+    a = sorted(map(tuple, synth_capacity(panel, 99).collect()))
+    b = sorted(map(tuple, synth_capacity(panel.repartition(7), 99).collect()))
+    assert a == b
+    assert all(150 <= int(r[3]) and int(r[4]) <= int(r[3]) for r in a)
+
+
+def test_uniform_is_roughly_uniform(spark):
+    u = spark.range(20000).select(uniform(1, "t", "id").alias("u"))
+    s = u.agg(F.min("u"), F.max("u"), F.avg("u")).first()
+    assert 0 < s[0] < 0.001 and 0.999 < s[1] < 1 and abs(s[2] - 0.5) < 0.01
