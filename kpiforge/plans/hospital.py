@@ -136,7 +136,7 @@ BED_TABLE = TableSpec(
 
 STAGE_ACTIVITY_VIEW = "stg_ae_attendances"
 STAGE_CAPACITY_VIEW = "stg_bed_occupancy"
-MART_TABLE = "marts.mart_nhs_kpis"
+MART_TABLE = "marts.kpi_mart"
 
 
 # --- reading landed feeds ---------------------------------------------------

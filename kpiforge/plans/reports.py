@@ -125,7 +125,7 @@ def keyed_feed_layout(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def export_mart_csv(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Write the mart as CSV in report order; returns the rows written."""
     ordered = M.report_order(_mart(spark, feeds_dir))
-    csv_sink(ordered, f"{dataset_workspace(spark, feeds_dir)}/export/mart_nhs_kpis_csv")
+    csv_sink(ordered, f"{dataset_workspace(spark, feeds_dir)}/export/kpi_mart_csv")
     return ordered
 
 
