@@ -89,3 +89,32 @@ def test_monthly_totals_split_late_rows(spark):
     ).select(F.to_date("d").alias("period_date"), "total_attendances", F.to_timestamp("t").alias("landed_at"))
     row = monthly_totals(lines).first()
     assert (row.attendances, row.returns, row.late_rows) == (107.0, 2, 1)
+
+
+BEDS = "quarter string, trust_code string, trust_name string, beds_available string, beds_occupied string, " \
+       "submission_id bigint, line_no int"
+BED_FILES = {
+    11: [("2024Q1", "T00001", "Alpha", "100", "90"), ("2023Q4", "T00002", "Beta", "200", "150")],
+    12: [("2024Q2", "T00002", "Beta", "300", "299")],   # becomes Beta's newest snapshot
+}
+
+
+def test_streaming_mart_restates_fallbacks(spark, scratch):
+    from kpiforge.streaming.mart import _staged, run_streaming_mart
+
+    act, beds, root = (os.path.join(scratch, d) for d in ("act", "beds", "state"))
+    for sid in (1, 2, 3):
+        land(spark, act, sid)
+    spark.createDataFrame([(*r, 11, i + 2) for i, r in enumerate(BED_FILES[11])], BEDS) \
+        .write.mode("overwrite").parquet(os.path.join(beds, "f11"))
+    run_streaming_mart(spark, act + "/*", beds + "/*", root)
+    land(spark, act, 5)
+    spark.createDataFrame([(*r, 12, i + 2) for i, r in enumerate(BED_FILES[12])], BEDS) \
+        .write.mode("overwrite").parquet(os.path.join(beds, "f12"))
+    got = run_streaming_mart(spark, act + "/*", beds + "/*", root)
+    all_act = H.clean_activity(landed_union(spark, act, [1, 2, 3, 5]))
+    all_beds = H.clean_capacity(spark.read.parquet(os.path.join(beds, "f11"), os.path.join(beds, "f12")))
+    expected = H.kpi_mart(*_staged(all_act, all_beds))
+    assert rows_of(got) == rows_of(expected)
+    beta = got.where("trust_code = 'T00002'").select("beds_available").distinct().collect()
+    assert [r.beds_available for r in beta] == [300]
