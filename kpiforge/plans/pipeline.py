@@ -57,6 +57,18 @@ def _tables_exist(spark: SparkSession, names: list[str]) -> bool:
     return all(spark.catalog.tableExists(n) for n in names)
 
 
+def _stored(spark: SparkSession, names: list[str]) -> tuple | None:
+    """The current data files of stored tables (names change on every
+    rewrite), or None when a table is missing. Detects a table replaced by
+    another writer since it was built here."""
+    if not _tables_exist(spark, names):
+        return None
+    spark.catalog.refreshTable(names[0])
+    for n in names[1:]:
+        spark.catalog.refreshTable(n)
+    return tuple(tuple(sorted(spark.table(n).inputFiles())) for n in names)
+
+
 def refresh_feeds(spark: SparkSession, feeds_dir: str, loaded_at: dt.datetime | None = None) -> DataFrame:
     """The whole ingest over a landed folder: clean, write, load, verify."""
     with _LOCK:
@@ -68,17 +80,19 @@ def refresh_feeds(spark: SparkSession, feeds_dir: str, loaded_at: dt.datetime |
             H.landed(spark, feeds_dir, H.CAPACITY_SOURCE),
             clean_root(spark, feeds_dir), table_root(spark), loaded_at,
         )
-        _STATE["loaded"] = _key(spark, feeds_dir)
+        _STATE["loaded"] = (_key(spark, feeds_dir), _stored(spark, _RAW))
         return result
 
 
+_RAW = [H.AE_TABLE.name, H.BED_TABLE.name]
+
+
 def ensure_loaded(spark: SparkSession, feeds_dir: str) -> None:
     """Make the typed tables hold this folder's feeds (refresh if not)."""
     with _LOCK:
-        key = _key(spark, feeds_dir)
-        if _STATE.get("loaded") != key or not _tables_exist(spark, [H.AE_TABLE.name, H.BED_TABLE.name]):
+        current = (_key(spark, feeds_dir), _stored(spark, _RAW))
+        if current[1] is None or _STATE.get("loaded") != current:
             refresh_feeds(spark, feeds_dir).collect()
-            _STATE["loaded"] = key
 
 
 def staging(spark: SparkSession, feeds_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -91,9 +105,9 @@ def ensure_mart(spark: SparkSession, feeds_dir: str, rebuild: bool = False) -> D
     """The stored mart for this folder's feeds, rebuilt when needed."""
     with _LOCK:
         ensure_loaded(spark, feeds_dir)
-        key = _STATE["loaded"]
-        if rebuild or _STATE.get("mart") != key or not _tables_exist(spark, [H.MART_TABLE]):
+        built = (_STATE["loaded"], _stored(spark, [H.MART_TABLE]))
+        if rebuild or built[1] is None or _STATE.get("mart") != built:
             H.build_mart(spark, table_root(spark))
-            _STATE["mart"] = key
+            _STATE["mart"] = (_STATE["loaded"], _stored(spark, [H.MART_TABLE]))
         H.publish_staging(spark)
         return spark.table(H.MART_TABLE)
