@@ -15,6 +15,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kpiforge.session import materialize
+
 
 class LoadRefused(RuntimeError):
     """Raised when rows break a table's constraints; nothing was written."""
@@ -208,21 +210,45 @@ class PreparedLoad:
     violations: dict[str, int]
     offsets: DataFrame
     buckets: int
+    positional: bool = False
+
+
+_POSITION_BITS = 33  # monotonically_increasing_id = partition index << 33 | row position
+
+
+def is_plain_scan(df: DataFrame) -> bool:
+    """True when ``df`` is a file scan with row-local steps only (no
+    exchange): its partitions and row order repeat exactly on every pass."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return "Exchange" not in plan and "Scan" in plan
 
 
 def prepare_load(df: DataFrame, spec: TableSpec, buckets: int | None = None) -> PreparedLoad:
     """One grouped aggregate over ``df`` yields the row count, the number of
-    rows breaking each constraint, and the bucket sizes the surrogate key
-    needs. Only one row per bucket reaches the driver."""
+    rows breaking each constraint, and the offsets the surrogate key needs.
+
+    When ``df`` is a plain file scan, ids come from each row's input
+    partition and position (offsets per input partition): numbering then
+    needs no shuffle at all, and repeats exactly for the same files.
+    Otherwise rows are numbered within content-hash buckets."""
     spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     payload = df.select(*[c.name for c in spec.columns if c.name not in spec.generated])
     checks = constraint_checks(spec, df.columns)
+    counts = [F.count_if(pred).alias(f"c{i}") for i, pred in enumerate(checks.values())]
+    if is_plain_scan(payload):
+        per_part = payload.groupBy(F.spark_partition_id().alias("_part")).agg(F.count(F.lit(1)).alias("_size"), *counts)
+        per_part = materialize(per_part, spark, "load-partitions")  # one row per input partition
+        totals = per_part.agg(F.sum("_size").alias("rows"), *[F.sum(f"c{i}").alias(f"c{i}") for i in range(len(checks))]).first()
+        offsets = per_part.select(
+            "_part",
+            F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                       F.lit(0)).alias("_offset"))
+        violations = {name: int(totals[f"c{i}"] or 0) for i, name in enumerate(checks)}
+        return PreparedLoad(spec, payload, int(totals["rows"] or 0), {k: v for k, v in violations.items() if v},
+                            offsets, 0, positional=True)
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = payload.withColumn("_bucket", _bucket(payload, n))
-    stats = keyed.groupBy("_bucket").agg(
-        F.count(F.lit(1)).alias("_size"),
-        *[F.count_if(pred).alias(f"c{i}") for i, pred in enumerate(checks.values())],
-    ).collect()
+    stats = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"), *counts).collect()
     violations = {name: sum(r[f"c{i}"] for r in stats) for i, name in enumerate(checks)}
     running, offsets = 0, []
     for r in sorted(stats, key=lambda r: r["_bucket"]):
@@ -232,6 +258,17 @@ def prepare_load(df: DataFrame, spec: TableSpec, buckets: int | None = None) ->
     return PreparedLoad(spec, payload, running, {k: v for k, v in violations.items() if v}, offsets_df, n)
 
 
+def _numbered_load(prepared: PreparedLoad) -> DataFrame:
+    payload = prepared.payload
+    if prepared.positional:
+        position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+        keyed = payload.withColumn("_part", F.spark_partition_id()).withColumn("_pos", position)
+        numbered = keyed.join(prepared.offsets, "_part").withColumn("id", F.col("_offset") + F.col("_pos") + 1)
+        return numbered.drop("_part", "_pos", "_offset")
+    keyed = payload.withColumn("_bucket", _bucket(payload, prepared.buckets))
+    return _numbered(keyed, prepared.offsets, "id", payload.columns)
+
+
 def commit_load(prepared: PreparedLoad, root: str, loaded_at: dt.datetime | None = None) -> int:
     """Number, stamp and write a prepared load (raises if it broke a constraint)."""
     if prepared.violations:
@@ -239,8 +276,7 @@ def commit_load(prepared: PreparedLoad, root: str, loaded_at: dt.datetime | None
     spark = prepared.payload.sparkSession
     create_tables(spark, [prepared.spec], root)
     stamp = loaded_at or dt.datetime.now(dt.timezone.utc)
-    keyed = prepared.payload.withColumn("_bucket", _bucket(prepared.payload, prepared.buckets))
-    numbered = _numbered(keyed, prepared.offsets, "id", prepared.payload.columns)
+    numbered = _numbered_load(prepared)
     conformed = conform_schema(numbered.withColumn("loaded_at", F.lit(stamp).cast("timestamp")), prepared.spec)
     conformed.write.insertInto(prepared.spec.name, overwrite=True)
     return prepared.rows
@@ -256,8 +292,7 @@ def jdbc_full_refresh(df: DataFrame, spec: TableSpec, jdbc: dict, loaded_at: dt.
     if prepared.violations:
         raise LoadRefused(spec.name, prepared.violations)
     stamp = loaded_at or dt.datetime.now(dt.timezone.utc)
-    keyed = prepared.payload.withColumn("_bucket", _bucket(prepared.payload, prepared.buckets))
-    numbered = _numbered(keyed, prepared.offsets, "id", prepared.payload.columns)
+    numbered = _numbered_load(prepared)
     conformed = conform_schema(numbered.withColumn("loaded_at", F.lit(stamp).cast("timestamp")), spec)
     (conformed.write.format("jdbc").options(**jdbc).option("dbtable", spec.name)
      .option("truncate", "true").option("batchsize", batch_size).mode("overwrite").save())

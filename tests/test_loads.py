@@ -72,3 +72,19 @@ def test_csv_round_trip_keeps_text(spark, scratch):
     got = sorted([tuple(r) for r in back], key=repr)
     assert ("a, b", 'say "hi"', "  padded ", "") in got
     assert (None, "x", "y", "z") in got or ("", "x", "y", "z") in got
+
+
+def test_ids_from_file_positions_without_shuffle(spark, scratch):
+    from kpiforge.sources.tables import is_plain_scan, prepare_load
+
+    path = os.path.join(scratch, "cleaned")
+    cleaned(spark, GOOD * 1).repartition(3).write.parquet(path)
+    stored = spark.read.parquet(path)
+    assert is_plain_scan(stored) and not is_plain_scan(cleaned(spark, GOOD))
+    assert prepare_load(stored, H.AE_TABLE).positional
+    root = os.path.join(scratch, "tables")
+    full_refresh_load(stored, H.AE_TABLE, root, STAMP)
+    first = sorted(tuple(r) for r in spark.table(H.AE_TABLE.name).collect())
+    assert sorted(r[0] for r in first) == [1, 2, 3]
+    full_refresh_load(spark.read.parquet(path), H.AE_TABLE, root, STAMP)
+    assert sorted(tuple(r) for r in spark.table(H.AE_TABLE.name).collect()) == first
