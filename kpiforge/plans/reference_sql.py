@@ -634,3 +634,8 @@ RUN_QUALITY_SUITE_SQL = with_ctes(["mart"], """
   UNION ALL SELECT 20, 'M:range:compliance_rate_pct', (SELECT count_if(compliance_rate_pct < 0 OR compliance_rate_pct > 100) FROM mart)
   UNION ALL SELECT 21, 'M:future:reporting_month', (SELECT count_if(reporting_month > current_date) FROM mart))
 SELECT check_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM r""")
+
+REFRESH_FEEDS_SQL = with_ctes(["ae_clean", "bed_clean"], """
+SELECT 'raw.ae_attendances' AS table_name, count(*) AS rows_loaded, count(*) AS rows_stored FROM ae_clean
+UNION ALL
+SELECT 'raw.bed_occupancy', count(*), count(*) FROM bed_clean""")
