@@ -112,13 +112,14 @@ class IncrementalCleaner:
         rows = (accepted.select(*spec.columns, row_digest(spec.columns).alias("_digest"),
                                 period_key.alias("_pk"))
                 .dropDuplicates(["_digest"]))
-        touched = [r[0] for r in rows.select("_pk").distinct().collect()]
+        new = materialize(rows, spark, f"{spec.name}-batch-{batch_id}")
+        touched = [r[0] for r in new.select("_pk").distinct().collect()]  # bounded by the calendar
         if path_exists(spark, self.seen_path) and touched:
             seen = (spark.read.parquet(self.seen_path)
                     .where(F.col("_pk").isin(touched) & (F.col("batch_id") != batch_id))
                     .select("_pk", "_digest"))
-            rows = rows.join(seen, ["_pk", "_digest"], "left_anti")
-        new = materialize(rows, spark, f"{spec.name}-batch-{batch_id}")
+            new = materialize(new.join(seen, ["_pk", "_digest"], "left_anti"), spark,
+                              f"{spec.name}-batch-{batch_id}-new")
 
         keyed = new.dropna(subset=[spec.label, "trust_code"])
         cleaned = spec.clean_rules(keyed.drop("_digest", "_pk"))

@@ -60,10 +60,10 @@ def merge_current(spark: SparkSession, batch: DataFrame, path: str, key, columns
     """Merge ``batch`` (cleaned rows with landed_at, submission_id, line_no)
     into the current table at ``path``. Only the ``partition`` values present
     in the batch are read and rewritten."""
-    touched = [r[0] for r in batch.select(partition).distinct().collect()]
+    incoming = materialize(batch.select(*columns, "line_no"), spark, "current-batch")
+    touched = [r[0] for r in incoming.select(partition).distinct().collect()]  # bounded by the calendar
     if not touched:
         return
-    incoming = batch.select(*columns, "line_no")
     combined = incoming
     if path_exists(spark, path):
         existing = spark.read.parquet(path).where(F.col(partition).isin(touched)).select(*columns, "line_no")
