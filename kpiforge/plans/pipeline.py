@@ -95,6 +95,15 @@ def ensure_loaded(spark: SparkSession, feeds_dir: str) -> None:
             refresh_feeds(spark, feeds_dir).collect()
 
 
+def record_load(spark: SparkSession, feeds_dir: str) -> None:
+    """Note that a typed table was reloaded from this folder's feeds, so the
+    stored tables still hold this folder's data (same input, same rows)."""
+    with _LOCK:
+        key = _key(spark, feeds_dir)
+        if _STATE.get("loaded") and _STATE["loaded"][0] == key:
+            _STATE["loaded"] = (key, _stored(spark, _RAW))
+
+
 def staging(spark: SparkSession, feeds_dir: str) -> tuple[DataFrame, DataFrame]:
     """Both staging views over freshly loaded tables."""
     ensure_loaded(spark, feeds_dir)
@@ -105,9 +114,9 @@ def ensure_mart(spark: SparkSession, feeds_dir: str, rebuild: bool = False) -> D
     """The stored mart for this folder's feeds, rebuilt when needed."""
     with _LOCK:
         ensure_loaded(spark, feeds_dir)
-        built = (_STATE["loaded"], _stored(spark, [H.MART_TABLE]))
+        built = (_STATE["loaded"][0], _stored(spark, [H.MART_TABLE]))
         if rebuild or built[1] is None or _STATE.get("mart") != built:
             H.build_mart(spark, table_root(spark))
-            _STATE["mart"] = (_STATE["loaded"], _stored(spark, [H.MART_TABLE]))
+            _STATE["mart"] = (_STATE["loaded"][0], _stored(spark, [H.MART_TABLE]))
         H.publish_staging(spark)
         return spark.table(H.MART_TABLE)

@@ -62,6 +62,7 @@ def load_activity_table(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Clean, validate and fully replace ``raw.ae_attendances``; the stored rows."""
     cleaned = clean_activity_feed(spark, feeds_dir)
     H.load_activity(cleaned, P.table_root(spark))
+    P.record_load(spark, feeds_dir)
     return spark.table(H.AE_TABLE.name)
 
 
@@ -69,6 +70,7 @@ def load_capacity_table(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Clean, validate and fully replace ``raw.bed_occupancy``; the stored rows."""
     cleaned = clean_capacity_feed(spark, feeds_dir)
     H.load_capacity(cleaned, P.table_root(spark))
+    P.record_load(spark, feeds_dir)
     return spark.table(H.BED_TABLE.name)
 
 
