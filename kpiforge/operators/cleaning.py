@@ -32,6 +32,7 @@ def normalize_headers(df: DataFrame) -> DataFrame:
 
 
 def require_columns(df: DataFrame, columns: list[str]) -> None:
+    """Fail with the list of required columns ``df`` lacks."""
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"required columns are missing: {missing}")

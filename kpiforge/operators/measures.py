@@ -31,22 +31,27 @@ def _blank_if_zero(c: Column) -> Column:
 
 
 def avg_compliance(col: str = "compliance_rate_pct") -> Column:
+    """Mean compliance of the rows (not a ratio of sums), as a double."""
     return mean_exact(col).alias("avg_compliance")
 
 
 def below_target_count(col: str = "below_95_target") -> Column:
+    """Rows below the 95% target; NULL (blank) when there are none."""
     return _blank_if_zero(F.count_if(F.col(col))).alias("below_target_count")
 
 
 def avg_occupancy(col: str = "occupancy_rate_pct") -> Column:
+    """Mean occupancy of the rows; a snapshot counts once per row using it."""
     return mean_exact(col).alias("avg_occupancy")
 
 
 def high_occupancy_count(col: str = "high_occupancy") -> Column:
+    """Rows with high occupancy; NULL (blank) when there are none."""
     return _blank_if_zero(F.count_if(F.col(col))).alias("high_occupancy_count")
 
 
 def total_attendances(col: str = "total_attendances") -> Column:
+    """Sum of attendances in the selection."""
     return F.sum(col).cast("bigint").alias("total_attendances")
 
 

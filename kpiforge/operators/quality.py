@@ -48,6 +48,7 @@ def row_funnel(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def check_not_null(df: DataFrame, col: str) -> DataFrame:
+    """Rows where ``col`` is NULL."""
     return df.where(F.col(col).isNull())
 
 

@@ -229,6 +229,7 @@ def check_activity_labels(raw: DataFrame) -> None:
 
 
 def check_capacity_labels(raw: DataFrame) -> None:
+    """Fail when a row that reaches parsing has an unreadable quarter label."""
     keyed = drop_missing_keys(_feed(raw, ("quarter", "trust_code")), ["quarter", "trust_code"])
     assert_labels_parse(keyed, "quarter", parse_quarter("quarter"), "quarter")
 

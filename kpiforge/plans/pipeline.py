@@ -22,10 +22,12 @@ _LOCK = threading.RLock()
 
 
 def table_root(spark: SparkSession) -> str:
+    """Folder of the stored catalog tables in the session's workspace."""
     return f"{workspace(spark)}/warehouse"
 
 
 def clean_root(spark: SparkSession, feeds_dir: str) -> str:
+    """Folder of the cleaned datasets of one landed folder."""
     return f"{dataset_workspace(spark, feeds_dir)}/clean"
 
 

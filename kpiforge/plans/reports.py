@@ -80,10 +80,12 @@ def refresh_feeds(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def stage_activity(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The monthly staging view (keys renamed, rows with attendances, performance band) over freshly loaded tables."""
     return _stage(spark, feeds_dir)[0]
 
 
 def stage_capacity(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The quarterly staging view (rows with beds, occupancy risk band) over freshly loaded tables."""
     return _stage(spark, feeds_dir)[1]
 
 
@@ -94,6 +96,7 @@ def kpi_mart(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def run_quality_suite(spark: SparkSession, feeds_dir: str, today: dt.date | None = None) -> DataFrame:
+    """The 21 data checks over the staging views and the mart: failures and pass/fail per check."""
     mart = _mart(spark, feeds_dir)
     stg_ae, stg_beds = _stage(spark, feeds_dir)
     return H.quality_suite(stg_ae, stg_beds, mart, today)
@@ -134,44 +137,54 @@ def export_mart_csv(spark: SparkSession, feeds_dir: str) -> DataFrame:
 # --- dashboard -------------------------------------------------------------------
 
 def dashboard_cards(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The headline cards over the whole mart."""
     return M.cards(_mart(spark, feeds_dir))
 
 
 def monthly_cards(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The headline cards per reporting month."""
     return M.cards(_mart(spark, feeds_dir), by=["reporting_month"])
 
 
 def mom_compliance_change(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Percent change in mean compliance from the calendar month before the latest month."""
     return M.mom_change(_mart(spark, feeds_dir))
 
 
 def mom_change_by_trust(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The month-over-month compliance change evaluated within each trust."""
     return M.mom_change(_mart(spark, feeds_dir), by=["trust_code"])
 
 
 def compliance_trend(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Mean compliance and row count per month and trust name (the line chart)."""
     return M.compliance_trend(_mart(spark, feeds_dir))
 
 
 def occupancy_by_trust(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Mean occupancy per trust name with its risk band and traffic-light colour (the bar chart)."""
     return M.occupancy_by_trust(_mart(spark, feeds_dir))
 
 
 def trust_drilldown(spark: SparkSession, feeds_dir: str, trusts=DRILLDOWN_TRUSTS) -> DataFrame:
+    """Every mart column for the chosen trust codes (all when none), in report order."""
     return M.trust_drilldown(_mart(spark, feeds_dir), list(trusts))
 
 
 def compliance_vs_occupancy(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """One point per trust name: mean compliance, mean occupancy and total attendances (the scatter plot)."""
     return M.compliance_vs_occupancy(_mart(spark, feeds_dir))
 
 
 # --- mart diagnostics ------------------------------------------------------------
 
 def latest_snapshot_per_trust(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The newest bed snapshot of each trust (the mart's fallback)."""
     return H.latest_snapshots(_stage(spark, feeds_dir)[1])
 
 
 def snapshot_match_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per month, mart rows with an exact snapshot, a fallback snapshot or none."""
     mart = _mart(spark, feeds_dir)
     return mart.groupBy("reporting_month").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -182,6 +195,7 @@ def snapshot_match_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def mart_grain_duplicates(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Trust-months with more than one mart row, and how many of those rows matched their own quarter."""
     mart = _mart(spark, feeds_dir).dropna(subset=["trust_code", "reporting_month"])
     return (
         mart.groupBy("trust_code", "reporting_month")
@@ -195,16 +209,19 @@ _ROW_COLUMNS = ["reporting_month", "trust_code", "trust_name", "site_code", "ae_
 
 
 def compliance_out_of_range_rows(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Mart rows with compliance outside 0 to 100 (behind the range check)."""
     mart = _mart(spark, feeds_dir)
     return mart.where(~F.col("compliance_rate_pct").between(0, 100)).select(*_ROW_COLUMNS)
 
 
 def future_month_rows(spark: SparkSession, feeds_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+    """Mart rows dated after ``today`` (behind the no-future-dates check)."""
     mart = _mart(spark, feeds_dir)
     return mart.where(F.col("reporting_month") > F.lit(today)).select(*_ROW_COLUMNS)
 
 
 def monthly_band_distribution(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Mart rows per month and performance band, with each band's share of the month."""
     mart = _mart(spark, feeds_dir)
     counts = mart.groupBy("reporting_month", "performance_band").agg(F.count(F.lit(1)).alias("rows"))
     totals = mart.groupBy("reporting_month").agg(F.count(F.lit(1)).alias("_total"))
@@ -214,6 +231,7 @@ def monthly_band_distribution(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def quarterly_risk_distribution(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Bed snapshots per quarter and risk band, and how many are at high occupancy."""
     stg_beds = _stage(spark, feeds_dir)[1]
     return stg_beds.groupBy("quarter_date", "occupancy_risk_band").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if("high_occupancy").alias("high_occupancy_rows"))
@@ -222,6 +240,7 @@ def quarterly_risk_distribution(spark: SparkSession, feeds_dir: str) -> DataFram
 # --- trust-month analytics -------------------------------------------------------
 
 def trust_scorecard(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """One line per trust: months reported, mean compliance, months below 95%, attendances and its latest month."""
     stg_ae = _stage(spark, feeds_dir)[0]
     tm = trust_months(stg_ae)
     per_trust = tm.groupBy("trust_code").agg(
@@ -239,12 +258,14 @@ def trust_scorecard(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def rolling_12m_compliance(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Mean compliance per trust over the 12 calendar months ending with each reported month."""
     tm = trust_months(_stage(spark, feeds_dir)[0])
     return T.rolling_mean(tm, "trust_code", "reporting_month", 12).select(
         "trust_code", "reporting_month", "rolling_avg", "months_in_window")
 
 
 def year_over_year_attendances(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Attendances per trust-month against the same month a year earlier."""
     tm = trust_months(_stage(spark, feeds_dir)[0])
     out = T.prior_period(tm, "trust_code", "reporting_month", "total_attendances", 12, "prior_year_attendances")
     return out.select(
@@ -256,6 +277,7 @@ def year_over_year_attendances(spark: SparkSession, feeds_dir: str) -> DataFrame
 
 
 def seasonal_attendance_profile(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Typical trust-month attendances and compliance per calendar month."""
     tm = trust_months(_stage(spark, feeds_dir)[0])
     return tm.groupBy(F.month("reporting_month").cast("int").alias("month_of_year")).agg(
         F.count(F.lit(1)).alias("trust_months"),
@@ -265,24 +287,28 @@ def seasonal_attendance_profile(spark: SparkSession, feeds_dir: str) -> DataFram
 
 
 def consecutive_breach_runs(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each unbroken run of calendar months in which a trust's mean compliance stayed below 95%."""
     tm = trust_months(_stage(spark, feeds_dir)[0]).withColumn(
         "_breach", F.coalesce(F.col("mean_rate") < H.COMPLIANCE_TARGET, F.lit(False)))
     return T.consecutive_runs(tm, "trust_code", "reporting_month", "_breach")
 
 
 def top_trusts_by_attendances(spark: SparkSession, feeds_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` busiest trusts of each month by attendances."""
     tm = trust_months(_stage(spark, feeds_dir)[0])
     ranked = T.top_k(tm, "reporting_month", [F.desc_nulls_last("total_attendances"), F.asc("trust_code")], k)
     return ranked.select("reporting_month", "rank", "trust_code", F.col("total_attendances").alias("attendances"))
 
 
 def worst_compliance_trusts(spark: SparkSession, feeds_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` trusts with the lowest mean compliance in each month."""
     tm = trust_months(_stage(spark, feeds_dir)[0]).where(F.col("mean_rate").isNotNull())
     ranked = T.top_k(tm, "reporting_month", [F.asc("mean_rate"), F.asc("trust_code")], k)
     return ranked.select("reporting_month", "rank", "trust_code", F.col("mean_rate").alias("mean_compliance"))
 
 
 def compliance_band_transitions(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """How often trusts move between performance bands from one calendar month to the next."""
     tm = trust_months(_stage(spark, feeds_dir)[0]).withColumn(
         "band", performance_band("mean_rate", *H.PERFORMANCE_CUTS))
     moved = T.next_period(tm, "trust_code", "reporting_month", "band", "to_band").where(F.col("to_band").isNotNull())
@@ -296,6 +322,7 @@ def _pooled(num: str, den: str):
 
 
 def quarterly_activity_vs_beds(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Quarterly activity and pooled compliance per trust beside that quarter's mean bed occupancy."""
     stg_ae, stg_beds = _stage(spark, feeds_dir)
     seen_b, att_b = _pooled("seen_within_4hrs", "total_attendances")
     activity = stg_ae.groupBy("trust_code", F.trunc("reporting_month", "quarter").alias("quarter_date")).agg(
@@ -308,6 +335,7 @@ def quarterly_activity_vs_beds(spark: SparkSession, feeds_dir: str) -> DataFrame
 
 
 def attendance_rollup(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """National attendances and four-hour counts per month with quarter, year and grand totals."""
     stg_ae = _stage(spark, feeds_dir)[0]
     keyed = stg_ae.select(F.year("reporting_month").alias("year"), F.quarter("reporting_month").alias("quarter"),
                           F.col("reporting_month").alias("month"), "total_attendances", "seen_within_4hrs")
@@ -323,6 +351,7 @@ def attendance_rollup(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def occupancy_compliance_correlation(spark: SparkSession, feeds_dir: str, min_pairs: int = 3) -> DataFrame:
+    """Per quarter, the Pearson correlation between trusts' mean compliance and mean occupancy (NULL with fewer than ``min_pairs`` trusts or no variance)."""
     stg_ae, stg_beds = _stage(spark, feeds_dir)
     x = stg_ae.groupBy("trust_code", F.trunc("reporting_month", "quarter").alias("quarter_date")).agg(
         mean_exact("compliance_rate_pct").alias("x"))
@@ -336,6 +365,7 @@ def occupancy_compliance_correlation(spark: SparkSession, feeds_dir: str, min_pa
 
 
 def type_mix_by_trust(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each trust's attendances split by department type, with each type's share."""
     stg_ae = _stage(spark, feeds_dir)[0]
     by_type = stg_ae.groupBy("trust_code", "ae_type").agg(F.sum("total_attendances").cast("bigint").alias("attendances"))
     totals = by_type.groupBy("trust_code").agg(F.sum("attendances").alias("_total"))
@@ -345,6 +375,7 @@ def type_mix_by_trust(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def occupancy_trend_by_quarter(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """National occupancy per quarter: mean of trust rates and the pooled ratio of beds."""
     stg_beds = _stage(spark, feeds_dir)[1]
     occ, avail = _pooled("beds_occupied", "beds_available")
     return stg_beds.groupBy("quarter_date").agg(
@@ -357,6 +388,7 @@ def occupancy_trend_by_quarter(spark: SparkSession, feeds_dir: str) -> DataFrame
 
 
 def site_monthly_compliance(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Attendances and pooled compliance per trust, site and month for site-level returns."""
     stg_ae = _stage(spark, feeds_dir)[0].where(F.col("site_code").isNotNull())
     seen_b, att_b = _pooled("seen_within_4hrs", "total_attendances")
     return stg_ae.groupBy("trust_code", "site_code", "reporting_month").agg(
@@ -368,6 +400,7 @@ def site_monthly_compliance(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def admission_rate_by_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Emergency admission rate per month, as the mean of row rates and pooled."""
     stg_ae = _stage(spark, feeds_dir)[0]
     adm, att = _pooled("emergency_admissions", "total_attendances")
     return stg_ae.groupBy("reporting_month").agg(
@@ -385,16 +418,19 @@ def _cleaned_until(spark: SparkSession, feeds_dir: str, today: dt.date) -> DataF
 
 
 def missing_returns(spark: SparkSession, feeds_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+    """Months without any return between a trust's first and last reported month."""
     present = _cleaned_until(spark, feeds_dir, today).select("trust_code", F.col("period_date").alias("month"))
     return T.calendar_gaps(present, "trust_code", "month")
 
 
 def reporting_completeness(spark: SparkSession, feeds_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+    """Per month, trusts expected (within their reporting span) against trusts reporting."""
     present = _cleaned_until(spark, feeds_dir, today).select("trust_code", F.col("period_date").alias("month"))
     return T.expected_vs_reporting(present, "trust_code", "month")
 
 
 def trust_name_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each name a trust code was reported under, with its first and last month and row count."""
     cleaned = _cleaned_activity(spark, feeds_dir).where(F.col("trust_name").isNotNull())
     names = cleaned.groupBy("trust_code", "trust_name").agg(
         F.min("period_date").alias("first_month"), F.max("period_date").alias("last_month"),

@@ -77,6 +77,7 @@ class TableSpec:
 
 
 def table_location(root: str, spec: TableSpec) -> str:
+    """Where a table's files live under ``root``."""
     return f"{root}/{spec.namespace}/{spec.table}"
 
 

@@ -29,35 +29,41 @@ def _root(spark: SparkSession, feeds_dir: str, name: str) -> str:
 
 
 def incremental_activity_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Clean the landed monthly files incrementally (resuming from the last committed batch) and return all cleaned rows."""
     cleaner = run_incremental(spark, _source(feeds_dir, H.ACTIVITY_SOURCE), ACTIVITY,
                               _root(spark, feeds_dir, "incremental_activity"))
     return cleaner.result(spark)
 
 
 def incremental_capacity_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Clean the landed quarterly files incrementally and return all cleaned rows."""
     cleaner = run_incremental(spark, _source(feeds_dir, H.CAPACITY_SOURCE), CAPACITY,
                               _root(spark, feeds_dir, "incremental_capacity"))
     return cleaner.result(spark)
 
 
 def current_activity_upsert(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Merge landed monthly files into the current table (latest landing wins per trust, site, type and month) and return it."""
     files = H.landed(spark, feeds_dir, H.MANIFEST_SOURCE)
     return run_upsert(spark, _source(feeds_dir, H.ACTIVITY_SOURCE), files,
                       _root(spark, feeds_dir, "current_activity"), "activity")
 
 
 def current_capacity_upsert(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Merge landed bed files into the current table (latest landing wins per trust and quarter) and return it."""
     files = H.landed(spark, feeds_dir, H.MANIFEST_SOURCE)
     return run_upsert(spark, _source(feeds_dir, H.CAPACITY_SOURCE), files,
                       _root(spark, feeds_dir, "current_capacity"), "capacity")
 
 
 def streaming_kpi_mart(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Keep the KPI mart current from both landed feeds and return the stored mart."""
     return run_streaming_mart(spark, _source(feeds_dir, H.ACTIVITY_SOURCE), _source(feeds_dir, H.CAPACITY_SOURCE),
                               _root(spark, feeds_dir, "kpi_mart"))
 
 
 def streaming_monthly_totals(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Running national attendances per month from the streamed monthly feed, with late rows counted apart."""
     files = H.landed(spark, feeds_dir, H.MANIFEST_SOURCE)
     return run_monthly_totals(spark, _source(feeds_dir, H.ACTIVITY_SOURCE), files,
                               _root(spark, feeds_dir, "monthly_totals"))

@@ -26,6 +26,7 @@ DEFAULT_BUCKETS = 64
 
 
 def trust_bucket(col: str = "trust_code", buckets: int = DEFAULT_BUCKETS) -> F.Column:
+    """Hash bucket of a trust code (the streaming mart's storage partition)."""
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
