@@ -72,7 +72,7 @@ def mom_change(mart: DataFrame, by: Sequence[str] = (), month: str = "reporting_
     """
     by = list(by)
     monthly = mart.groupBy(*by, month).agg(mean_exact(value).alias("_avg"))
-    latest = mart.groupBy(*by).agg(F.max(month).alias("current_month"))
+    latest = monthly.groupBy(*by).agg(F.max(month).alias("current_month"))
     cur = latest.withColumn("previous_month", F.add_months("current_month", -1))
     m_cur = monthly.select(*by, F.col(month).alias("current_month"), F.col("_avg").alias("current_avg"))
     m_prev = monthly.select(*by, F.col(month).alias("previous_month"), F.col("_avg").alias("previous_avg"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiforge.functions import mean_exact, pct_change, performance_band, safe_ratio_pct
@@ -224,10 +224,10 @@ def monthly_band_distribution(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Mart rows per month and performance band, with each band's share of the month."""
     mart = _mart(spark, feeds_dir)
     counts = mart.groupBy("reporting_month", "performance_band").agg(F.count(F.lit(1)).alias("rows"))
-    totals = mart.groupBy("reporting_month").agg(F.count(F.lit(1)).alias("_total"))
-    return counts.join(totals, "reporting_month").select(
-        "reporting_month", "performance_band", "rows",
-        (F.col("rows").cast("double") / F.col("_total")).alias("share"))
+    # The month total is a window over the (month, band) counts: one scan of the mart.
+    total = F.sum("rows").over(Window.partitionBy("reporting_month"))
+    return counts.select("reporting_month", "performance_band", "rows",
+                         (F.col("rows").cast("double") / total).alias("share"))
 
 
 def quarterly_risk_distribution(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -368,10 +368,10 @@ def type_mix_by_trust(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Each trust's attendances split by department type, with each type's share."""
     stg_ae = _stage(spark, feeds_dir)[0]
     by_type = stg_ae.groupBy("trust_code", "ae_type").agg(F.sum("total_attendances").cast("bigint").alias("attendances"))
-    totals = by_type.groupBy("trust_code").agg(F.sum("attendances").alias("_total"))
-    return by_type.join(totals, "trust_code", "left").select(
+    total = F.sum("attendances").over(Window.partitionBy("trust_code"))
+    return by_type.select(
         "trust_code", "ae_type", "attendances",
-        F.when(F.col("_total") != 0, F.col("attendances").cast("double") / F.col("_total").cast("double")).alias("share"))
+        F.when(total != 0, F.col("attendances").cast("double") / total.cast("double")).alias("share"))
 
 
 def occupancy_trend_by_quarter(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -435,5 +435,4 @@ def trust_name_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
     names = cleaned.groupBy("trust_code", "trust_name").agg(
         F.min("period_date").alias("first_month"), F.max("period_date").alias("last_month"),
         F.count(F.lit(1)).alias("rows"))
-    per_code = names.groupBy("trust_code").agg(F.count(F.lit(1)).alias("names"))
-    return names.join(per_code, "trust_code")
+    return names.withColumn("names", F.count(F.lit(1)).over(Window.partitionBy("trust_code")))
