@@ -639,3 +639,14 @@ REFRESH_FEEDS_SQL = with_ctes(["ae_clean", "bed_clean"], """
 SELECT 'raw.ae_attendances' AS table_name, count(*) AS rows_loaded, count(*) AS rows_stored FROM ae_clean
 UNION ALL
 SELECT 'raw.bed_occupancy', count(*), count(*) FROM bed_clean""")
+
+FALLBACK_STALENESS_SQL = with_ctes(["mart"], """
+SELECT m.reporting_month, count(*) AS fallback_rows,
+       CAST(min(a) AS INTEGER) AS min_months, CAST(max(a) AS INTEGER) AS max_months, avg(a) AS avg_months,
+       count_if(a < 0) AS later_snapshots
+FROM (SELECT m.reporting_month,
+             (year(m.reporting_month) * 12 + month(m.reporting_month))
+             - (year(l.quarter_date) * 12 + month(l.quarter_date)) AS a
+      FROM mart m JOIN latest_beds l USING (trust_code)
+      WHERE NOT m.beds_data_available AND m.beds_available IS NOT NULL) m
+GROUP BY m.reporting_month""")

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kpiforge.functions import mean_exact, pct_change, performance_band, safe_ratio_pct
+from kpiforge.functions import mean_exact, month_index, pct_change, performance_band, safe_ratio_pct
 from kpiforge.operators import measures as M
 from kpiforge.operators import timeseries as T
 from kpiforge.plans import hospital as H
@@ -436,3 +436,21 @@ def trust_name_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
         F.min("period_date").alias("first_month"), F.max("period_date").alias("last_month"),
         F.count(F.lit(1)).alias("rows"))
     return names.withColumn("names", F.count(F.lit(1)).over(Window.partitionBy("trust_code")))
+
+
+def fallback_staleness(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per reporting month, the mart rows that fell back to the trust's newest
+    snapshot and how old that snapshot is: months from the snapshot's quarter
+    start to the reporting month (negative when the snapshot is from a later
+    quarter). Shows where bed figures in the mart lean on stale or future
+    snapshots."""
+    mart = _mart(spark, feeds_dir).where(~F.col("beds_data_available") & F.col("beds_available").isNotNull())
+    newest = H.latest_snapshots(_stage(spark, feeds_dir)[1]).select("trust_code", "quarter_date")
+    age = month_index(F.col("reporting_month")) - month_index(F.col("quarter_date"))
+    return mart.join(newest, "trust_code").withColumn("_age", age).groupBy("reporting_month").agg(
+        F.count(F.lit(1)).alias("fallback_rows"),
+        F.min("_age").cast("int").alias("min_months"),
+        F.max("_age").cast("int").alias("max_months"),
+        F.avg("_age").alias("avg_months"),
+        F.count_if(F.col("_age") < 0).alias("later_snapshots"),
+    )
