@@ -62,7 +62,10 @@ def resolve_period_snapshots(
     exact = snaps.select(F.col(key), F.col(snap_date).alias("_period"), *[F.col(c) for c in snap_cols])
     exact_keys = exact.select(key, "_period").distinct()
     newest = latest_per_key(snaps.select(key, snap_date, *snap_cols), [key], [snap_date, *order], snap_cols)
-    matched = wanted.join(exact, [key, "_period"]).withColumn("_exact", F.lit(True))
+    # Exact rows are kept for every (key, period) the snapshots have; the final
+    # left join picks the ones the facts use. Fallback rows are made only for
+    # the facts' (key, period) pairs that have no exact row.
+    matched = exact.withColumn("_exact", F.lit(True))
     fallback = (
         wanted.join(exact_keys, [key, "_period"], "left_anti")
         .join(newest, key)
