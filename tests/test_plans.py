@@ -41,3 +41,18 @@ def test_results_do_not_depend_on_partitions(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert default == other
+
+
+def test_mart_shuffles_facts_once_without_broadcast(spark, sf001):
+    stg_ae, stg_beds = P.staging(spark, sf001)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(H.kpi_mart(stg_ae, stg_beds))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The first child of the top join is the fact side: one exchange, keyed on
+    # (trust_code, quarter), between the table scan and the join.
+    fact_side = text.split(":- ", 1)[1].split("+- Sort", 1)[0] if ":- " in text else text
+    assert "SortMergeJoin" in text and "BroadcastNestedLoopJoin" not in text
+    assert fact_side.count("Exchange hashpartitioning(trust_code") == 1
+    assert "_period" in fact_side.split("Exchange hashpartitioning(", 1)[1].split(")")[0]
