@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from kpiforge.functions import (
     band_status,
@@ -136,4 +135,3 @@ def test_expressions_stay_in_codegen(spark):
     plan = df.select(parse_month("p"), coerce_numeric("n"), normalize_text("p", True))._jdf.queryExecution()
     text = plan.executedPlan().toString()
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
-    assert F is not None
