@@ -7,9 +7,10 @@ table and the new rows — associative, commutative and idempotent — so the
 final table does not depend on the order files are merged in, and merging a
 file twice changes nothing.
 
-The table is stored partitioned by period; each merge rewrites only the
-periods its rows touch (dynamic partition overwrite), so a file of one month
-costs one month's rewrite, not the whole table's.
+The table is stored partitioned by period, copy on write: each merge writes
+only the periods its rows touch into a new version folder, and readers take
+every period from its newest committed version. A file of one month costs
+one month's rewrite, and readers never see a merge half done.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.functions import normalize_text
-from kpiforge.session import materialize, path_exists
+from kpiforge.session import materialize
 
 ACTIVITY_KEY = ("trust_code", "site_code", "ae_type", "period_date")
 CAPACITY_KEY = ("trust_code", "quarter_date")
@@ -56,23 +57,59 @@ def latest_by_key(rows: DataFrame, key, columns) -> DataFrame:
     return picked.select(*out, F.col("_b.line_no").alias("line_no"))
 
 
-def merge_current(spark: SparkSession, batch: DataFrame, path: str, key, columns, partition: str) -> None:
+def committed_partitions(spark: SparkSession, path: str, partition: str,
+                         exclude_version: int | None = None) -> dict[str, tuple[int, str]]:
+    """For each partition value, the newest committed version holding it:
+    ``{value: (version, partition folder)}``. A version counts once its
+    ``_SUCCESS`` marker exists, i.e. once its write job has committed."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return {}
+    newest: dict[str, tuple[int, str]] = {}
+    for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/v=*/{partition}=*")) or []:
+        folder = status.getPath()
+        version = int(folder.getParent().getName().split("=", 1)[1])
+        if version == exclude_version or not fs.exists(jvm.org.apache.hadoop.fs.Path(folder.getParent(), "_SUCCESS")):
+            continue
+        value = folder.getName().split("=", 1)[1]
+        if value not in newest or newest[value][0] < version:
+            newest[value] = (version, folder.toString())
+    return newest
+
+
+def read_current(spark: SparkSession, path: str, partition: str, columns,
+                 only: list[str] | None = None, exclude_version: int | None = None) -> DataFrame | None:
+    """The current table: each partition read from its newest committed
+    version (optionally only the listed partition values)."""
+    newest = committed_partitions(spark, path, partition, exclude_version)
+    folders = [f for value, (_, f) in sorted(newest.items()) if only is None or value in only]
+    if not folders:
+        return None
+    return spark.read.option("basePath", path).parquet(*folders).select(*columns, "line_no")
+
+
+def merge_current(spark: SparkSession, batch: DataFrame, path: str, key, columns, partition: str,
+                  version: int) -> None:
     """Merge ``batch`` (cleaned rows with landed_at, submission_id, line_no)
-    into the current table at ``path``. Only the ``partition`` values present
-    in the batch are read and rewritten."""
+    into the current table at ``path`` as version ``version``.
+
+    Copy on write: only the partitions the batch touches are read (from their
+    newest committed version) and written, into a new ``v=<version>`` folder.
+    Files already published are never changed, so readers see either the
+    previous or the new state of a partition, never a half-written one; a
+    retried batch rewrites its own version folder only."""
     incoming = materialize(batch.select(*columns, "line_no"), spark, "current-batch")
-    touched = [r[0] for r in incoming.select(partition).distinct().collect()]  # bounded by the calendar
+    touched = [str(r[0]) for r in incoming.select(partition).distinct().collect()]  # bounded by the calendar
     if not touched:
         return
     combined = incoming
-    if path_exists(spark, path):
-        existing = spark.read.parquet(path).where(F.col(partition).isin(touched)).select(*columns, "line_no")
+    existing = read_current(spark, path, partition, columns, only=touched, exclude_version=version)
+    if existing is not None:
         combined = incoming.unionByName(existing)
-    # Materialise the merge result in the shared folder before it overwrites
-    # the partitions it was read from.
-    merged = materialize(latest_by_key(combined, key, columns), spark, "current-merge")
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
+    merged = latest_by_key(combined, key, columns)
+    merged.write.mode("overwrite").partitionBy(partition).parquet(f"{path}/v={version}")
 
 
 class CurrentTableMerger:
@@ -87,7 +124,8 @@ class CurrentTableMerger:
         self.partition = partition
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        merge_current(batch.sparkSession, self.rows_fn(batch), self.path, self.key, self.columns, self.partition)
+        merge_current(batch.sparkSession, self.rows_fn(batch), self.path, self.key, self.columns, self.partition,
+                      batch_id)
 
 
 def cleaned_activity_lines(landed: DataFrame, files: DataFrame) -> DataFrame:
@@ -119,15 +157,30 @@ def run_upsert(spark: SparkSession, source_path: str, files: DataFrame, root: st
     if feed == "activity":
         merger = CurrentTableMerger(lambda b: cleaned_activity_lines(b, files), f"{root}/current",
                                     ACTIVITY_KEY, ACTIVITY_CURRENT, "period_date")
-        columns = ACTIVITY_CURRENT
+        columns, partition = ACTIVITY_CURRENT, "period_date"
     else:
         merger = CurrentTableMerger(lambda b: cleaned_capacity_lines(b, files), f"{root}/current",
                                     CAPACITY_KEY, CAPACITY_CURRENT, "quarter_date")
-        columns = CAPACITY_CURRENT
+        columns, partition = CAPACITY_CURRENT, "quarter_date"
     query = (landed_stream(spark, source_path, max_files_per_trigger).writeStream
              .foreachBatch(merger)
              .option("checkpointLocation", f"{root}/_checkpoint")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/current").select(*columns)
+    if query.exception() is not None:
+        raise query.exception()
+    current = read_current(spark, f"{root}/current", partition, columns)
+    if current is None:
+        return spark.createDataFrame([], merger_schema(spark, feed, files)).select(*columns)
+    return current.select(*columns)
+
+
+def merger_schema(spark: SparkSession, feed: str, files: DataFrame):
+    """Schema of the current table when no row has been merged yet."""
+    from kpiforge.plans import hospital as H
+
+    cols = H.ACTIVITY_COLUMNS if feed == "activity" else H.CAPACITY_COLUMNS
+    sample = spark.createDataFrame([], ", ".join(f"{c} string" for c in cols) + ", submission_id bigint, line_no int")
+    lines = cleaned_activity_lines(sample, files) if feed == "activity" else cleaned_capacity_lines(sample, files)
+    return lines.select(*(ACTIVITY_CURRENT if feed == "activity" else CAPACITY_CURRENT)).schema

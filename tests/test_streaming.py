@@ -118,3 +118,24 @@ def test_streaming_mart_restates_fallbacks(spark, scratch):
     assert rows_of(got) == rows_of(expected)
     beta = got.where("trust_code = 'T00002'").select("beds_available").distinct().collect()
     assert [r.beds_available for r in beta] == [300]
+
+
+def test_upsert_stream_versions_are_read_consistently(spark, scratch):
+    from kpiforge.streaming.upsert import read_current, run_upsert
+
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    files = spark.createDataFrame([(sid, f"2024-0{sid}-15 00:00:00") for sid in FILES], "submission_id bigint, t string") \
+        .select("submission_id", F.to_timestamp("t").alias("landed_at"))
+    for sid in (1, 2):
+        land(spark, landing, sid)
+    run_upsert(spark, landing + "/*", files, root, "activity", max_files_per_trigger=1)
+    for sid in (3, 4, 5):
+        land(spark, landing, sid)
+    got = run_upsert(spark, landing + "/*", files, root, "activity", max_files_per_trigger=1)
+    lines = cleaned_activity_lines(landed_union(spark, landing, list(FILES)), files)
+    assert rows_of(got) == rows_of(latest_by_key(lines, ACTIVITY_KEY, ACTIVITY_CURRENT).select(*ACTIVITY_CURRENT))
+    # A version folder without a commit marker (a merge still being written) is not read.
+    partial = os.path.join(root, "current", "v=999", "period_date=2024-01-01")
+    spark.createDataFrame([("T99999",)], "trust_code string").write.parquet(partial)
+    visible = read_current(spark, os.path.join(root, "current"), "period_date", ["trust_code"])
+    assert "T99999" not in {r.trust_code for r in visible.collect()}
