@@ -156,37 +156,45 @@ def activity_rules(df: DataFrame) -> DataFrame:
     """Row rules of the monthly feed after missing tokens are NULL: parse the
     month, coerce and clip counts, derive rates and the 95% flag, trim names
     and codes. Filters nothing; extra columns pass through at the end."""
-    counts = {c: clip_lower(coerce_numeric(c)) for c in ACTIVITY_COUNTS}
-    compliance = rate_pct(counts["seen_within_4hrs"], counts["total_attendances"])
     extra = [c for c in df.columns if c not in ACTIVITY_COLUMNS]
-    return df.select(
+    # Three projections: each derived value is computed once and referred to
+    # by name, rather than repeated inside larger expressions.
+    coerced = df.select(
         "period",
         normalize_text("trust_code", upper=True).alias("trust_code"),
         normalize_text("trust_name").alias("trust_name"),
         "site_code",
         "ae_type",
-        *[counts[c].alias(c) for c in ACTIVITY_COUNTS],
+        *[coerce_numeric(c).alias(c) for c in ACTIVITY_COUNTS],
         parse_month("period").alias("period_date"),
-        compliance.alias("compliance_rate_pct"),
-        flag_below(compliance, COMPLIANCE_TARGET).alias("below_95_target"),
-        rate_pct(counts["emergency_admissions"], counts["total_attendances"]).alias("admission_rate_pct"),
+        *extra,
+    )
+    clipped = coerced.select(*[clip_lower(c).alias(c) if c in ACTIVITY_COUNTS else F.col(c) for c in coerced.columns])
+    rated = clipped.withColumn("compliance_rate_pct", rate_pct("seen_within_4hrs", "total_attendances"))
+    return rated.select(
+        *ACTIVITY_COLUMNS, "period_date", "compliance_rate_pct",
+        flag_below("compliance_rate_pct", COMPLIANCE_TARGET).alias("below_95_target"),
+        rate_pct("emergency_admissions", "total_attendances").alias("admission_rate_pct"),
         *extra,
     )
 
 
 def capacity_rules(df: DataFrame) -> DataFrame:
     """Row rules of the quarterly feed after missing tokens are NULL."""
-    counts = {c: clip_lower(coerce_numeric(c)) for c in CAPACITY_COUNTS}
-    occupancy = rate_pct(counts["beds_occupied"], counts["beds_available"])
     extra = [c for c in df.columns if c not in CAPACITY_COLUMNS]
-    return df.select(
+    coerced = df.select(
         "quarter",
         normalize_text("trust_code", upper=True).alias("trust_code"),
         normalize_text("trust_name").alias("trust_name"),
-        *[counts[c].alias(c) for c in CAPACITY_COUNTS],
+        *[coerce_numeric(c).alias(c) for c in CAPACITY_COUNTS],
         parse_quarter("quarter").alias("quarter_date"),
-        occupancy.alias("occupancy_rate_pct"),
-        flag_above(occupancy, HIGH_OCCUPANCY).alias("high_occupancy"),
+        *extra,
+    )
+    clipped = coerced.select(*[clip_lower(c).alias(c) if c in CAPACITY_COUNTS else F.col(c) for c in coerced.columns])
+    rated = clipped.withColumn("occupancy_rate_pct", rate_pct("beds_occupied", "beds_available"))
+    return rated.select(
+        *CAPACITY_COLUMNS, "quarter_date", "occupancy_rate_pct",
+        flag_above("occupancy_rate_pct", HIGH_OCCUPANCY).alias("high_occupancy"),
         *extra,
     )
 
