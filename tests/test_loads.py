@@ -88,3 +88,17 @@ def test_ids_from_file_positions_without_shuffle(spark, scratch):
     assert sorted(r[0] for r in first) == [1, 2, 3]
     full_refresh_load(spark.read.parquet(path), H.AE_TABLE, root, STAMP)
     assert sorted(tuple(r) for r in spark.table(H.AE_TABLE.name).collect()) == first
+
+
+def test_mart_csv_export_reads_back_as_text(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from kpiforge.plans import reports as R
+    from kpiforge.session import dataset_workspace
+
+    mart = R.export_mart_csv(spark, sf001)
+    back = spark.read.options(header="true", escape='"', multiLine="true").csv(
+        f"{dataset_workspace(spark, sf001)}/export/kpi_mart_csv")
+    assert back.columns == mart.columns
+    as_text = mart.select(*[F.col(c).cast("string").alias(c) for c in mart.columns])
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, as_text.collect()), key=repr)
