@@ -56,3 +56,19 @@ def test_mart_shuffles_facts_once_without_broadcast(spark, sf001):
     assert "SortMergeJoin" in text and "BroadcastNestedLoopJoin" not in text
     assert fact_side.count("Exchange hashpartitioning(trust_code") == 1
     assert "_period" in fact_side.split("Exchange hashpartitioning(", 1)[1].split(")")[0]
+
+
+def test_keyed_layout_clusters_trusts_and_orders_months(spark, sf001):
+    from pyspark.sql import functions as F
+
+    laid = R.keyed_feed_layout(spark, sf001)
+    source = spark.table(H.AE_TABLE.name)
+    assert sorted(map(tuple, laid.collect()), key=repr) == sorted(map(tuple, source.collect()), key=repr)
+    spans = (laid.withColumn("_file", F.input_file_name())
+             .groupBy("_file")
+             .agg(F.min(F.struct(F.col("trust_code"), F.col("period_date"))).alias("lo"),
+                  F.max(F.struct(F.col("trust_code"), F.col("period_date"))).alias("hi"))
+             .collect())
+    spans = sorted(((tuple(r.lo), tuple(r.hi)) for r in spans), key=lambda s: (s[0][0] or "", s[0][1]))
+    for (_, hi), (lo, _) in zip(spans, spans[1:]):
+        assert (hi[0] or "", hi[1]) <= (lo[0] or "", lo[1])
