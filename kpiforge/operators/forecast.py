@@ -9,13 +9,13 @@ Model (multiplicative seasonal naive with a level): for each entity,
   the entity has fewer than ``min_history`` months or no value for ``m``;
 - forecast for ``h`` months ahead: ``level * seasonal_index[month(last + h)]``.
 
-Everything is a grouped aggregate or a join on (entity, calendar month), so
-the work is distributed by entity and nothing is collected to the driver.
+Everything runs as windows and one aggregate per entity, so the work is
+distributed by entity and nothing is collected to the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiforge.functions.periods import month_index
@@ -24,27 +24,34 @@ from kpiforge.functions.periods import month_index
 def seasonal_forecast(series: DataFrame, entity: str, month: str, value: str, horizon: int = 3,
                       min_history: int = 24) -> DataFrame:
     """(entity, base_month, forecast_month, horizon, forecast, level,
-    seasonal_index, history_months) for ``h`` in 1..``horizon``."""
+    seasonal_index, history_months) for ``h`` in 1..``horizon``.
+
+    One pass per entity: windows partitioned by entity give each row its
+    entity's last month and its calendar month's mean; one aggregate then
+    yields the level, the mean of the calendar-month means and those means as
+    a map of at most 12 entries. The series is shuffled once, by entity."""
     s = series.select(entity, month, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    last = s.groupBy(entity).agg(F.max(month).alias("base_month"), F.count(F.lit(1)).alias("history_months"))
-    recent = (
-        s.join(last, entity)
-        .where(month_index(F.col(month)) > month_index(F.col("base_month")) - 12)
-        .groupBy(entity).agg(F.avg("_v").alias("level"))
-    )
-    by_moy = s.groupBy(entity, F.month(month).alias("_moy")).agg(F.avg("_v").alias("_moy_mean"))
-    overall = by_moy.groupBy(entity).agg(F.avg("_moy_mean").alias("_all_mean"))
-    index = by_moy.join(overall, entity).withColumn(
-        "seasonal_index", F.when(F.col("_all_mean") > 0, F.col("_moy_mean") / F.col("_all_mean")))
-    plan = (
-        last.join(recent, entity)
-        .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-        .withColumn("forecast_month", F.add_months("base_month", F.col("horizon")))
-        .withColumn("_moy", F.month("forecast_month"))
+    by_entity = Window.partitionBy(entity)
+    by_moy = Window.partitionBy(entity, "_moy")
+    s = (s.withColumn("_moy", F.month(month))
+         .withColumn("_last", F.max(month).over(by_entity))
+         .withColumn("_moy_mean", F.avg("_v").over(by_moy))
+         .withColumn("_first_of_moy", F.row_number().over(by_moy.orderBy(month)) == 1))
+    recent = month_index(F.col(month)) > month_index(F.col("_last")) - 12
+    per = s.groupBy(entity).agg(
+        F.max(month).alias("base_month"),
+        F.count(F.lit(1)).alias("history_months"),
+        F.avg(F.when(recent, F.col("_v"))).alias("level"),
+        F.avg(F.when(F.col("_first_of_moy"), F.col("_moy_mean"))).alias("_all_mean"),
+        F.map_from_entries(F.collect_list(F.when(F.col("_first_of_moy"), F.struct("_moy", "_moy_mean"))))
+        .alias("_moy_means"),
     )
-    out = plan.join(index.select(entity, "_moy", "seasonal_index"), [entity, "_moy"], "left")
-    idx = F.when(F.col("history_months") >= min_history, F.coalesce("seasonal_index", F.lit(1.0))).otherwise(1.0)
-    return out.select(
+    plan = (per.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+            .withColumn("forecast_month", F.add_months("base_month", F.col("horizon"))))
+    seasonal = F.when(F.col("_all_mean") > 0,
+                      F.element_at("_moy_means", F.month("forecast_month")) / F.col("_all_mean"))
+    idx = F.when(F.col("history_months") >= min_history, F.coalesce(seasonal, F.lit(1.0))).otherwise(1.0)
+    return plan.select(
         entity, "base_month", "forecast_month", "horizon",
         (F.col("level") * idx).alias("forecast"), "level", idx.alias("seasonal_index"), "history_months",
     )
