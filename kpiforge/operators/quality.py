@@ -98,28 +98,38 @@ class Check:
             return c > today
         return None
 
+    def failures(self, today: Column) -> Column | None:
+        """Aggregate counting this check's failures, or None for a check that
+        needs its own grouping (uniqueness)."""
+        pred = self.row_predicate(today)
+        if pred is not None:
+            return F.count_if(pred)
+        if self.kind == "accepted":
+            c = F.col(self.column)
+            return F.count_distinct(F.when(~c.isin(*self.values), c))
+        return None
+
 
 def run_checks(tables: dict[str, DataFrame], checks: list[Check], today: dt.date | None = None) -> DataFrame:
     """Evaluate a suite: one row per check (check_name, failures, passed), in
-    suite order. Row-level checks of a table share one aggregate; uniqueness
-    and accepted-values checks count offending distinct values."""
+    suite order. All checks of a table except uniqueness share one aggregate
+    (one scan): row checks count offending rows, accepted-values checks count
+    distinct offending values. Uniqueness counts values occurring more than
+    once with its own grouping."""
     today_col = F.lit(today) if today else F.current_date()
     spark = next(iter(tables.values())).sparkSession
     parts = []
     for model, df in tables.items():
         mine = [(i, ch) for i, ch in enumerate(checks) if ch.model == model]
-        row_level = [(i, ch) for i, ch in mine if ch.row_predicate(today_col) is not None]
-        if row_level:
-            agg = df.agg(*[F.count_if(ch.row_predicate(today_col)).alias(f"c{i}") for i, ch in row_level])
-            stack = ", ".join(f"{i}, c{i}" for i, _ in row_level)
-            parts.append(agg.selectExpr(f"stack({len(row_level)}, {stack}) AS (pos, failures)"))
+        shared = [(i, ch) for i, ch in mine if ch.failures(today_col) is not None]
+        if shared:
+            agg = df.agg(*[ch.failures(today_col).alias(f"c{i}") for i, ch in shared])
+            stack = ", ".join(f"{i}, c{i}" for i, _ in shared)
+            parts.append(agg.selectExpr(f"stack({len(shared)}, {stack}) AS (pos, failures)"))
         for i, ch in mine:
-            if ch.kind == "unique":
-                offending = check_unique(df, [ch.column])
-            elif ch.kind == "accepted":
-                offending = check_accepted_values(df, ch.column, list(ch.values))
-            else:
+            if ch.kind != "unique":
                 continue
+            offending = check_unique(df, [ch.column])
             parts.append(offending.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(i).alias("pos"), "failures"))
     names = spark.createDataFrame([(i, ch.name) for i, ch in enumerate(checks)], "pos int, check_name string")
     results = parts[0]

@@ -127,3 +127,19 @@ def test_quality_suite_flags_exactly_four_checks(edge):
 def test_blank_count_measures(spark, edge):
     none_high = M.cards(edge["mart"].where("trust_code = 'CCC'")).first()
     assert none_high.high_occupancy_count is None
+
+
+def test_every_kind_of_check_can_fail(spark):
+    from kpiforge.operators.quality import Check, run_checks
+
+    # Made-up rows: two unknown bands (one repeated), a NULL band, a repeated id.
+    df = spark.createDataFrame(
+        [(1, "Green", 50.0, dt.date(2024, 1, 1)), (1, "Purple", 101.0, dt.date(2030, 1, 1)),
+         (2, "Purple", -1.0, dt.date(2024, 1, 1)), (3, "Blue", None, None), (None, None, 10.0, dt.date(2024, 1, 1))],
+        "id int, band string, rate double, month date")
+    suite = [Check("T", "unique", "id"), Check("T", "not_null", "id"),
+             Check("T", "accepted", "band", ("Green", "Amber", "Red")),
+             Check("T", "range", "rate", low=0, high=100), Check("T", "future", "month")]
+    got = {r.check_name: (r.failures, r.passed) for r in run_checks({"T": df}, suite, dt.date(2027, 1, 9)).collect()}
+    assert got == {"T:unique:id": (1, False), "T:not_null:id": (1, False), "T:accepted:band": (2, False),
+                   "T:range:rate": (2, False), "T:future:month": (1, False)}
