@@ -276,7 +276,10 @@ def run_clean_activity(spark: SparkSession, raw: DataFrame, dest: str, profile:
     """Clean the monthly feed into the Parquet dataset ``dest`` (overwritten)
     and return it read back. Fails before writing on an unreadable month."""
     check_activity_labels(raw)
-    parquet_sink(clean_activity(raw), dest)
+    # Rows leave the de-duplicating shuffle in arrival order; sorting each
+    # partition (no shuffle) makes the files, and so the load's positional
+    # ids, identical on every run over the same input.
+    parquet_sink(clean_activity(raw).sortWithinPartitions(*ACTIVITY_CLEAN), dest)
     out = parquet_scan(spark, dest)
     if profile:
         _log_profile(cleaning_profile(ACTIVITY_FEED, raw, out))
@@ -286,7 +289,7 @@ def run_clean_activity(spark: SparkSession, raw: DataFrame, dest: str, profile:
 def run_clean_capacity(spark: SparkSession, raw: DataFrame, dest: str, profile: bool = True) -> DataFrame:
     """Clean the quarterly feed into ``dest``; see :func:`run_clean_activity`."""
     check_capacity_labels(raw)
-    parquet_sink(clean_capacity(raw), dest)
+    parquet_sink(clean_capacity(raw).sortWithinPartitions(*CAPACITY_CLEAN), dest)
     out = parquet_scan(spark, dest)
     if profile:
         _log_profile(cleaning_profile(CAPACITY_FEED, raw, out))

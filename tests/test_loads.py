@@ -102,3 +102,16 @@ def test_mart_csv_export_reads_back_as_text(spark, sf001):
     assert back.columns == mart.columns
     as_text = mart.select(*[F.col(c).cast("string").alias(c) for c in mart.columns])
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, as_text.collect()), key=repr)
+
+
+def test_refresh_twice_leaves_tables_unchanged(spark, sf001):
+    from kpiforge.plans import pipeline as P
+
+    def snapshot():
+        return (sorted(map(tuple, spark.table(H.AE_TABLE.name).drop("loaded_at").collect()), key=repr),
+                sorted(map(tuple, spark.table(H.BED_TABLE.name).drop("loaded_at").collect()), key=repr))
+
+    P.refresh_feeds(spark, sf001, loaded_at=STAMP)
+    first = snapshot()
+    P.refresh_feeds(spark, sf001, loaded_at=STAMP)
+    assert snapshot() == first
