@@ -83,12 +83,13 @@ def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang"
 
     About ``sample_per_language`` documents of each language are used, chosen
     by a hash of the text, so the fit costs the same however many there are.
-    Rows without a label or text are left out. Raises ValueError if no row is left.
+    Rows without a label or text are left out. If no row is left, the model has
+    no languages and finds every text undetermined.
     """
     labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no labelled document to learn languages from")
+        return LanguageModel({}, {})
     family_of = {code: family for family, codes in FAMILIES.items() for code in codes}
     share = F.create_map(*[F.lit(x) for code, n in counts.items() for x in (code, min(1.0, sample_per_language / n))])
     family = F.create_map(*[F.lit(x) for code in counts for x in (code, family_of.get(code, code))])
@@ -120,6 +121,8 @@ def _vote(rows: np.ndarray, names: list[str], machines: dict) -> tuple[np.ndarra
 
 def predict(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     """Language and score of each text; a text without a letter is ``und`` with score 0."""
+    if not model.members:
+        return np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
     rows = trigram_histograms(texts)
     families = list(model.members)
     family, score = _vote(rows, families, model.machines)

@@ -181,8 +181,8 @@ def train_toxicity_model(docs: DataFrame, labelled: DataFrame, text: str = "text
     of fixed size. The classifier's weights are fitted on about
     ``sample_per_label`` rows of each label, chosen by a hash of the text and
     weighted to the labels' true shares; a row is left out of the counts that
-    describe it. Rows without a label are left out. Raises ValueError unless
-    both labels occur.
+    describe it. Rows without a label are left out. If one label is missing,
+    every text scores as the other; without any label, as not toxic.
     """
     spark = docs.sparkSession
     chances = train_character_model(docs, text)
@@ -200,7 +200,7 @@ def train_toxicity_model(docs: DataFrame, labelled: DataFrame, text: str = "text
     encoded = materialize(rows.select("text", "toxic", draw.alias("draw")).mapInArrow(encode, "toxic int, draw double, buckets array<int>"), spark, "features")
     sizes = {r["toxic"]: r["count"] for r in encoded.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
-        raise ValueError("toxic and other documents are needed to learn from")
+        return ToxicityModel(chances, np.zeros(1 << _BUCKET_BITS, np.float32), np.append(np.zeros(len(_LEVELS)), 50.0 if 1 in sizes else -50.0))
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, 1 << _BUCKET_BITS), np.int64)
