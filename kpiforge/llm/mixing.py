@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from kpiforge.llm.text import read_table
 
+# So many sources go to every worker; more join by a shuffle.
+_FEW_SOURCES = 100_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -58,12 +60,15 @@ def mixing_plan(docs: DataFrame, weights: list[float] = (3, 1, 2), total_share:
     without a source are a source too. Null and empty texts have size 0, and
     so have targets of sources that hold nothing else.
     """
-    sizes = docs.select(F.col("source"), word_count("text").alias("size")).groupBy("source").agg(F.sum("size").alias("source_size"))
+    sized = docs.withColumn("__size", word_count("text"))
+    sizes = sized.groupBy("source").agg(F.sum("__size").alias("source_size"))
     plan = source_targets(sizes, list(weights), total_share, most).select(F.struct("source", "source_size", "target").alias("__goal"))
+    if sizes.count() <= _FEW_SOURCES:
+        plan = F.broadcast(plan)
     rate = F.when(F.col("__goal.source_size") > 0, F.col("__goal.target") / F.col("__goal.source_size")).otherwise(F.lit(0.0))
-    return docs.join(plan, F.col("source").eqNullSafe(F.col("__goal.source"))).select(
-        *[docs[c] for c in docs.columns],
-        F.struct(word_count("text").alias("size"), F.col("__goal.source_size").alias("source_size"), F.col("__goal.target").alias("target"), copies(rate, docs["doc_id"]).alias("copies")).alias("__mix"),
+    return sized.join(plan, F.col("source").eqNullSafe(F.col("__goal.source"))).select(
+        *docs.columns,
+        F.struct(F.col("__size").alias("size"), F.col("__goal.source_size").alias("source_size"), F.col("__goal.target").alias("target"), copies(rate, F.col("doc_id")).alias("copies")).alias("__mix"),
     )
 
 
