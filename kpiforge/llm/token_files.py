@@ -14,10 +14,13 @@ document ids; ``read_token_files`` reads them back. A file holds
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 import uuid
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kpiforge.llm.text import hash_spans, read_table, slices, utf8, words
+from kpiforge.llm.text import ASCII_LOWER, hash_spans, read_table, slices, utf8, words
 from kpiforge.session import workspace
 
 BLOCK = 4096
@@ -34,7 +37,10 @@ COVERED_PERCENT = 95
 _HEAD = "<IIHB"  # minimum, exceptions, ids, width
 _TRAILER = "<QQ4s"
 _MARK = b"PFR1"
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 2_000_000
+_SLICE_BYTES = 2 << 20
+# 1 for letters, 2 for punctuation, 0 for all that is never cut.
+_KINDS = np.array([(chr(b).isalpha() + 2 * (33 <= b < 127 and not chr(b).isalnum() and chr(b) not in "'<|>")) if b < 128 else 0 for b in range(256)], np.int8)
 
 
 def pack_block(ids: np.ndarray) -> bytes:
@@ -66,7 +72,9 @@ class WordEncoder:
 
     Such a tokenizer gives a text the ids of its words, one after another, so
     each distinct word is encoded once and its ids are copied from then on.
-    Words are told apart by a 64-bit hash.
+    Where the tokenizer also keeps runs of letters apart from punctuation, or
+    ignores case, words are cut there, and spellings that differ in case count
+    as one. Words are told apart by a 64-bit hash.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -74,6 +82,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        settings = json.loads(tokenizer_json)
+        self._ignores_case = '"Lowercase"' in json.dumps(settings["normalizer"])
+        self._cuts_letters = r"|[\\p{L}]+|" in json.dumps(settings["pre_tokenizer"])
         self._forget()
 
     def _forget(self) -> None:
@@ -81,25 +92,32 @@ class WordEncoder:
         self._starts, self._sizes, self._ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def _learn(self, hashes: list[int], spellings: list[str]) -> None:
-        found = [x.ids for x in self._tokenizer.encode_batch(spellings, add_special_tokens=False)]
-        sizes = np.array([len(x) for x in found], np.int64)
+        found = [x.ids for x in self._tokenizer.encode_batch_fast(spellings, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
         starts = len(self._ids) + np.cumsum(sizes) - sizes
         self._row_of.update(zip(hashes, range(len(self._sizes), len(self._sizes) + len(hashes)), strict=True))
         self._starts, self._sizes = np.concatenate([self._starts, starts]), np.concatenate([self._sizes, sizes])
-        self._ids = np.concatenate([self._ids, np.fromiter((i for x in found for i in x), np.uint32, int(sizes.sum()))])
+        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each followed by ``end_id``, and the count of each text."""
         data, offsets = utf8(texts)
         starts, ends, counts = words(data, offsets)
-        keys, first, word = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
+        if self._cuts_letters:
+            cuts = _letter_edges(data)
+            starts, ends = (np.sort(np.concatenate([x, cuts]), kind="stable") for x in (starts, ends))
+            counts = np.diff(np.searchsorted(starts, offsets))
+        raw = data.tobytes()
+        # Special tokens, such as <|endoftext|>, are matched with their case.
+        same_case = ASCII_LOWER[data] if self._ignores_case and b"<|" not in raw else data
+        keys, first, word = np.unique(hash_spans(same_case, starts, ends), return_index=True, return_inverse=True)
         if len(self._row_of) > _CACHED_WORDS:
             self._forget()
         keys = keys.tolist()
         new = [i for i, key in enumerate(keys) if key not in self._row_of]
         if new:
-            raw = data.tobytes()
-            self._learn([keys[i] for i in new], [raw[starts[first[i]] : ends[first[i]]].decode() for i in new])
+            begin, end = starts[first].tolist(), ends[first].tolist()
+            self._learn([keys[i] for i in new], [raw[begin[i] : end[i]].decode() for i in new])
         row = np.fromiter(map(self._row_of.__getitem__, keys), np.int64, len(keys))[word]
         sizes = self._sizes[row]
         after = np.concatenate([[0], np.cumsum(sizes)])
@@ -108,6 +126,26 @@ class WordEncoder:
         return np.insert(ids, ends_at, np.uint32(end_id)), np.diff(ends_at, prepend=0) + 1
 
 
+def _letter_edges(data: np.ndarray) -> np.ndarray:
+    """Where a letter and a punctuation mark meet, for letters up to \u00ff.
+
+    Apostrophes don't count, as contractions hold them, nor do the marks of special tokens.
+    """
+    if len(data) < 2:
+        return np.zeros(0, np.int64)
+    kind = _KINDS[data]
+    latin = np.flatnonzero(data[:-1] == 0xC3)
+    latin = latin[(data[latin + 1] != 0x97) & (data[latin + 1] != 0xB7)]  # the multiplication and division signs
+    kind[latin] = kind[latin + 1] = 1
+    return np.flatnonzero((kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0)) + 1
+
+
+@lru_cache(maxsize=1)
+def encoder(tokenizer_json: str) -> WordEncoder:
+    """The worker's encoder, which keeps the words it has learned from one task to the next."""
+    return WordEncoder(tokenizer_json)
+
+
 def _as_bytes(table: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, table.schema) as writer:
@@ -117,7 +155,7 @@ def _as_bytes(table: pa.Table) -> bytes:
 
 def _writer(folder: str, tokenizer_json: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, store = WordEncoder(tokenizer_json), None
+        store = None
         shard = TaskContext.get().partitionId()
         left, doc_ids, counts, blocks, at = np.zeros(0, np.uint32), [], [], [], 0
         for batch in batches:
@@ -128,8 +166,8 @@ def _writer(folder: str, tokenizer_json: str, end_id: int) -> Callable[[Iterator
                 own = f"{path}/_{name}-{uuid.uuid4().hex}"
                 out = store.open_output_stream(own)
             doc_ids.append(batch.column(0))
-            for a, b in slices(batch.column(1)):
-                ids, n = encoder.encode(batch.column(1)[a:b], end_id)
+            for a, b in slices(batch.column(1), _SLICE_BYTES):
+                ids, n = encoder(tokenizer_json).encode(batch.column(1)[a:b], end_id)
                 counts.append(n)
                 left = np.concatenate([left, ids])
                 whole = len(left) // BLOCK * BLOCK
