@@ -177,12 +177,14 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     1. Documents with equal words collapse into their first one.
     2. Those left are dealt into buckets by band. Everyone in a bucket is
-       compared exactly with its first member, which settles groups of copies
-       of any size with one comparison each.
-    3. Buckets that still hold several classes are settled in rounds: up to 16
-       members from outside the bucket's largest class are compared with all
-       members of other classes, until none is left. No pair of different
-       classes in a bucket goes unchecked, and no pairs within a class are made.
+       compared exactly with its most central member, the one that shares the
+       most buckets with others, which settles groups of copies of any size
+       with one comparison each.
+    3. In buckets that still hold several classes, up to 16 central members
+       from outside the largest class are compared with all members of other
+       classes, in rounds, until a round links nothing new. Similar documents
+       share several buckets, so they have several chances to be compared; no
+       pairs within a class are made.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
@@ -192,8 +194,12 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     copies = signed.join(first, ["same_a", "same_b"]).select(F.col("doc_id").alias("node"), "u")
     distinct = signed.join(first.select(F.col("u").alias("doc_id")), "doc_id", "left_semi")
     in_bucket = distinct.select("doc_id", F.explode("bands").alias("bucket"))
-    shared = in_bucket.groupBy("bucket").agg(F.min("doc_id").alias("lead"), F.count("*").alias("n")).where("n > 1")
-    members = materialize(in_bucket.join(shared, "bucket").select("bucket", "doc_id", "lead"), spark, "buckets")
+    shared = in_bucket.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    met = materialize(in_bucket.join(shared, "bucket"), spark, "buckets")
+    # A text that others were copied from meets more documents than its copies do: it leads its buckets.
+    central = met.groupBy("doc_id").agg(F.sum("n").alias("met"))
+    members = materialize(met.join(central, "doc_id").select("bucket", "doc_id", "met"), spark, "members")
+    leads = members.groupBy("bucket").agg(F.max(F.struct("met", "doc_id"))["doc_id"].alias("lead"))
     candidates = members.select("doc_id").distinct()
     sets = materialize(texts.join(candidates, "doc_id", "left_semi").mapInArrow(_shingle_sets(weighted), f"doc_id {id_type}, elements array<long>"), spark, "shingles")
 
@@ -202,27 +208,28 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
         both = pairs.distinct().join(sets.select(F.col("doc_id").alias("u"), F.col("elements").alias("x")), "u").join(sets.select(F.col("doc_id").alias("v"), F.col("elements").alias("y")), "v")
         return both.select("u", "v", "x", "y").mapInArrow(_similar(similarity), f"u {id_type}, v {id_type}")
 
-    links = materialize(linked(members.where("lead <> doc_id").select(F.col("lead").alias("u"), F.col("doc_id").alias("v"))), spark, "links")
+    links = materialize(linked(members.join(leads, "bucket").where("lead <> doc_id").select(F.least("lead", "doc_id").alias("u"), F.greatest("lead", "doc_id").alias("v"))), spark, "links")
     classes = connected_components(links)
     asked = None
     while True:
-        placed = members.join(classes, members.doc_id == classes.node, "left").select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("class"))
+        placed = members.join(classes, members.doc_id == classes.node, "left").select("bucket", "doc_id", "met", F.coalesce("component", "doc_id").alias("class"))
         sizes = placed.groupBy("bucket", "class").agg(F.count("*").alias("n"))
         largest = sizes.groupBy("bucket").agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.count("*").alias("classes")).where("classes > 1")
-        mixed = materialize(placed.join(largest, "bucket").select("bucket", "doc_id", "class", "largest"), spark, "mixed")
+        mixed = materialize(placed.join(largest, "bucket").select("bucket", "doc_id", "met", "class", "largest"), spark, "mixed")
         waiting = mixed.where("class <> largest")
         if asked is not None:
             waiting = waiting.join(asked, ["bucket", "doc_id"], "left_anti")
-        turn = materialize(waiting.groupBy("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(16)).alias("lane")).agg(F.min(F.struct("doc_id", "class")).alias("one")).select("bucket", F.col("one.doc_id").alias("u"), F.col("one.class").alias("u_class")), spark, "turn")
+        turn = materialize(waiting.groupBy("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(16)).alias("lane")).agg(F.max(F.struct("met", "doc_id", "class")).alias("one")).select("bucket", F.col("one.doc_id").alias("u"), F.col("one.class").alias("u_class")), spark, "turn")
         if not turn.limit(1).count():
             break
         pairs = mixed.join(turn, "bucket").where("class <> u_class").select(F.least("u", "doc_id").alias("u"), F.greatest("u", "doc_id").alias("v"))
         new = materialize(linked(pairs), spark, "links")
+        if not new.limit(1).count():
+            break
         done = turn.select("bucket", F.col("u").alias("doc_id"))
         asked = done if asked is None else materialize(asked.union(done), spark, "asked")
-        if new.limit(1).count():
-            links = materialize(links.union(new), spark, "links")
-            classes = connected_components(links)
+        links = materialize(links.union(new), spark, "links")
+        classes = connected_components(links)
     return copies.join(classes.withColumnRenamed("node", "u"), "u", "left").select(F.col("node").alias("doc_id"), F.coalesce("component", "u").alias("class_id"))
 
 
