@@ -43,7 +43,7 @@ def _keys(planes: int, tables: int, seed: int):
             vectors = [np.asarray(x, np.float64) for x in rows.to_numpy(zero_copy_only=False)]
             sizes = np.array([len(x) for x in vectors])
             found = np.zeros((len(vectors), tables), np.int64)
-            for size in np.unique(sizes):  # vectors of different length never meet: the length is part of the key
+            for size in np.unique(sizes):
                 if size not in drawn:
                     drawn[size] = np.random.default_rng([seed, size]).standard_normal((size, tables * planes))
                 own = np.flatnonzero(sizes == size)
@@ -102,9 +102,9 @@ def _links(threshold: float):
 
         for batch in batches:
             rows = []
-            names = list(zip(*(batch.column(k).to_numpy() for k in range(4)), strict=True))
-            blocks, ids, copies = (batch.column(k).to_numpy() for k in (4, 5, 7))
-            vectors, keys = (batch.column(k).to_numpy(zero_copy_only=False) for k in (6, 8))
+            names = list(zip(*(batch.column(k).to_numpy() for k in range(5)), strict=True))
+            blocks, ids, copies = (batch.column(k).to_numpy() for k in (5, 6, 8))
+            vectors, keys = (batch.column(k).to_numpy(zero_copy_only=False) for k in (7, 9))
             for i, name in enumerate(names):
                 if name != group:
                     rows += close()
@@ -135,12 +135,12 @@ def similar_vectors(vectors: DataFrame, vector_id: str = "vec_id", vector: str =
     planes, tables = hash_plan(distinct.count(), threshold, recall)
     element = dict(distinct.dtypes)["vector"]
     hashed = materialize(distinct.mapInArrow(_keys(planes, tables, seed), f"id long, vector {element}, copies long, keys array<long>"), spark, "keys")
-    placed = hashed.select("*", F.posexplode("keys").alias("table", "key"))
-    crowded = placed.groupBy("table", "key").agg(F.count("*").alias("n")).where("n > 1").withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS).cast("int")).drop("n")
-    dealt = placed.join(crowded, ["table", "key"]).withColumn("block", F.pmod(F.xxhash64("id", "table"), F.col("blocks")).cast("int"))
+    placed = hashed.select("*", F.size("vector").alias("length"), F.posexplode("keys").alias("table", "key"))
+    crowded = placed.groupBy("table", "key", "length").agg(F.count("*").alias("n")).where("n > 1").withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS).cast("int")).drop("n")
+    dealt = placed.join(crowded, ["table", "key", "length"]).withColumn("block", F.pmod(F.xxhash64("id", "table"), F.col("blocks")).cast("int"))
     pair = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(k, "block").alias("a"), F.greatest(k, "block").alias("b")))
-    groups = dealt.withColumn("pair", F.explode(pair)).select("table", "key", "pair.a", "pair.b", "block", "id", "vector", "copies", "keys")
-    keys = ["table", "key", "a", "b"]
+    groups = dealt.withColumn("pair", F.explode(pair)).select("table", "key", "pair.a", "pair.b", "length", "block", "id", "vector", "copies", "keys")
+    keys = ["table", "key", "a", "b", "length"]
     found = materialize(groups.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_links(threshold), "id long, links long, root long"), spark, "links")
     classes = connected_components(found.select(F.col("id").alias("u"), F.col("root").alias("v")))
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
