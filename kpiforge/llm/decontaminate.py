@@ -130,7 +130,7 @@ def build_index(ids: list, questions: list[str], answers: list[str], threshold:
     term, item, impact = term[order], item[order], impact[order]
     first = np.flatnonzero(np.diff(term, prepend=term[:1] ^ np.uint64(1))) if len(term) else np.zeros(0, int)
     postings = {}
-    for a, b in zip(first, [*first[1:], len(term)], strict=True):
+    for a, b in zip(first, np.append(first, len(term))[1:], strict=True):
         blocks: dict[int, float] = {}
         for block, value in zip((item[a:b] // _BLOCK_ITEMS).tolist(), impact[a:b].tolist(), strict=True):
             blocks[block] = max(value, blocks.get(block, 0.0))
