@@ -84,7 +84,8 @@ def train_character_models(docs: DataFrame, text: str = "text") -> np.ndarray:
     The samples label themselves: values found by pattern are random strings,
     all other long tokens ordinary. Counts cover every document and come to a
     table of fixed size. Random strings may use characters that the samples
-    lack, so their model is half uniform. Signs that join words, as in paths,
+    lack, so their model is half uniform; a twentieth of the ordinary tokens' is,
+    so that no single rare pair of letters decides. Signs that join words, as in paths,
     speak for neither.
     """
     rows = docs.select(F.col(text)).mapInArrow(_sample, "secret long, cell long, n long").groupBy("secret", "cell").agg(F.sum("n").alias("n")).collect()
@@ -92,7 +93,7 @@ def train_character_models(docs: DataFrame, text: str = "text") -> np.ndarray:
     for row in rows:
         counts[row["secret"], row["cell"]] = row["n"]
     chances = (counts.reshape(2, _STATES, _STATES) + 0.5) / (counts.reshape(2, _STATES, _STATES) + 0.5).sum(2, keepdims=True)
-    ratios = np.log((chances[1] + 1 / 62) / 2) - np.log(chances[0])
+    ratios = np.log(0.5 * chances[1] + 0.5 / 62) - np.log(0.95 * chances[0] + 0.05 / 62)
     ratios[62, :] = ratios[:, 62] = 0.0
     return ratios
 
