@@ -9,7 +9,7 @@ from kpiforge.functions._cols import as_col
 
 # An optional sign, digits and an optional decimal part. Anything else (``1,204``,
 # ``12k``, ``inf``, hexadecimal or exponent forms) is junk.
-NUMERIC_TEXT = r"^[+-]?\d+(\.\d*)?$"
+NUMERIC_TEXT = r"^[+-]?\d+(\.\d*)?\z"
 
 
 def coerce_numeric(col) -> Column:

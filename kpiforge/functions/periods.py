@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from kpiforge.functions._cols import as_col
 from kpiforge.functions.text import strip_ws
 
-MONTH_LABEL = r"^\d{4}-\d{1,2}(-\d{1,2})?$"
-QUARTER_LABEL = r"^(\d{4})-?[Qq]([1-4])$"
+MONTH_LABEL = r"^\d{4}-\d{1,2}(-\d{1,2})?\z"
+QUARTER_LABEL = r"^(\d{4})-?[Qq]([1-4])\z"
 
 _GRAIN_MONTHS = {"month": 1, "quarter": 3, "year": 12}
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -206,75 +207,58 @@ class PreparedLoad:
     """A validated load, ready to replace a table's rows."""
 
     spec: TableSpec
-    payload: DataFrame
+    placed: DataFrame
     rows: int
     violations: dict[str, int]
     offsets: DataFrame
-    buckets: int
-    positional: bool = False
 
 
-_POSITION_BITS = 33  # monotonically_increasing_id = partition index << 33 | row position
+def _with_places(df: DataFrame, names: list[str]) -> DataFrame | None:
+    """``df`` with each row's file and position in it; None unless it is read from files."""
+    try:
+        return df.select(*names, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_pos"))
+    except AnalysisException:
+        return None
 
 
-def is_plain_scan(df: DataFrame) -> bool:
-    """True when ``df`` is a file scan with row-local steps only (no
-    exchange): its partitions and row order repeat exactly on every pass."""
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    return "Exchange" not in plan and "Scan" in plan
-
-
-def prepare_load(df: DataFrame, spec: TableSpec, buckets: int | None = None) -> PreparedLoad:
+def prepare_load(df: DataFrame, spec: TableSpec) -> PreparedLoad:
     """One grouped aggregate over ``df`` yields the row count, the number of
     rows breaking each constraint, and the offsets the surrogate key needs.
 
-    When ``df`` is a plain file scan, ids come from each row's input
-    partition and position (offsets per input partition): numbering then
-    needs no shuffle at all, and repeats exactly for the same files.
-    Otherwise rows are numbered within content-hash buckets."""
+    Rows are numbered by their place in stored files, so ids don't depend on
+    how a scan is split or how many executors take part. Input that isn't
+    stored as whole files yet is written first."""
     spark = df.sparkSession
-    payload = df.select(*[c.name for c in spec.columns if c.name not in spec.generated])
+    names = [c.name for c in spec.columns if c.name not in spec.generated]
     checks = constraint_checks(spec, df.columns)
     counts = [F.count_if(pred).alias(f"c{i}") for i, pred in enumerate(checks.values())]
-    if is_plain_scan(payload):
-        per_part = payload.groupBy(F.spark_partition_id().alias("_part")).agg(F.count(F.lit(1)).alias("_size"), *counts)
-        per_part = materialize(per_part, spark, "load-partitions")  # one row per input partition
-        totals = per_part.agg(F.sum("_size").alias("rows"), *[F.sum(f"c{i}").alias(f"c{i}") for i in range(len(checks))]).first()
-        offsets = per_part.select(
-            "_part",
-            F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                       F.lit(0)).alias("_offset"))
-        violations = {name: int(totals[f"c{i}"] or 0) for i, name in enumerate(checks)}
-        return PreparedLoad(spec, payload, int(totals["rows"] or 0), {k: v for k, v in violations.items() if v},
-                            offsets, 0, positional=True)
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = payload.withColumn("_bucket", _bucket(payload, n))
-    stats = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"), *counts).collect()
-    violations = {name: sum(r[f"c{i}"] for r in stats) for i, name in enumerate(checks)}
-    running, offsets = 0, []
-    for r in sorted(stats, key=lambda r: r["_bucket"]):
-        offsets.append((r["_bucket"], running))
-        running += r["_size"]
-    offsets_df = spark.createDataFrame(offsets, "_bucket int, _offset bigint")
-    return PreparedLoad(spec, payload, running, {k: v for k, v in violations.items() if v}, offsets_df, n)
+
+    def per_file(placed: DataFrame) -> DataFrame:
+        sizes = placed.groupBy("_file").agg(F.count(F.lit(1)).alias("_size"), F.max("_pos").alias("_last"), *counts)
+        return materialize(sizes, spark, "load-files")
+
+    placed = _with_places(df, names)
+    files = per_file(placed) if placed is not None else None
+    if files is None or files.where("_last + 1 <> _size").limit(1).count():
+        placed = _with_places(materialize(df.select(*names).sortWithinPartitions(*names), spark, "load-input"), names)
+        files = per_file(placed)
+    totals = files.agg(F.sum("_size").alias("rows"), *[F.sum(f"c{i}").alias(f"c{i}") for i in range(len(checks))]).first()
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select("_file", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    violations = {name: int(totals[f"c{i}"] or 0) for i, name in enumerate(checks)}
+    return PreparedLoad(spec, placed, int(totals["rows"] or 0), {k: v for k, v in violations.items() if v}, offsets)
 
 
 def _numbered_load(prepared: PreparedLoad) -> DataFrame:
-    payload = prepared.payload
-    if prepared.positional:
-        position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-        keyed = payload.withColumn("_part", F.spark_partition_id()).withColumn("_pos", position)
-        numbered = keyed.join(prepared.offsets, "_part").withColumn("id", F.col("_offset") + F.col("_pos") + 1)
-        return numbered.drop("_part", "_pos", "_offset")
-    keyed = payload.withColumn("_bucket", _bucket(payload, prepared.buckets))
-    return _numbered(keyed, prepared.offsets, "id", payload.columns)
+    numbered = prepared.placed.join(prepared.offsets, "_file").withColumn("id", F.col("_offset") + F.col("_pos") + 1)
+    return numbered.drop("_file", "_pos", "_offset")
 
 
 def commit_load(prepared: PreparedLoad, root: str, loaded_at: dt.datetime | None = None) -> int:
     """Number, stamp and write a prepared load (raises if it broke a constraint)."""
     if prepared.violations:
         raise LoadRefused(prepared.spec.name, prepared.violations)
-    spark = prepared.payload.sparkSession
+    spark = prepared.placed.sparkSession
     create_tables(spark, [prepared.spec], root)
     stamp = loaded_at or dt.datetime.now(dt.timezone.utc)
     numbered = _numbered_load(prepared)

@@ -74,20 +74,36 @@ def test_csv_round_trip_keeps_text(spark, scratch):
     assert (None, "x", "y", "z") in got or ("", "x", "y", "z") in got
 
 
-def test_ids_from_file_positions_without_shuffle(spark, scratch):
-    from kpiforge.sources.tables import is_plain_scan, prepare_load
+def test_ids_do_not_depend_on_how_files_are_split(spark, scratch):
+    """The number of cores changes between counting the rows and numbering them."""
+    from kpiforge.sources.tables import commit_load, prepare_load
 
+    # Made-up returns in several files of several row groups each, which small splits divide.
+    rows = [("2024-01", f"T{i:05d}", "Alpha", None, "Type 1", str(100 + i), "90", "10") for i in range(4000)]
     path = os.path.join(scratch, "cleaned")
-    cleaned(spark, GOOD * 1).repartition(3).write.parquet(path)
-    stored = spark.read.parquet(path)
-    assert is_plain_scan(stored) and not is_plain_scan(cleaned(spark, GOOD))
-    assert prepare_load(stored, H.AE_TABLE).positional
-    root = os.path.join(scratch, "tables")
-    full_refresh_load(stored, H.AE_TABLE, root, STAMP)
-    first = sorted(tuple(r) for r in spark.table(H.AE_TABLE.name).collect())
-    assert sorted(r[0] for r in first) == [1, 2, 3]
-    full_refresh_load(spark.read.parquet(path), H.AE_TABLE, root, STAMP)
-    assert sorted(tuple(r) for r in spark.table(H.AE_TABLE.name).collect()) == first
+    cleaned(spark, rows).repartition(3, "trust_code").write.option("parquet.block.size", 4096).parquet(path)
+    changed = {"spark.sql.files.openCostInBytes": "1", "spark.sql.leafNodeDefaultParallelism": "2"}
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        prepared = prepare_load(spark.read.parquet(path), H.AE_TABLE)
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", "12")
+        assert commit_load(prepared, os.path.join(scratch, "tables"), STAMP) == len(rows)
+    finally:
+        for key in changed:
+            spark.conf.unset(key)
+    table = spark.table(H.AE_TABLE.name)
+    assert sorted(r[0] for r in table.collect()) == list(range(1, len(rows) + 1))
+    filtered = spark.read.parquet(path).where("total_attendances % 2 = 0")
+    full_refresh_load(filtered, H.AE_TABLE, os.path.join(scratch, "tables"), STAMP)
+    assert sorted(r[0] for r in spark.table(H.AE_TABLE.name).collect()) == list(range(1, len(rows) // 2 + 1))
+
+
+def test_a_label_or_count_before_a_line_break_is_not_read(spark):
+    from kpiforge.functions import numbers, periods
+
+    assert not spark.sql("select 1 where '12\n' rlike :p", {"p": numbers.NUMERIC_TEXT}).count()
+    assert not spark.sql("select 1 where '2023Q2\n' rlike :p", {"p": periods.QUARTER_LABEL}).count()
 
 
 def test_mart_csv_export_reads_back_as_text(spark, sf001):
