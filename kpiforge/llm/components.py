@@ -13,7 +13,7 @@ def _largest_first(links: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """(node, component) for every node of ``links`` (u, v); a component is named by its smallest node.
+    """(node, component) for the nodes of ``links`` (u, v); a component is named by its smallest node, which is left out.
 
     Alternating star contraction: the large star links a node's greater
     neighbours to the smallest node it sees, the small star its smaller ones,
@@ -21,10 +21,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     grows with the logarithm of the component size. Minima are combined before
     each shuffle and Spark splits skewed joins, so a hub with very many links
     isn't gathered in one task. Every round is written to the shared workspace,
-    which keeps plans short and survives lost executors.
+    which keeps plans short and survives lost executors. ``links`` is read several
+    times, so it should be a stored table.
     """
     spark = links.sparkSession
-    edges = materialize(_largest_first(links), spark, "links")
+    edges = links.select("u", "v")
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("least"))
@@ -33,9 +34,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = large.join(root, "u").select(F.when(F.col("v") == F.col("least"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("least").alias("v"))
         contracted = materialize(_largest_first(small), spark, "links")
         # Done when every node links only to a root: no node is both a link's child and parent, or has two parents.
-        parents = contracted.groupBy("u").agg(F.count("*").alias("n"))
-        open_links = contracted.join(parents.select(F.col("u").alias("v"), "n"), "v", "left_semi").limit(1).count()
-        if not open_links and not parents.where("n > 1").limit(1).count():
+        ends = contracted.select(F.col("u").alias("node"), F.lit(1).alias("parents"), F.lit(0).alias("children")).union(contracted.select("v", F.lit(0), F.lit(1)))
+        if ends.groupBy("node").agg(F.sum("parents").alias("parents"), F.max("children").alias("children")).where("parents > 1 or parents = 1 and children = 1").isEmpty():
             break
         edges = contracted
-    return contracted.select(F.col("u").alias("node"), F.col("v").alias("component")).union(contracted.select("v", "v").distinct())
+    return contracted.toDF("node", "component")

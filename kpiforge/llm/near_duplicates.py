@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.llm.components import connected_components
@@ -130,39 +130,53 @@ def _band_keys(weighted: bool, bands: int, rows: int):
                 for k in range(rows):
                     folded = mix((folded ^ signature[:, :, k]) + _STEP)
                 folded += np.arange(bands, dtype=np.uint64)[None, :]
+                # Four bits of each coordinate, 16 in a number, tell most dissimilar texts apart.
+                sketch = np.zeros((len(counts), -(-bands * rows // 16) * 16), np.uint64)
+                sketch[:, : bands * rows] = signature.reshape(len(counts), -1) & np.uint64(15)
+                sketch = (sketch.reshape(len(counts), -1, 16) << (np.arange(16, dtype=np.uint64) * np.uint64(4))).sum(2, dtype=np.uint64)
                 has = np.flatnonzero(counts)
+                sketch_of = pa.ListArray.from_arrays(np.arange(len(has) + 1, dtype=np.int32) * sketch.shape[1], _signed(sketch[has].ravel()))
                 bands_of = pa.ListArray.from_arrays(np.arange(len(has) + 1, dtype=np.int32) * bands, _signed(folded[has].ravel()))
-                yield pa.record_batch([batch.column(0)[a:b].take(pa.array(has)), _signed(sums[0, has]), _signed(sums[1, has]), bands_of], ["doc_id", "same_a", "same_b", "bands"])
+                yield pa.record_batch([batch.column(0)[a:b].take(pa.array(has)), _signed(sums[0, has]), _signed(sums[1, has]), bands_of, sketch_of], ["doc_id", "same_a", "same_b", "bands", "sketch"])
 
     return keys
 
 
-def _shingle_sets(weighted: bool):
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in slices(batch.column(1)):
-                elements, counts = word_shingles(batch.column(1)[a:b], SHINGLE_WORDS)
-                elements, counts, times = _occurrences(elements, counts)
-                if weighted:  # the n-th occurrence is an element of its own
-                    which = np.repeat(np.arange(len(elements)), times.astype(np.int64))
-                    nth = np.arange(len(which)) - np.repeat(np.cumsum(times) - times, times.astype(np.int64))
-                    counts = np.add.reduceat(times, np.cumsum(counts) - counts).astype(np.int64)
-                    elements = mix(elements[which] + _STEP * nth.astype(np.uint64))
-                ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-                yield pa.record_batch([batch.column(0)[a:b], pa.ListArray.from_arrays(ends, _signed(elements))], ["doc_id", "elements"])
-
-    return sets
+def _may_be_similar(a: str, b: str, similarity: float, size: int) -> Column:
+    """Whether sketches ``a`` and ``b`` of ``size`` coordinates agree often enough.
 
+    Texts at ``similarity`` fall short of it by chance about once in a million pairs.
+    """
+    agree = similarity + (1 - similarity) / 16
+    most = size * (1 - agree) + 5 * (size * agree * (1 - agree)) ** 0.5
+    differ = F.lit(0)
+    for k in range(-(-size // 16)):
+        bits = F.col(a)[k].bitwiseXOR(F.col(b)[k])
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        differ += F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+    return differ <= most
+
+
+def _similar(threshold: float, weighted: bool):
+    def counted(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        elements, counts = word_shingles(texts, SHINGLE_WORDS)
+        elements, counts, times = _occurrences(elements, counts)
+        return np.repeat(np.arange(len(counts)), counts), elements, times if weighted else np.ones(len(times))
 
-def _similar(threshold: float):
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = np.zeros(batch.num_rows, bool)
-            for i, (x, y) in enumerate(zip(batch.column(2), batch.column(3), strict=True)):
-                x, y = x.values.to_numpy(), y.values.to_numpy()
-                common = len(x) + len(y) - len(np.union1d(x, y))
-                keep[i] = common >= threshold * (len(x) + len(y) - common)
-            yield batch.select([0, 1]).filter(pa.array(keep))
+            for a, b in slices(batch.column(2)):
+                for c, d in slices(batch.column(3)[a:b]):
+                    pairs = batch.slice(a + c, d - c)
+                    own, elements, times = (np.concatenate(both) for both in zip(counted(pairs.column(2)), counted(pairs.column(3)), strict=True))
+                    order = np.lexsort((elements, own))
+                    own, elements, times = own[order], elements[order], times[order]
+                    # An element stands once in each text, so those in both are neighbours here.
+                    twice = np.flatnonzero((own[1:] == own[:-1]) & (elements[1:] == elements[:-1]))
+                    common = np.bincount(own[twice], np.minimum(times[twice], times[twice + 1]), len(pairs))
+                    total = np.bincount(own, times, len(pairs))
+                    yield pairs.select([0, 1]).filter(pa.array(common >= threshold * (total - common)))
 
     return check
 
@@ -177,60 +191,64 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     1. Documents with equal words collapse into their first one.
     2. Those left are dealt into buckets by band. Everyone in a bucket is
-       compared exactly with its most central member, the one that shares the
-       most buckets with others, which settles groups of copies of any size
+       compared exactly with its lead, the most central member, which shares
+       the most buckets with others. That settles groups of copies of any size
        with one comparison each.
-    3. In buckets that still hold several classes, up to 16 central members
-       from outside the largest class are compared with all members of other
-       classes, in rounds, until a round links nothing new. Similar documents
-       share several buckets, so they have several chances to be compared; no
-       pairs within a class are made.
+    3. Where the others of a bucket are still of several classes, up to 16
+       central ones from outside the first class are compared with all members
+       of other classes, in rounds, until a round links nothing new. Similar
+       documents share several buckets, so they have several chances to be
+       compared; no pairs within a class are made.
+
+    Texts are moved and compared only for pairs whose sketches, four bits of
+    each coordinate of the signature, leave it open whether they are similar.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     id_type = dict(texts.dtypes)["doc_id"]
-    signed = materialize(texts.mapInArrow(_band_keys(weighted, bands, rows), f"doc_id {id_type}, same_a long, same_b long, bands array<long>"), spark, "bands")
-    first = signed.groupBy("same_a", "same_b").agg(F.min("doc_id").alias("u"))
-    copies = signed.join(first, ["same_a", "same_b"]).select(F.col("doc_id").alias("node"), "u")
-    distinct = signed.join(first.select(F.col("u").alias("doc_id")), "doc_id", "left_semi")
-    in_bucket = distinct.select("doc_id", F.explode("bands").alias("bucket"))
-    shared = in_bucket.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    met = materialize(in_bucket.join(shared, "bucket"), spark, "buckets")
+    signed = materialize(texts.mapInArrow(_band_keys(weighted, bands, rows), f"doc_id {id_type}, same_a long, same_b long, bands array<long>, sketch array<long>"), spark, "bands")
+    first = materialize(signed.groupBy("same_a", "same_b").agg(F.min("doc_id").alias("u"), F.min_by(F.struct("bands", "sketch"), "doc_id").alias("its")), spark, "first")
+    in_bucket = first.select(F.col("u").alias("doc_id"), "its.sketch", F.explode("its.bands").alias("bucket"))
+    shared = in_bucket.groupBy("bucket").agg(F.count("doc_id").alias("n")).where("n > 1")
     # A text that others were copied from meets more documents than its copies do: it leads its buckets.
-    central = met.groupBy("doc_id").agg(F.sum("n").alias("met"))
-    members = materialize(met.join(central, "doc_id").select("bucket", "doc_id", "met"), spark, "members")
-    leads = members.groupBy("bucket").agg(F.max(F.struct("met", "doc_id"))["doc_id"].alias("lead"))
-    candidates = members.select("doc_id").distinct()
-    sets = materialize(texts.join(candidates, "doc_id", "left_semi").mapInArrow(_shingle_sets(weighted), f"doc_id {id_type}, elements array<long>"), spark, "shingles")
+    met = in_bucket.join(shared, "bucket").groupBy("doc_id").agg(F.sum("n").alias("met"), F.collect_set("bucket").alias("buckets"), F.any_value("sketch").alias("sketch"))
+    members = materialize(met, spark, "members")
+    candidates = materialize(texts.join(members.select("doc_id"), "doc_id", "left_semi"), spark, "candidates")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        """The pairs (u, v) that are similar, by exact comparison."""
-        both = pairs.distinct().join(sets.select(F.col("doc_id").alias("u"), F.col("elements").alias("x")), "u").join(sets.select(F.col("doc_id").alias("v"), F.col("elements").alias("y")), "v")
-        return both.select("u", "v", "x", "y").mapInArrow(_similar(similarity), f"u {id_type}, v {id_type}")
-
-    links = materialize(linked(members.join(leads, "bucket").where("lead <> doc_id").select(F.least("lead", "doc_id").alias("u"), F.greatest("lead", "doc_id").alias("v"))), spark, "links")
-    classes = connected_components(links)
+        """The links among the pairs (u, v), by exact comparison; no u may have many of them."""
+        asked = pairs.groupBy("u").agg(F.collect_set("v").alias("v"))
+        left = asked.join(candidates.toDF("u", "x"), "u").select("u", F.explode("v").alias("v"), "x")
+        return left.join(candidates.toDF("v", "y"), "v").select("u", "v", "x", "y").mapInArrow(_similar(similarity, weighted), f"u {id_type}, v {id_type}")
+
+    placed = members.select("doc_id", "met", "sketch", F.explode("buckets").alias("bucket"))
+    near = _may_be_similar("sketch", "v_sketch", similarity, bands * rows)
+    leads = placed.groupBy("bucket").agg(F.max(F.struct("met", "doc_id", "sketch")).alias("lead"), F.count("doc_id").alias("n")).select("bucket", "n", F.col("lead.doc_id").alias("v"), F.col("lead.sketch").alias("v_sketch"))
+    followers = materialize(placed.join(leads, "bucket").where("doc_id <> v").withColumn("near", near).drop("v_sketch"), spark, "followers")
+    classes = connected_components(materialize(linked(followers.where("near").select(F.col("doc_id").alias("u"), "v")), spark, "links"))
     asked = None
     while True:
-        placed = members.join(classes, members.doc_id == classes.node, "left").select("bucket", "doc_id", "met", F.coalesce("component", "doc_id").alias("class"))
-        sizes = placed.groupBy("bucket", "class").agg(F.count("*").alias("n"))
-        largest = sizes.groupBy("bucket").agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.count("*").alias("classes")).where("classes > 1")
-        mixed = materialize(placed.join(largest, "bucket").select("bucket", "doc_id", "met", "class", "largest"), spark, "mixed")
-        waiting = mixed.where("class <> largest")
+        # The lead has met everyone, so only buckets of three or more can hold pairs that are still to be compared.
+        grouped = followers.where("n > 2").join(classes, F.col("doc_id") == F.col("node"), "left").select("bucket", "doc_id", "met", "sketch", F.coalesce("component", "doc_id").alias("class"))
+        several = grouped.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most"), F.max(F.struct("met", "class"))["class"].alias("first")).where("least <> most")
+        mixed = materialize(grouped.join(several.select("bucket", "first"), "bucket"), spark, "mixed")
+        waiting = mixed.where("class <> first")
         if asked is not None:
             waiting = waiting.join(asked, ["bucket", "doc_id"], "left_anti")
-        turn = materialize(waiting.groupBy("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(16)).alias("lane")).agg(F.max(F.struct("met", "doc_id", "class")).alias("one")).select("bucket", F.col("one.doc_id").alias("u"), F.col("one.class").alias("u_class")), spark, "turn")
-        if not turn.limit(1).count():
+        lane = F.pmod(F.xxhash64("doc_id"), F.lit(16)).alias("lane")
+        turn = materialize(waiting.groupBy("bucket", lane).agg(F.max(F.struct("met", "doc_id", "class", "sketch")).alias("one")).select("bucket", "one.doc_id", "one.class", "one.sketch"), spark, "turn")
+        pairs = materialize(mixed.join(turn.toDF("bucket", "v", "v_class", "v_sketch"), "bucket").where("class <> v_class").where(near).select(F.col("doc_id").alias("u"), "v"), spark, "pairs")
+        if pairs.isEmpty():
             break
-        pairs = mixed.join(turn, "bucket").where("class <> u_class").select(F.least("u", "doc_id").alias("u"), F.greatest("u", "doc_id").alias("v"))
         new = materialize(linked(pairs), spark, "links")
-        if not new.limit(1).count():
+        if new.isEmpty():
             break
-        done = turn.select("bucket", F.col("u").alias("doc_id"))
-        asked = done if asked is None else materialize(asked.union(done), spark, "asked")
-        links = materialize(links.union(new), spark, "links")
-        classes = connected_components(links)
-    return copies.join(classes.withColumnRenamed("node", "u"), "u", "left").select(F.col("node").alias("doc_id"), F.coalesce("component", "u").alias("class_id"))
+        done = turn.select("bucket", "doc_id")
+        asked = done if asked is None else asked.union(done)
+        # Classes so far are links to their first document.
+        classes = connected_components(classes.toDF("u", "v").union(new))
+    copies = signed.join(first.select("same_a", "same_b", "u"), ["same_a", "same_b"]).select("doc_id", "u")
+    return copies.join(classes.withColumnRenamed("node", "u"), "u", "left").select("doc_id", F.coalesce("component", "u").alias("class_id"))
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
