@@ -142,7 +142,7 @@ def _band_keys(weighted: bool, bands: int, rows: int):
     return keys
 
 
-def _may_be_similar(a: str, b: str, similarity: float, size: int) -> Column:
+def _may_be_similar(a: Column, b: Column, similarity: float, size: int) -> Column:
     """Whether sketches ``a`` and ``b`` of ``size`` coordinates agree often enough.
 
     Texts at ``similarity`` fall short of it by chance about once in a million pairs.
@@ -151,7 +151,7 @@ def _may_be_similar(a: str, b: str, similarity: float, size: int) -> Column:
     most = size * (1 - agree) + 5 * (size * agree * (1 - agree)) ** 0.5
     differ = F.lit(0)
     for k in range(-(-size // 16)):
-        bits = F.col(a)[k].bitwiseXOR(F.col(b)[k])
+        bits = a[k].bitwiseXOR(b[k])
         bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
         bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
         differ += F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
@@ -216,35 +216,50 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     candidates = materialize(texts.join(members.select("doc_id"), "doc_id", "left_semi"), spark, "candidates")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        """The links among the pairs (u, v), by exact comparison; no u may have many of them."""
-        asked = pairs.groupBy("u").agg(F.collect_set("v").alias("v"))
+        """The links between each u and its list v, by exact comparison; no u may have many of them."""
+        asked = pairs.groupBy("u").agg(F.array_distinct(F.flatten(F.collect_list("v"))).alias("v"))
         left = asked.join(candidates.toDF("u", "x"), "u").select("u", F.explode("v").alias("v"), "x")
         return left.join(candidates.toDF("v", "y"), "v").select("u", "v", "x", "y").mapInArrow(_similar(similarity, weighted), f"u {id_type}, v {id_type}")
 
-    placed = members.select("doc_id", "met", "sketch", F.explode("buckets").alias("bucket"))
-    near = _may_be_similar("sketch", "v_sketch", similarity, bands * rows)
+    placed = members.select("*", F.explode("buckets").alias("bucket"))
     leads = placed.groupBy("bucket").agg(F.max(F.struct("met", "doc_id", "sketch")).alias("lead"), F.count("doc_id").alias("n")).select("bucket", "n", F.col("lead.doc_id").alias("v"), F.col("lead.sketch").alias("v_sketch"))
-    followers = materialize(placed.join(leads, "bucket").where("doc_id <> v").withColumn("near", near).drop("v_sketch"), spark, "followers")
-    classes = connected_components(materialize(linked(followers.where("near").select(F.col("doc_id").alias("u"), "v")), spark, "links"))
-    asked = None
+    followers = materialize(placed.join(leads, "bucket").where("doc_id <> v").withColumn("near", _may_be_similar(F.col("sketch"), F.col("v_sketch"), similarity, bands * rows)).drop("v_sketch"), spark, "followers")
+    classes = connected_components(materialize(linked(followers.where("near").select(F.col("doc_id").alias("u"), F.array("v").alias("v"))), spark, "links"))
+    asked, turns = None, 0
     while True:
         # The lead has met everyone, so only buckets of three or more can hold pairs that are still to be compared.
-        grouped = followers.where("n > 2").join(classes, F.col("doc_id") == F.col("node"), "left").select("bucket", "doc_id", "met", "sketch", F.coalesce("component", "doc_id").alias("class"))
+        grouped = followers.where("n > 2").join(classes, F.col("doc_id") == F.col("node"), "left").select("bucket", "doc_id", "met", "sketch", "buckets", F.coalesce("component", "doc_id").alias("class"))
         several = grouped.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most"), F.max(F.struct("met", "class"))["class"].alias("first")).where("least <> most")
         mixed = materialize(grouped.join(several.select("bucket", "first"), "bucket"), spark, "mixed")
         waiting = mixed.where("class <> first")
         if asked is not None:
-            waiting = waiting.join(asked, ["bucket", "doc_id"], "left_anti")
+            waiting = waiting.join(asked.select("bucket", "doc_id"), ["bucket", "doc_id"], "left_anti")
         lane = F.pmod(F.xxhash64("doc_id"), F.lit(16)).alias("lane")
-        turn = materialize(waiting.groupBy("bucket", lane).agg(F.max(F.struct("met", "doc_id", "class", "sketch")).alias("one")).select("bucket", "one.doc_id", "one.class", "one.sketch"), spark, "turn")
-        pairs = materialize(mixed.join(turn.toDF("bucket", "v", "v_class", "v_sketch"), "bucket").where("class <> v_class").where(near).select(F.col("doc_id").alias("u"), "v"), spark, "pairs")
+        turns += 1
+        turn = materialize(waiting.groupBy("bucket", lane).agg(F.max(F.struct("met", "doc_id", "class", "sketch")).alias("one")).select("bucket", "one.doc_id", "one.class", "one.sketch", F.lit(turns).alias("turn")), spark, "turn")
+        asked = turn if asked is None else asked.union(turn)
+        now = F.col("turn") == turns
+        asking = asked.groupBy("doc_id").agg(
+            F.max(F.when(now, F.col("class"))).alias("class"),
+            F.any_value("sketch").alias("sketch"),
+            F.collect_set(F.when(~now, F.col("bucket"))).alias("before"),
+            F.collect_set(F.when(now, F.col("bucket"))).alias("here"),
+        )
+        # At most 16 ask in a bucket, so they reach its members as one list.
+        asks = asking.select(F.explode("here").alias("bucket"), F.struct("*").alias("one")).groupBy("bucket").agg(F.collect_list("one").alias("asks"))
+
+        def to_compare(one: Column) -> Column:
+            # Two documents that meet in several buckets are compared for the first of them only.
+            once = (F.col("bucket") == F.array_min(F.array_intersect("buckets", one["here"]))) & ~F.arrays_overlap("buckets", one["before"])
+            return (F.col("class") != one["class"]) & _may_be_similar(F.col("sketch"), one["sketch"], similarity, bands * rows) & once
+
+        found = F.transform(F.filter("asks", to_compare), lambda one: one["doc_id"])
+        pairs = materialize(mixed.join(asks, "bucket").select(F.col("doc_id").alias("u"), found.alias("v")).where(F.size("v") > 0), spark, "pairs")
         if pairs.isEmpty():
             break
         new = materialize(linked(pairs), spark, "links")
         if new.isEmpty():
             break
-        done = turn.select("bucket", "doc_id")
-        asked = done if asked is None else asked.union(done)
         # Classes so far are links to their first document.
         classes = connected_components(classes.toDF("u", "v").union(new))
     copies = signed.join(first.select("same_a", "same_b", "u"), ["same_a", "same_b"]).select("doc_id", "u")
