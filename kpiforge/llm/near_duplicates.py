@@ -31,6 +31,8 @@ BANDS, ROWS = 25, 6
 # Chances that a region of area 1 holds at most 0, 1, 2, ... darts.
 _AT_MOST = np.cumsum(np.exp(-1) / np.cumprod([1.0, *range(1, 17)]))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_CELL_BITS = 18
+_SLACK = 1e-6  # for rounding, where sizes are compared with shares of sizes
 
 
 def _uniform(keys: np.ndarray) -> np.ndarray:
@@ -181,6 +183,75 @@ def _similar(threshold: float, weighted: bool):
     return check
 
 
+def _elements(texts: pa.Array, weighted: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Every text's set of shingles, and its size; if ``weighted``, each occurrence is an element of its own."""
+    elements, counts, times = _occurrences(*word_shingles(texts, SHINGLE_WORDS))
+    if weighted:
+        own, times = np.repeat(np.arange(len(counts)), counts), times.astype(np.int64)
+        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        elements = mix(np.repeat(elements, times) + _STEP * nth.astype(np.uint64))
+        counts = np.bincount(np.repeat(own, times), minlength=len(counts))
+    return elements, counts
+
+
+def _cell_counts(weighted: bool):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << _CELL_BITS, np.int64)
+        for batch in batches:
+            for a, b in slices(batch.column(0)):
+                total += np.bincount((_elements(batch.column(0)[a:b], weighted)[0] >> np.uint64(64 - _CELL_BITS)).astype(np.int64), minlength=len(total))
+        cells = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
+
+    return count
+
+
+def _rarest(shared, similarity: float, weighted: bool):
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in slices(batch.column(2)):
+                elements, sizes = _elements(batch.column(2)[a:b], weighted)
+                own = np.repeat(np.arange(b - a), sizes)
+                common = shared.value[(elements >> np.uint64(64 - _CELL_BITS)).astype(np.int64)]
+                order = np.lexsort((elements, common, own))
+                left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(own))
+                # An element alone in its cell is in no other text.
+                kept = (left >= similarity * sizes[own] - _SLACK) & (common[order] > 1)
+                row = pa.array(own[kept])
+                yield pa.record_batch([_signed(elements[order[kept]]), batch.column(0)[a:b].take(row), batch.column(1)[a:b].take(row), pa.array(sizes[own[kept]]), pa.array(left[kept])], ["element", "doc_id", "class", "size", "left"])
+
+    return rarest
+
+
+def _pairs_between_classes(texts: DataFrame, similarity: float, weighted: bool) -> DataFrame:
+    """Pairs (u, v) of ``texts`` (doc_id, class, text) that hold all similar ones of different classes.
+
+    All sets are sorted alike, rare elements first. The first element that two
+    similar sets share then stands near the start of both: what is left of
+    either from there on must hold all they have in common. So a passage that
+    very many texts share brings only those together that differ in little else.
+    Counts of hashed cells give the order; any order finds all pairs, and a
+    good one finds few others.
+    """
+    spark = texts.sparkSession
+    id_type = dict(texts.dtypes)["doc_id"]
+    cells = texts.select("text").mapInArrow(_cell_counts(weighted), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    common = np.zeros(1 << _CELL_BITS, np.int64)
+    common[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+    schema = f"element long, doc_id {id_type}, class {id_type}, size long, left long"
+    starts = materialize(texts.select("doc_id", "class", "text").mapInArrow(_rarest(spark.sparkContext.broadcast(common), similarity, weighted), schema), spark, "starts")
+    share = similarity / (1 + similarity)
+    # Sizes are joined by steps of a tenth, so that texts too long or short for each other don't meet.
+    step = lambda size: F.floor(F.log(size) / float(np.log(1.1)))
+    shorter = starts.where(F.col("left") >= 2 * share * F.col("size") - _SLACK).withColumn("step", step(F.col("size"))).alias("a")
+    most = F.least(F.col("size").cast("double"), F.col("left") / share - F.col("size")) + _SLACK
+    steps = F.sequence(step(F.greatest(similarity * F.col("size") - _SLACK, F.lit(1.0))), step(F.greatest(most, similarity * F.col("size"), F.lit(1.0))))
+    longer = starts.withColumn("step", F.explode(steps)).alias("b")
+    meet = F.expr("a.element = b.element and a.step = b.step and a.class <> b.class and (a.size < b.size or a.size = b.size and a.doc_id < b.doc_id)")
+    enough = F.least("a.left", "b.left") >= share * (F.col("a.size") + F.col("b.size")) - _SLACK
+    return shorter.join(longer, meet & enough).select(F.col("a.doc_id").alias("u"), F.col("b.doc_id").alias("v"))
+
+
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY, weighted: bool = False, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """(doc_id, class_id) for every document that has words; class_id is the smallest id of its class.
 
@@ -194,14 +265,12 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
        compared exactly with its lead, the most central member, which shares
        the most buckets with others. That settles groups of copies of any size
        with one comparison each.
-    3. Where the others of a bucket are still of several classes, up to 16
-       central ones from outside the first class are compared with all members
-       of other classes, in rounds, until a round links nothing new. Similar
-       documents share several buckets, so they have several chances to be
-       compared; no pairs within a class are made.
-
-    Texts are moved and compared only for pairs whose sketches, four bits of
-    each coordinate of the signature, leave it open whether they are similar.
+    3. Documents of buckets that still hold several classes are joined by their
+       rarest shingles, which finds every similar pair between classes, however
+       large the buckets are. No pairs within a class are made.
+
+    A lead's text is compared only with those whose sketches, four bits of each
+    coordinate of the signature, leave it open whether they are similar.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
@@ -216,50 +285,23 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     candidates = materialize(texts.join(members.select("doc_id"), "doc_id", "left_semi"), spark, "candidates")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        """The links between each u and its list v, by exact comparison; no u may have many of them."""
-        asked = pairs.groupBy("u").agg(F.array_distinct(F.flatten(F.collect_list("v"))).alias("v"))
-        left = asked.join(candidates.toDF("u", "x"), "u").select("u", F.explode("v").alias("v"), "x")
+        """The links among pairs (u, v), by exact comparison."""
+        left = pairs.distinct().join(candidates.toDF("u", "x"), "u")
         return left.join(candidates.toDF("v", "y"), "v").select("u", "v", "x", "y").mapInArrow(_similar(similarity, weighted), f"u {id_type}, v {id_type}")
 
     placed = members.select("*", F.explode("buckets").alias("bucket"))
     leads = placed.groupBy("bucket").agg(F.max(F.struct("met", "doc_id", "sketch")).alias("lead"), F.count("doc_id").alias("n")).select("bucket", "n", F.col("lead.doc_id").alias("v"), F.col("lead.sketch").alias("v_sketch"))
-    followers = materialize(placed.join(leads, "bucket").where("doc_id <> v").withColumn("near", _may_be_similar(F.col("sketch"), F.col("v_sketch"), similarity, bands * rows)).drop("v_sketch"), spark, "followers")
-    classes = connected_components(materialize(linked(followers.where("near").select(F.col("doc_id").alias("u"), F.array("v").alias("v"))), spark, "links"))
-    asked, turns = None, 0
-    while True:
-        # The lead has met everyone, so only buckets of three or more can hold pairs that are still to be compared.
-        grouped = followers.where("n > 2").join(classes, F.col("doc_id") == F.col("node"), "left").select("bucket", "doc_id", "met", "sketch", "buckets", F.coalesce("component", "doc_id").alias("class"))
-        several = grouped.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most"), F.max(F.struct("met", "class"))["class"].alias("first")).where("least <> most")
-        mixed = materialize(grouped.join(several.select("bucket", "first"), "bucket"), spark, "mixed")
-        waiting = mixed.where("class <> first")
-        if asked is not None:
-            waiting = waiting.join(asked.select("bucket", "doc_id"), ["bucket", "doc_id"], "left_anti")
-        lane = F.pmod(F.xxhash64("doc_id"), F.lit(16)).alias("lane")
-        turns += 1
-        turn = materialize(waiting.groupBy("bucket", lane).agg(F.max(F.struct("met", "doc_id", "class", "sketch")).alias("one")).select("bucket", "one.doc_id", "one.class", "one.sketch", F.lit(turns).alias("turn")), spark, "turn")
-        asked = turn if asked is None else asked.union(turn)
-        now = F.col("turn") == turns
-        asking = asked.groupBy("doc_id").agg(
-            F.max(F.when(now, F.col("class"))).alias("class"),
-            F.any_value("sketch").alias("sketch"),
-            F.collect_set(F.when(~now, F.col("bucket"))).alias("before"),
-            F.collect_set(F.when(now, F.col("bucket"))).alias("here"),
-        )
-        # At most 16 ask in a bucket, so they reach its members as one list.
-        asks = asking.select(F.explode("here").alias("bucket"), F.struct("*").alias("one")).groupBy("bucket").agg(F.collect_list("one").alias("asks"))
-
-        def to_compare(one: Column) -> Column:
-            # Two documents that meet in several buckets are compared for the first of them only.
-            once = (F.col("bucket") == F.array_min(F.array_intersect("buckets", one["here"]))) & ~F.arrays_overlap("buckets", one["before"])
-            return (F.col("class") != one["class"]) & _may_be_similar(F.col("sketch"), one["sketch"], similarity, bands * rows) & once
-
-        found = F.transform(F.filter("asks", to_compare), lambda one: one["doc_id"])
-        pairs = materialize(mixed.join(asks, "bucket").select(F.col("doc_id").alias("u"), found.alias("v")).where(F.size("v") > 0), spark, "pairs")
-        if pairs.isEmpty():
-            break
-        new = materialize(linked(pairs), spark, "links")
-        if new.isEmpty():
-            break
+    near = _may_be_similar(F.col("sketch"), F.col("v_sketch"), similarity, bands * rows)
+    followers = materialize(placed.join(leads, "bucket").where("doc_id <> v").select("bucket", "n", "doc_id", "v", near.alias("near")), spark, "followers")
+    classes = connected_components(materialize(linked(followers.where("near").select(F.col("doc_id").alias("u"), "v")), spark, "links"))
+    # The lead has met everyone, so only buckets of three or more can hold pairs that are still to be compared.
+    grouped = followers.where("n > 2").join(classes, F.col("doc_id") == F.col("node"), "left").select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("class"))
+    several = grouped.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least <> most")
+    mixed = grouped.join(several.select("bucket"), "bucket").groupBy("doc_id").agg(F.any_value("class").alias("class"))
+    open_texts = materialize(mixed.join(candidates, "doc_id"), spark, "open")
+    pairs = materialize(_pairs_between_classes(open_texts, similarity, weighted), spark, "pairs")
+    new = materialize(linked(pairs), spark, "links")
+    if not new.isEmpty():
         # Classes so far are links to their first document.
         classes = connected_components(classes.toDF("u", "v").union(new))
     copies = signed.join(first.select("same_a", "same_b", "u"), ["same_a", "same_b"]).select("doc_id", "u")
