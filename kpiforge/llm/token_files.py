@@ -20,7 +20,7 @@ import struct
 import uuid
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +37,9 @@ COVERED_PERCENT = 95
 _HEAD = "<IIHB"  # minimum, exceptions, ids, width
 _TRAILER = "<QQ4s"
 _MARK = b"PFR1"
-_CACHED_WORDS = 1_000_000
-_SLICE_BYTES = 2 << 20
+_CACHED_WORDS = 400_000
+_ENCODED_AT_ONCE = 20_000
+_SLICE_BYTES = 512 << 10
 # 1 for letters, 2 for punctuation, 0 for all that is never cut.
 _KINDS = np.array([(chr(b).isalpha() + 2 * (33 <= b < 127 and not chr(b).isalnum() and chr(b) not in "'<|>")) if b < 128 else 0 for b in range(256)], np.int8)
 
@@ -88,16 +89,23 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._row_of: dict[int, int] = {}
-        self._starts, self._sizes, self._ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
-
-    def _learn(self, hashes: list[int], spellings: list[str]) -> None:
-        found = [x.ids for x in self._tokenizer.encode_batch_fast(spellings, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        starts = len(self._ids) + np.cumsum(sizes) - sizes
-        self._row_of.update(zip(hashes, range(len(self._sizes), len(self._sizes) + len(hashes)), strict=True))
-        self._starts, self._sizes = np.concatenate([self._starts, starts]), np.concatenate([self._sizes, sizes])
-        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
+        # Sorted hashes of the known words; where each one's ids begin, and how many they are.
+        self._known = np.zeros(0, np.uint64)
+        self._starts, self._sizes, self._ids = np.zeros(0, np.int64), np.zeros(0, np.uint32), np.zeros(0, np.uint32)
+
+    def _learn(self, hashes: np.ndarray, spellings: Iterator[str]) -> None:
+        """Encode new words, given in the order of their hashes."""
+        ids, sizes = [self._ids], []
+        for part in batched(spellings, _ENCODED_AT_ONCE):
+            found = [x.ids for x in self._tokenizer.encode_batch_fast(list(part), add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.uint32, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(sizes[-1].sum())))
+        size = np.concatenate(sizes)
+        starts = len(self._ids) + np.cumsum(size, dtype=np.int64) - size
+        at = np.searchsorted(self._known, hashes)
+        self._known = np.insert(self._known, at, hashes)
+        self._starts, self._sizes = np.insert(self._starts, at, starts), np.insert(self._sizes, at, size)
+        self._ids = np.concatenate(ids)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each followed by ``end_id``, and the count of each text."""
@@ -111,15 +119,16 @@ class WordEncoder:
         # Special tokens, such as <|endoftext|>, are matched with their case.
         same_case = ASCII_LOWER[data] if self._ignores_case and b"<|" not in raw else data
         keys, first, word = np.unique(hash_spans(same_case, starts, ends), return_index=True, return_inverse=True)
-        if len(self._row_of) > _CACHED_WORDS:
+        if len(self._known) > _CACHED_WORDS:
             self._forget()
-        keys = keys.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self._row_of]
-        if new:
-            begin, end = starts[first].tolist(), ends[first].tolist()
-            self._learn([keys[i] for i in new], [raw[begin[i] : end[i]].decode() for i in new])
-        row = np.fromiter(map(self._row_of.__getitem__, keys), np.int64, len(keys))[word]
-        sizes = self._sizes[row]
+        row = np.searchsorted(self._known, keys)
+        new = np.flatnonzero(np.append(self._known, np.uint64(0))[row] != keys) if len(self._known) else np.arange(len(keys))
+        if len(new):
+            spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)
+            self._learn(keys[new], (raw[a:b].decode() for a, b in spans))
+            row = np.searchsorted(self._known, keys)
+        row = row[word]
+        sizes = self._sizes[row].astype(np.int64)
         after = np.concatenate([[0], np.cumsum(sizes)])
         ids = self._ids[np.repeat(self._starts[row] - after[:-1], sizes) + np.arange(after[-1])]
         ends_at = after[np.cumsum(counts)] if len(counts) else np.zeros(0, np.int64)
