@@ -13,6 +13,9 @@ parameters) and the query that applies it to a folder of tables:
 - ``near_duplicates``: near-duplicate documents by weighted MinHash.
 - ``embedding_duplicates``: near-duplicate vectors by sign hashing.
 - ``secrets``: secrets found by patterns and by character statistics.
+- ``prefix_trie``: which conversations begin alike, and what sharing that saves.
+- ``warc``: web archives, rewritten so that every record can be read alone.
+- ``search``: the documents that rank highest for each of a set of searches.
 
 ``text`` and ``components`` are shared helpers.
 """
