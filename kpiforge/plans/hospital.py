@@ -32,9 +32,7 @@ from kpiforge.functions import (
     null_if_missing,
     parse_month,
     parse_quarter,
-    performance_band,
     rate_pct,
-    risk_band,
 )
 from kpiforge.operators.cleaning import (
     assert_labels_parse,
@@ -46,19 +44,21 @@ from kpiforge.operators.cleaning import (
 )
 from kpiforge.operators.quality import Check, run_checks
 from kpiforge.operators.snapshots import latest_per_key, resolve_period_snapshots
-from kpiforge.sources.files import parquet_scan, parquet_sink
 from kpiforge.sources.tables import (
     ColumnSpec,
     TableSpec,
-    commit_load,
+    catalog_view,
     constraint_violations,
     create_tables,
     full_refresh_load,
     materialize_table,
     materialize_view,
     prepare_load,
+    store_load,
+    use_version,
     verify_load,
 )
+from kpiforge.sources.versions import replace_rows
 
 log = logging.getLogger(__name__)
 
@@ -76,6 +76,10 @@ CAPACITY_FEED = "bed_occupancy"
 ACTIVITY_SOURCE = "ae_returns"
 CAPACITY_SOURCE = "bed_returns"
 MANIFEST_SOURCE = "feed_files"
+# Returns by site, a monthly feed of its own.
+SITE_FEED = "site_attendances"
+SITE_SOURCE = "site_returns"
+SITE_MANIFEST_SOURCE = "site_files"
 
 ACTIVITY_COLUMNS = ("period", "trust_code", "trust_name", "site_code", "ae_type",
                     "total_attendances", "seen_within_4hrs", "emergency_admissions")
@@ -137,6 +141,25 @@ BED_TABLE = TableSpec(
 STAGE_ACTIVITY_VIEW = "stg_ae_attendances"
 STAGE_CAPACITY_VIEW = "stg_bed_occupancy"
 MART_TABLE = "marts.kpi_mart"
+STAGING_NAMESPACE = "staging"
+
+# The staging views' queries over their typed tables.
+STAGE_ACTIVITY_SQL = f"""
+SELECT id AS ae_id, period_date AS reporting_month, trust_code, trust_name, site_code, ae_type,
+       total_attendances, seen_within_4hrs, emergency_admissions,
+       compliance_rate_pct, below_95_target, admission_rate_pct,
+       CASE WHEN compliance_rate_pct >= {PERFORMANCE_CUTS[0]} THEN 'Green'
+            WHEN compliance_rate_pct >= {PERFORMANCE_CUTS[1]} THEN 'Amber'
+            ELSE 'Red' END AS performance_band,
+       loaded_at
+FROM {{table}} WHERE total_attendances > 0"""
+STAGE_CAPACITY_SQL = f"""
+SELECT quarter_date, trust_code, trust_name, beds_available, beds_occupied, occupancy_rate_pct, high_occupancy,
+       CASE WHEN occupancy_rate_pct < {RISK_CUTS[0]} THEN 'Low risk'
+            WHEN occupancy_rate_pct < {RISK_CUTS[1]} THEN 'Moderate risk'
+            ELSE 'High risk' END AS occupancy_risk_band,
+       loaded_at
+FROM {{table}} WHERE beds_available > 0"""
 
 
 # --- reading landed feeds ---------------------------------------------------
@@ -273,14 +296,13 @@ def _log_profile(rows: list[tuple]) -> None:
 
 
 def run_clean_activity(spark: SparkSession, raw: DataFrame, dest: str, profile: bool = True) -> DataFrame:
-    """Clean the monthly feed into the Parquet dataset ``dest`` (overwritten)
+    """Clean the monthly feed into the dataset ``dest``, replacing its rows,
     and return it read back. Fails before writing on an unreadable month."""
     check_activity_labels(raw)
     # Rows leave the de-duplicating shuffle in arrival order; sorting each
     # partition (no shuffle) makes the files, and so the load's positional
     # ids, identical on every run over the same input.
-    parquet_sink(clean_activity(raw).sortWithinPartitions(*ACTIVITY_CLEAN), dest)
-    out = parquet_scan(spark, dest)
+    out = replace_rows(clean_activity(raw).sortWithinPartitions(*ACTIVITY_CLEAN), dest)
     if profile:
         _log_profile(cleaning_profile(ACTIVITY_FEED, raw, out))
     return out
@@ -289,8 +311,7 @@ def run_clean_activity(spark: SparkSession, raw: DataFrame, dest: str, profile:
 def run_clean_capacity(spark: SparkSession, raw: DataFrame, dest: str, profile: bool = True) -> DataFrame:
     """Clean the quarterly feed into ``dest``; see :func:`run_clean_activity`."""
     check_capacity_labels(raw)
-    parquet_sink(clean_capacity(raw).sortWithinPartitions(*CAPACITY_CLEAN), dest)
-    out = parquet_scan(spark, dest)
+    out = replace_rows(clean_capacity(raw).sortWithinPartitions(*CAPACITY_CLEAN), dest)
     if profile:
         _log_profile(cleaning_profile(CAPACITY_FEED, raw, out))
     return out
@@ -318,25 +339,12 @@ def load_violations(cleaned_activity: DataFrame, cleaned_capacity: DataFrame) ->
 
 def stage_activity(table: DataFrame) -> DataFrame:
     """Monthly staging: keep rows with attendances, rename keys, add the band."""
-    return keep_positive(table, "total_attendances").select(
-        F.col("id").alias("ae_id"),
-        F.col("period_date").alias("reporting_month"),
-        "trust_code", "trust_name", "site_code", "ae_type",
-        "total_attendances", "seen_within_4hrs", "emergency_admissions",
-        "compliance_rate_pct", "below_95_target", "admission_rate_pct",
-        performance_band("compliance_rate_pct", *PERFORMANCE_CUTS).alias("performance_band"),
-        "loaded_at",
-    )
+    return table.sparkSession.sql(STAGE_ACTIVITY_SQL, table=table)
 
 
 def stage_capacity(table: DataFrame) -> DataFrame:
     """Quarterly staging: keep rows with beds, add the occupancy risk band."""
-    return keep_positive(table, "beds_available").select(
-        "quarter_date", "trust_code", "trust_name", "beds_available", "beds_occupied",
-        "occupancy_rate_pct", "high_occupancy",
-        risk_band("occupancy_rate_pct", *RISK_CUTS).alias("occupancy_risk_band"),
-        "loaded_at",
-    )
+    return table.sparkSession.sql(STAGE_CAPACITY_SQL, table=table)
 
 
 def publish_staging(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
@@ -373,6 +381,20 @@ def build_mart(spark: SparkSession, root: str) -> DataFrame:
     return materialize_table(kpi_mart(stg_ae, stg_beds), MART_TABLE, root)
 
 
+def publish_models(spark: SparkSession, root: str) -> DataFrame:
+    """Build both staging views and the mart as catalog objects that other
+    sessions read by name: (model, kind, rows). If the mart can't be built,
+    its earlier rows stay."""
+    views = {f"{STAGING_NAMESPACE}.{STAGE_ACTIVITY_VIEW}": (STAGE_ACTIVITY_SQL, AE_TABLE),
+             f"{STAGING_NAMESPACE}.{STAGE_CAPACITY_VIEW}": (STAGE_CAPACITY_SQL, BED_TABLE)}
+    for name, (query, table) in views.items():
+        catalog_view(spark, name, query.format(table=table.name))
+    materialize_table(kpi_mart(*[spark.table(name) for name in views]), MART_TABLE, root)
+    rows = [(name, "view", spark.table(name).count()) for name in views]
+    rows.append((MART_TABLE, "table", spark.table(MART_TABLE).count()))
+    return spark.createDataFrame(rows, "model string, kind string, rows bigint")
+
+
 # --- checks ---------------------------------------------------------------------
 
 QUALITY_SUITE: tuple[Check, ...] = (
@@ -410,11 +432,12 @@ def quality_suite(stg_ae: DataFrame, stg_beds: DataFrame, mart: DataFrame,
 
 def refresh(spark: SparkSession, activity_raw: DataFrame, capacity_raw: DataFrame,
             clean_root: str, table_root: str, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Clean both feeds, overwrite both cleaned datasets, validate both loads,
-    load both tables and verify stored counts. Any failure raises; a refused
-    load leaves its table as it was, and both loads are validated before
-    either table is touched. Returns (table_name, rows_loaded, rows_stored)."""
-    create_tables(spark, [AE_TABLE, BED_TABLE], table_root, namespaces=("staging", "marts"))
+    """Clean both feeds, replace both cleaned datasets, validate both loads,
+    load both tables and verify stored counts. Any failure raises. Both loads
+    are validated, stored and counted before either table changes, so after a
+    failure both still hold their earlier rows. Returns (table_name,
+    rows_loaded, rows_stored)."""
+    create_tables(spark, [AE_TABLE, BED_TABLE], table_root, namespaces=(STAGING_NAMESPACE, "marts"))
     ae_clean = run_clean_activity(spark, activity_raw, f"{clean_root}/{ACTIVITY_FEED}")
     bed_clean = run_clean_capacity(spark, capacity_raw, f"{clean_root}/{CAPACITY_FEED}")
     stamp = loaded_at or dt.datetime.now(dt.timezone.utc)
@@ -422,7 +445,10 @@ def refresh(spark: SparkSession, activity_raw: DataFrame, capacity_raw: DataFram
     problems = {f"{p.spec.name} {k}": v for p in prepared for k, v in p.violations.items()}
     if problems:
         raise RuntimeError(f"refresh refused before loading: {problems}")
-    loaded = {p.spec.name: commit_load(p, table_root, stamp) for p in prepared}
+    versions = {p.spec.name: store_load(p, table_root, stamp) for p in prepared}
+    for name, version in versions.items():
+        use_version(spark, name, version)
+    loaded = {p.spec.name: p.rows for p in prepared}
     result = verify_load(spark, loaded)
     log.info("refresh loaded %d rows in total", sum(loaded.values()))
     return result

@@ -2,7 +2,7 @@
 
 ``ensure_loaded`` and ``ensure_mart`` rebuild the stored tables only when the
 landed input changed since they were last built in this application (the
-input's file listing, sizes and modification times are compared), the way a
+input's file count, size and modification time are compared), the way a
 build tool skips up-to-date targets. Report jobs read the stored mart, as a
 dashboard would, instead of re-running cleaning and loading each time.
 """
@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kpiforge.plans import hospital as H
 from kpiforge.session import dataset_workspace, workspace
+from kpiforge.sources.tables import stored_version
+from kpiforge.sources.versions import read_current
 
 _STATE: dict[str, tuple] = {}
 _LOCK = threading.RLock()
@@ -31,19 +33,22 @@ def clean_root(spark: SparkSession, feeds_dir: str) -> str:
     return f"{dataset_workspace(spark, feeds_dir)}/clean"
 
 
+def cleaned_feed(spark: SparkSession, feeds_dir: str, feed: str) -> DataFrame:
+    """The cleaned rows of one feed of a landed folder, as last written."""
+    return read_current(spark, f"{clean_root(spark, feeds_dir)}/{feed}")
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> tuple:
-    """(path, size, modification time) of every file under ``paths``."""
+    """(path, files, size, modification time) of each path, as its file system sums them up."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     entries = []
     for p in paths:
         path = jvm.org.apache.hadoop.fs.Path(p)
         fs = path.getFileSystem(conf)
-        it = fs.listFiles(path, True)
-        while it.hasNext():
-            st = it.next()
-            entries.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-    return tuple(sorted(entries))
+        held = fs.getContentSummary(path)
+        entries.append((p, held.getFileCount(), held.getLength(), fs.getFileStatus(path).getModificationTime()))
+    return tuple(entries)
 
 
 def _sources(feeds_dir: str) -> list[str]:
@@ -55,20 +60,11 @@ def _key(spark: SparkSession, feeds_dir: str) -> tuple:
     return (spark.sparkContext.applicationId, table_root(spark), input_fingerprint(spark, _sources(feeds_dir)))
 
 
-def _tables_exist(spark: SparkSession, names: list[str]) -> bool:
-    return all(spark.catalog.tableExists(n) for n in names)
-
-
 def _stored(spark: SparkSession, names: list[str]) -> tuple | None:
-    """The current data files of stored tables (names change on every
-    rewrite), or None when a table is missing. Detects a table replaced by
-    another writer since it was built here."""
-    if not _tables_exist(spark, names):
-        return None
-    spark.catalog.refreshTable(names[0])
-    for n in names[1:]:
-        spark.catalog.refreshTable(n)
-    return tuple(tuple(sorted(spark.table(n).inputFiles())) for n in names)
+    """The versions that stored tables use, or None when one is missing.
+    Detects a table replaced by another writer since it was built here."""
+    versions = tuple(stored_version(spark, name) for name in names)
+    return None if None in versions else versions
 
 
 def refresh_feeds(spark: SparkSession, feeds_dir: str, loaded_at: dt.datetime | None = None) -> DataFrame:
@@ -122,3 +118,12 @@ def ensure_mart(spark: SparkSession, feeds_dir: str, rebuild: bool = False) -> D
             _STATE["mart"] = (_STATE["loaded"][0], _stored(spark, [H.MART_TABLE]))
         H.publish_staging(spark)
         return spark.table(H.MART_TABLE)
+
+
+def publish_models(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Publish staging views and mart over this folder's typed tables, for other sessions too."""
+    with _LOCK:
+        ensure_loaded(spark, feeds_dir)
+        result = H.publish_models(spark, table_root(spark))
+        _STATE["mart"] = (_STATE["loaded"][0], _stored(spark, [H.MART_TABLE]))
+        return result

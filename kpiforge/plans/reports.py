@@ -36,7 +36,7 @@ def _stage(spark: SparkSession, feeds_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def _cleaned_activity(spark: SparkSession, feeds_dir: str) -> DataFrame:
     P.ensure_loaded(spark, feeds_dir)
-    return spark.read.parquet(f"{P.clean_root(spark, feeds_dir)}/{H.ACTIVITY_FEED}")
+    return P.cleaned_feed(spark, feeds_dir, H.ACTIVITY_FEED)
 
 
 def trust_months(stg_ae: DataFrame) -> DataFrame:
@@ -95,6 +95,11 @@ def kpi_mart(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return M.report_order(P.ensure_mart(spark, feeds_dir, rebuild=True))
 
 
+def publish_models(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Publish the staging views and the mart in the catalog: (model, kind, rows)."""
+    return P.publish_models(spark, feeds_dir)
+
+
 def run_quality_suite(spark: SparkSession, feeds_dir: str, today: dt.date | None = None) -> DataFrame:
     """The 21 data checks over the staging views and the mart: failures and pass/fail per check."""
     mart = _mart(spark, feeds_dir)

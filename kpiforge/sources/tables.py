@@ -5,6 +5,10 @@ A table is described once by a :class:`TableSpec`; the same spec creates the
 table, conforms a DataFrame to it and lists the constraints a load must not
 break. Parquet tables do not enforce CHECK or NOT NULL themselves, so the
 load validates with one aggregate before replacing any row.
+
+New rows go to a folder of their own (:mod:`kpiforge.sources.versions`). The
+table is pointed there once they are stored and counted, so a failed load
+leaves its rows as they were and frames read earlier stay valid.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiforge.session import materialize
+from kpiforge.sources.versions import CountMismatch, current_version, make_current, write_version
 
 
 class LoadRefused(RuntimeError):
@@ -29,10 +34,6 @@ class LoadRefused(RuntimeError):
         super().__init__(f"load of {table} refused: {detail}")
 
 
-class CountMismatch(RuntimeError):
-    """Raised when a table holds a different number of rows than were loaded."""
-
-
 @dataclass(frozen=True)
 class ColumnSpec:
     name: str
@@ -78,24 +79,39 @@ class TableSpec:
 
 
 def table_location(root: str, spec: TableSpec) -> str:
-    """Where a table's files live under ``root``."""
+    """Where the versions of a table live under ``root``."""
     return f"{root}/{spec.namespace}/{spec.table}"
 
 
 def create_tables(spark: SparkSession, specs: list[TableSpec], root: str,
                   namespaces: tuple[str, ...] = ()) -> None:
-    """Create the namespaces and tables if absent, at fixed locations under
-    ``root`` so a new session finds existing data."""
+    """Create the namespaces and tables if absent. A table that has been loaded
+    under ``root`` before, in another session, is created with its rows."""
     for ns in sorted({s.namespace for s in specs} | set(namespaces)):
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns} LOCATION '{root}/{ns}.db'")
     for spec in specs:
         comment = spec.comment.replace("'", "\\'")
+        location = table_location(root, spec)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {spec.name} (\n  {spec.ddl()}\n) USING parquet "
-            f"LOCATION '{table_location(root, spec)}' COMMENT '{comment}'"
+            f"LOCATION '{current_version(spark, location) or location + '/empty'}' COMMENT '{comment}'"
         )
 
 
+def use_version(spark: SparkSession, name: str, path: str) -> None:
+    """Point a table at a stored version of its rows; readers see either the old or the new ones."""
+    make_current(spark, path)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(name)
+
+
+def stored_version(spark: SparkSession, name: str) -> str | None:
+    """Where a table's current rows are stored; None if there is no such table."""
+    if not spark.catalog.tableExists(name):
+        return None
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+
+
 def table_scan(spark: SparkSession, name: str, jdbc: dict | None = None) -> DataFrame:
     """Read a catalog table or view, or a table over JDBC when options are given."""
     if jdbc:
@@ -108,14 +124,19 @@ def _rounded_count(c: Column) -> Column:
     return F.round(c, 0)
 
 
+def _refuse_unknown(df: DataFrame, spec: TableSpec) -> None:
+    known = {c.name for c in spec.columns}
+    unknown = [c for c in df.columns if c not in known]
+    if unknown:
+        raise ValueError(f"{spec.name}: unknown columns {unknown}")
+
+
 def conform_schema(df: DataFrame, spec: TableSpec, strict: bool = True) -> DataFrame:
     """Match columns by name and cast them to the table's types, in table order.
     Absent nullable columns become NULL; unknown columns fail when ``strict``.
     Counts are rounded before the cast so 12.6 stores as 13, not 12."""
-    known = {c.name for c in spec.columns}
-    unknown = [c for c in df.columns if c not in known]
-    if strict and unknown:
-        raise ValueError(f"{spec.name}: unknown columns {unknown}")
+    if strict:
+        _refuse_unknown(df, spec)
     out = []
     for c in spec.columns:
         if c.name in df.columns:
@@ -227,9 +248,11 @@ def prepare_load(df: DataFrame, spec: TableSpec) -> PreparedLoad:
 
     Rows are numbered by their place in stored files, so ids don't depend on
     how a scan is split or how many executors take part. Input that isn't
-    stored as whole files yet is written first."""
+    stored as whole files yet is written first. Columns that the table doesn't
+    have are an error; nullable ones that ``df`` lacks become NULL."""
     spark = df.sparkSession
-    names = [c.name for c in spec.columns if c.name not in spec.generated]
+    _refuse_unknown(df, spec)
+    names = [c.name for c in spec.columns if c.name in df.columns and c.name not in spec.generated]
     checks = constraint_checks(spec, df.columns)
     counts = [F.count_if(pred).alias(f"c{i}") for i, pred in enumerate(checks.values())]
 
@@ -254,16 +277,23 @@ def _numbered_load(prepared: PreparedLoad) -> DataFrame:
     return numbered.drop("_file", "_pos", "_offset")
 
 
-def commit_load(prepared: PreparedLoad, root: str, loaded_at: dt.datetime | None = None) -> int:
-    """Number, stamp and write a prepared load (raises if it broke a constraint)."""
+def store_load(prepared: PreparedLoad, root: str, loaded_at: dt.datetime | None = None) -> str:
+    """Number, stamp and store a prepared load (raises if it broke a constraint)
+    and return its version, which the table doesn't use yet."""
     if prepared.violations:
         raise LoadRefused(prepared.spec.name, prepared.violations)
-    spark = prepared.placed.sparkSession
-    create_tables(spark, [prepared.spec], root)
     stamp = loaded_at or dt.datetime.now(dt.timezone.utc)
     numbered = _numbered_load(prepared)
     conformed = conform_schema(numbered.withColumn("loaded_at", F.lit(stamp).cast("timestamp")), prepared.spec)
-    conformed.write.insertInto(prepared.spec.name, overwrite=True)
+    return write_version(conformed, table_location(root, prepared.spec), prepared.rows)
+
+
+def commit_load(prepared: PreparedLoad, root: str, loaded_at: dt.datetime | None = None) -> int:
+    """Store a prepared load and replace the table's rows by it; returns their number."""
+    spark = prepared.placed.sparkSession
+    version = store_load(prepared, root, loaded_at)
+    create_tables(spark, [prepared.spec], root)
+    use_version(spark, prepared.spec.name, version)
     return prepared.rows
 
 
@@ -290,8 +320,8 @@ def full_refresh_load(df: DataFrame, spec: TableSpec, root: str,
 
     Validates first and raises :class:`LoadRefused` without touching the
     table when any row breaks a constraint. Then numbers the rows, stamps
-    them with ``loaded_at`` and overwrites the table in place, keeping its
-    definition.
+    them with ``loaded_at``, stores and counts them, and points the table at
+    them, keeping its definition.
     """
     return commit_load(prepare_load(df, spec), root, loaded_at)
 
@@ -314,15 +344,33 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def materialize_table(df: DataFrame, name: str, root: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Rebuild a stored table from a query and return it read back."""
+def catalog_view(spark: SparkSession, name: str, query: str) -> None:
+    """Publish a query in the catalog, where other sessions find it by name.
+
+    The view runs the query each time it is read, so it shows the current rows
+    of the tables below it. As with all tables, a session that has read one of
+    them before keeps what it knows of its files until ``REFRESH TABLE``.
+    """
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.split('.')[0]}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
+
+def materialize_table(df: DataFrame, name: str, root: str) -> DataFrame:
+    """Rebuild a stored table from a query and return it read back.
+
+    The table keeps its earlier rows until the new ones are stored. Only if the
+    columns have changed is it defined anew.
+    """
     spark = df.sparkSession
     ns, table = name.split(".")
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns} LOCATION '{root}/{ns}.db'")
-    writer = df.write.mode("overwrite").format("parquet").option("path", f"{root}/{ns}/{table}")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    path = write_version(df, f"{root}/{ns}/{table}")
+    columns = [(f.name, f.dataType) for f in df.schema]
+    if spark.catalog.tableExists(name) and [(f.name, f.dataType) for f in spark.table(name).schema] != columns:
+        spark.sql(f"DROP TABLE {name}")
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path, "parquet", df.schema)
+    use_version(spark, name, path)
     return spark.table(name)
 
 

@@ -1,36 +1,37 @@
 """Incremental cleaning of landed files with Structured Streaming.
 
-Landed return files are read as a file stream. Each micro-batch (any number
-of whole files) is handled in ``foreachBatch``:
+Landings are taken oldest first, in steps of whole ones
+(:mod:`kpiforge.streaming.landings`). For each step:
 
 1. missing-value tokens become NULL;
 2. files whose rows carry an unreadable period label are refused whole and
    recorded in a ``refused`` dataset; their rows take no further part;
-3. rows equal in every feed column to a row already accepted (in this batch
+3. rows equal in every feed column to a row already accepted (in this step
    or any earlier one) are dropped. Accepted rows are remembered as SHA-256
-   digests of their feed columns, stored by period so a batch only reads the
+   digests of their feed columns, stored by period so a step only reads the
    digests of the periods it reports;
 4. the remaining rows go through the cleaning rules and are appended to the
    cleaned dataset.
 
-Every write of batch ``b`` replaces the ``batch_id=b`` partition (dynamic
-partition overwrite) and the digests of batch ``b`` are excluded when batch
-``b`` checks for repeats. A batch retried after a failure therefore rewrites
-exactly what it wrote before, and the stream's checkpoint guarantees each
-file lands in exactly one batch: no file is processed twice or skipped.
+Every write of step ``b`` replaces the ``batch_id=b`` partition (dynamic
+partition overwrite) and the digests of step ``b`` are excluded when step
+``b`` checks for repeats. A step retried after a failure therefore rewrites
+exactly what it wrote before.
 """
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.plans import hospital as H
 from kpiforge.session import materialize, path_exists
+from kpiforge.streaming.landings import ROWS_PER_STEP, run_landings
+
+REFUSED_COLUMNS = ("submission_id", "file_name", "landed_at", "rows", "unreadable_rows", "labels", "example_label")
 
 
 @dataclass(frozen=True)
@@ -46,29 +47,21 @@ class FeedSpec:
 
 ACTIVITY = FeedSpec(H.ACTIVITY_FEED, H.ACTIVITY_COLUMNS, "period", H.parse_month, H.activity_rules,
                     "total_attendances", H.ACTIVITY_CLEAN)
+SITES = replace(ACTIVITY, name=H.SITE_FEED)
 CAPACITY = FeedSpec(H.CAPACITY_FEED, H.CAPACITY_COLUMNS, "quarter", H.parse_quarter, H.capacity_rules,
                     "beds_available", H.CAPACITY_CLEAN)
 
 
-def landed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed files under ``path`` as a stream (schema taken from the files)."""
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
 def row_digest(cols) -> F.Column:
     """SHA-256 of the columns' values; NULL and empty text differ."""
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
 
 
 class IncrementalCleaner:
-    """``foreachBatch`` handler that cleans landed files batch by batch.
+    """Cleans landed files step by step.
 
     ``root`` holds ``cleaned/``, ``seen/`` (digests) and ``refused/``.
-    ``on_commit(batch_df_cleaned, batch_id)`` runs after a batch's cleaned
+    ``on_commit(batch_df_cleaned, batch_id)`` runs after a step's cleaned
     rows are written (the streaming mart restates from there).
     """
 
@@ -76,7 +69,6 @@ class IncrementalCleaner:
         self.spec = spec
         self.root = root.rstrip("/")
         self.on_commit = on_commit
-        self.lock = threading.Lock()
 
     @property
     def cleaned_path(self) -> str:
@@ -91,22 +83,16 @@ class IncrementalCleaner:
         return f"{self.root}/refused"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        with self.lock:
-            self._process(batch, batch_id)
-
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         spec = self.spec
         tok = H.with_missing_as_null(batch, spec.columns)
         parsed = spec.parse(F.col(spec.label))
         unreadable = tok.where(F.col(spec.label).isNotNull() & F.col("trust_code").isNotNull() & parsed.isNull())
-        refused = (unreadable.groupBy("submission_id")
-                   .agg(F.count(F.lit(1)).alias("bad_rows"), F.min(spec.label).alias("example_label"))
-                   .withColumn("batch_id", F.lit(batch_id))).collect()  # at most one row per file
-        accepted = tok
-        if refused:
-            _write_batch(spark.createDataFrame(refused), self.refused_path)
-            accepted = tok.where(~F.col("submission_id").isin([r.submission_id for r in refused]))
+        refused = unreadable.groupBy("submission_id", "file_name", "landed_at").agg(
+            F.max("file_rows").alias("rows"), F.count(F.lit(1)).alias("unreadable_rows"),
+            F.count_distinct(spec.label).alias("labels"), F.min_by(spec.label, "line_no").alias("example_label"))
+        _write_batch(refused.withColumn("batch_id", F.lit(batch_id)), self.refused_path)
+        accepted = tok.join(refused_files(spark, self.root).where(F.col("batch_id") == batch_id), "submission_id", "left_anti")
 
         period_key = F.coalesce(F.date_format(parsed, "yyyy-MM"), F.lit("none"))
         rows = (accepted.select(*spec.columns, row_digest(spec.columns).alias("_digest"),
@@ -150,21 +136,21 @@ def _write_batch(df: DataFrame, path: str, extra_partition: str | None = None) -
 
 
 def run_incremental(spark: SparkSession, source_path: str, spec: FeedSpec, root: str,
-                    max_files_per_trigger: int | None = None, on_commit: Callable | None = None) -> IncrementalCleaner:
-    """Process every file currently under ``source_path`` (resuming from the
-    checkpoint in ``root``) and stop. Run it again when more files land."""
+                    max_files_per_trigger: int | None = None, on_commit: Callable | None = None,
+                    files: DataFrame | None = None, rows_per_step: int = ROWS_PER_STEP) -> IncrementalCleaner:
+    """Clean every landing under ``source_path`` that ``root`` has no record of, then stop.
+    Run it again when more land. ``files`` is their manifest (submission_id,
+    file_name, landed_at); without it, all count as landed at once."""
+    if files is None:
+        files = spark.createDataFrame([], "submission_id bigint, file_name string, landed_at timestamp")
     cleaner = IncrementalCleaner(spec, root, on_commit)
-    query = (landed_stream(spark, source_path, max_files_per_trigger).writeStream
-             .foreachBatch(cleaner)
-             .option("checkpointLocation", f"{root}/_checkpoint")
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    run_landings(spark, source_path, files.select("submission_id", "file_name", "landed_at"), root, cleaner,
+                 max_files_per_trigger, rows_per_step)
     return cleaner
 
 
 def refused_files(spark: SparkSession, root: str) -> DataFrame:
-    """Files refused whole because of an unreadable period label."""
-    return spark.read.parquet(f"{root.rstrip('/')}/refused")
+    """Files refused whole because of an unreadable period label, as recorded when they were taken in."""
+    path = f"{root.rstrip('/')}/refused"
+    schema = "submission_id bigint, file_name string, landed_at timestamp, rows bigint, unreadable_rows bigint, labels bigint, example_label string, batch_id bigint"
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)

@@ -9,10 +9,20 @@ has been processed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kpiforge.plans import hospital as H
 from kpiforge.session import dataset_workspace
-from kpiforge.streaming.ingest import ACTIVITY, CAPACITY, run_incremental
+from kpiforge.streaming.ingest import (
+    ACTIVITY,
+    CAPACITY,
+    REFUSED_COLUMNS,
+    SITES,
+    FeedSpec,
+    IncrementalCleaner,
+    refused_files,
+    run_incremental,
+)
 from kpiforge.streaming.mart import run_streaming_mart
 from kpiforge.streaming.totals import run_monthly_totals
 from kpiforge.streaming.upsert import run_upsert
@@ -28,18 +38,39 @@ def _root(spark: SparkSession, feeds_dir: str, name: str) -> str:
     return f"{dataset_workspace(spark, feeds_dir)}/streams/{name}"
 
 
+# Each feed's landed table, manifest and state folder.
+_FEEDS = {
+    ACTIVITY: (H.ACTIVITY_SOURCE, H.MANIFEST_SOURCE, "incremental_activity"),
+    CAPACITY: (H.CAPACITY_SOURCE, H.MANIFEST_SOURCE, "incremental_capacity"),
+    SITES: (H.SITE_SOURCE, H.SITE_MANIFEST_SOURCE, "incremental_sites"),
+}
+
+
+def _ingest(spark: SparkSession, feeds_dir: str, feed: FeedSpec) -> IncrementalCleaner:
+    source, files, name = _FEEDS[feed]
+    return run_incremental(spark, _source(feeds_dir, source), feed, _root(spark, feeds_dir, name),
+                           files=H.landed(spark, feeds_dir, files))
+
+
 def incremental_activity_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Clean the landed monthly files incrementally (resuming from the last committed batch) and return all cleaned rows."""
-    cleaner = run_incremental(spark, _source(feeds_dir, H.ACTIVITY_SOURCE), ACTIVITY,
-                              _root(spark, feeds_dir, "incremental_activity"))
-    return cleaner.result(spark)
+    return _ingest(spark, feeds_dir, ACTIVITY).result(spark)
 
 
 def incremental_capacity_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Clean the landed quarterly files incrementally and return all cleaned rows."""
-    cleaner = run_incremental(spark, _source(feeds_dir, H.CAPACITY_SOURCE), CAPACITY,
-                              _root(spark, feeds_dir, "incremental_capacity"))
-    return cleaner.result(spark)
+    return _ingest(spark, feeds_dir, CAPACITY).result(spark)
+
+
+def refused_files_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Files of all three feeds that were refused for unreadable period labels, for asking their senders to correct them.
+
+    New files are taken in first; the report then reads only the ingest's own record of refusals."""
+    reports = []
+    for feed in _FEEDS:
+        refused = refused_files(spark, _ingest(spark, feeds_dir, feed).root)
+        reports.append(refused.select(F.lit(feed.name).alias("feed"), *REFUSED_COLUMNS))
+    return reports[0].unionByName(reports[1]).unionByName(reports[2])
 
 
 def current_activity_upsert(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -59,7 +90,7 @@ def current_capacity_upsert(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def streaming_kpi_mart(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Keep the KPI mart current from both landed feeds and return the stored mart."""
     return run_streaming_mart(spark, _source(feeds_dir, H.ACTIVITY_SOURCE), _source(feeds_dir, H.CAPACITY_SOURCE),
-                              _root(spark, feeds_dir, "kpi_mart"))
+                              _root(spark, feeds_dir, "kpi_mart"), files=H.landed(spark, feeds_dir, H.MANIFEST_SOURCE))
 
 
 def streaming_monthly_totals(spark: SparkSession, feeds_dir: str) -> DataFrame:

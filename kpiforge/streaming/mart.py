@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from kpiforge.plans import hospital as H
 from kpiforge.session import path_exists
 from kpiforge.sources.tables import conform_schema
+from kpiforge.sources.versions import current_version, read_current, replace_rows
 from kpiforge.streaming.ingest import ACTIVITY, CAPACITY, run_incremental
 
 DEFAULT_BUCKETS = 64
@@ -76,9 +77,9 @@ class MartRestater:
             self.flush(batch_rows.sparkSession)
 
     def _restated(self, spark: SparkSession) -> dict[str, int]:
-        if not path_exists(spark, self.marker_path):
+        if current_version(spark, self.marker_path) is None:
             return {}
-        return {r.feed: r.batch_id for r in spark.read.parquet(self.marker_path).collect()}
+        return {r.feed: r.batch_id for r in read_current(spark, self.marker_path).collect()}
 
     def flush(self, spark: SparkSession) -> None:
         """Restate every bucket touched by batches not yet reflected."""
@@ -113,8 +114,8 @@ class MartRestater:
                 return  # no monthly rows yet: nothing to restate, keep the bed batches pending
             marker = {**done, **latest}
             if marker != done:
-                spark.createDataFrame(sorted(marker.items()), "feed string, batch_id bigint") \
-                    .coalesce(1).write.mode("overwrite").parquet(self.marker_path)
+                rows = spark.createDataFrame(sorted(marker.items()), "feed string, batch_id bigint")
+                replace_rows(rows.coalesce(1), self.marker_path)
 
     def result(self, spark: SparkSession) -> DataFrame:
         if not path_exists(spark, self.mart_path):
@@ -129,12 +130,12 @@ def _empty(spark: SparkSession, spec) -> DataFrame:
 
 
 def run_streaming_mart(spark: SparkSession, activity_path: str, capacity_path: str, root: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, files: DataFrame | None = None) -> DataFrame:
     """Process every landed file of both feeds (resuming from checkpoints),
     restate the mart rows of every trust the new files touched, and return
     the stored mart."""
     restater = MartRestater(root, each_batch=False)
-    run_incremental(spark, activity_path, ACTIVITY, f"{root}/{ACTIVITY.name}", max_files_per_trigger, restater)
-    run_incremental(spark, capacity_path, CAPACITY, f"{root}/{CAPACITY.name}", max_files_per_trigger, restater)
+    run_incremental(spark, activity_path, ACTIVITY, f"{root}/{ACTIVITY.name}", max_files_per_trigger, restater, files)
+    run_incremental(spark, capacity_path, CAPACITY, f"{root}/{CAPACITY.name}", max_files_per_trigger, restater, files)
     restater.flush(spark)
     return restater.result(spark)

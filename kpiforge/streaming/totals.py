@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kpiforge.functions import days_after
 from kpiforge.plans import hospital as H
-from kpiforge.streaming.ingest import landed_stream
+from kpiforge.streaming.landings import landed_stream
 
 ALLOWED_LATENESS_DAYS = 90
 

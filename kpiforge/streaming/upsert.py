@@ -152,7 +152,7 @@ def run_upsert(spark: SparkSession, source_path: str, files: DataFrame, root: st
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge every landed file under ``source_path`` into the current table
     in ``root`` (resuming from its checkpoint) and return the table."""
-    from kpiforge.streaming.ingest import landed_stream
+    from kpiforge.streaming.landings import landed_stream
 
     if feed == "activity":
         merger = CurrentTableMerger(lambda b: cleaned_activity_lines(b, files), f"{root}/current",

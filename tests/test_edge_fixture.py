@@ -10,6 +10,7 @@ import pytest
 from kpiforge.operators import measures as M
 from kpiforge.plans import hospital as H
 from kpiforge.sources.files import csv_scan
+from kpiforge.sources.versions import read_current
 
 MONTHLY = """ Period ,Trust Code,Trust  Name,A&E Type,Total Attendances,Seen Within 4hrs,Emergency Admissions
 2022-01,AAA,Alpha,Type 1,1000,950,200
@@ -90,8 +91,8 @@ def test_report_order(edge):
 
 
 def test_null_profile_and_leftover_duplicates(spark, edge):
-    ae = spark.read.parquet(os.path.join(edge["clean_root"], "ae_attendances"))
-    beds = spark.read.parquet(os.path.join(edge["clean_root"], "bed_occupancy"))
+    ae = read_current(spark, os.path.join(edge["clean_root"], "ae_attendances"))
+    beds = read_current(spark, os.path.join(edge["clean_root"], "bed_occupancy"))
     prof = {(m, c): v for _, m, c, v in H.cleaning_profile("ae_attendances", edge["activity"], ae)}
     for col in ("seen_within_4hrs", "emergency_admissions", "compliance_rate_pct", "admission_rate_pct"):
         assert prof[("nulls", col)] == 1

@@ -139,3 +139,70 @@ def test_upsert_stream_versions_are_read_consistently(spark, scratch):
     spark.createDataFrame([("T99999",)], "trust_code string").write.parquet(partial)
     visible = read_current(spark, os.path.join(root, "current"), "period_date", ["trust_code"])
     assert "T99999" not in {r.trust_code for r in visible.collect()}
+
+
+def land_together(spark, folder, sids):
+    """One stored file that holds several landings."""
+    rows = [(*r, sid, i + 2) for sid in sids for i, r in enumerate(FILES[sid])]
+    spark.createDataFrame(rows, COLS).coalesce(1).write.parquet(folder)
+    days = {5: 1, 3: 2, 1: 3, 4: 4, 2: 5}  # the order of landing isn't that of the ids
+    return spark.createDataFrame([(sid, f"f{sid}.csv", f"2024-06-0{days[sid]} 09:30:00") for sid in sids], "submission_id bigint, file_name string, t string") \
+        .select("submission_id", "file_name", F.to_timestamp("t").alias("landed_at"))
+
+
+def test_a_stop_within_a_stored_file_resumes_at_the_next_landing(spark, scratch):
+    from kpiforge.streaming.landings import handled_landings, run_landings
+
+    landing, root = os.path.join(scratch, "landing", "all"), os.path.join(scratch, "state")
+    files = land_together(spark, landing, list(FILES))
+    taken = []
+
+    def handle(rows, step):
+        if len(taken) == 3 and not stopped:
+            stopped.append(step)
+            raise RuntimeError("stopped for the test")
+        taken.append((sorted({r.submission_id for r in rows.collect()}), step, rows.first().file_rows))
+
+    stopped = []
+    with pytest.raises(Exception, match="stopped for the test"):
+        run_landings(spark, landing, files, root, handle, rows_per_step=1)
+    assert [ids for ids, _, _ in taken] == [[5], [3], [1]]
+    run_landings(spark, landing, files, root, handle, rows_per_step=1)
+    run_landings(spark, landing, files, root, handle, rows_per_step=1)
+    assert [ids for ids, _, _ in taken] == [[5], [3], [1], [4], [2]]
+    assert [n for _, _, n in taken] == [len(FILES[sid]) for sid in (5, 3, 1, 4, 2)]
+    assert [step for _, step, _ in taken] == sorted(step for _, step, _ in taken)
+    assert sorted(r.submission_id for r in handled_landings(spark, root).collect()) == sorted(FILES)
+
+
+def test_ingest_stopped_within_a_stored_file_gives_the_same_rows(spark, scratch):
+    landing, root = os.path.join(scratch, "landing", "all"), os.path.join(scratch, "state")
+    files = land_together(spark, landing, list(FILES))
+    steps = []
+
+    def stop_once(rows, step):
+        steps.append(step)
+        if len(steps) == 2:
+            raise RuntimeError("stopped for the test")
+
+    with pytest.raises(Exception, match="stopped for the test"):
+        run_incremental(spark, landing, ACTIVITY, root, on_commit=stop_once, files=files, rows_per_step=1)
+    cleaner = run_incremental(spark, landing, ACTIVITY, root, files=files, rows_per_step=1)
+    accepted = spark.read.parquet(landing).where("submission_id <> 4")
+    assert rows_of(cleaner.result(spark)) == rows_of(H.clean_activity(accepted).select(*H.ACTIVITY_CLEAN))
+
+
+def test_refusals_are_recorded_with_their_labels(spark, scratch):
+    from kpiforge.streaming.ingest import REFUSED_COLUMNS, refused_files
+
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    labels = ["2024-01", "Jan 2024", "n/a", "2024/02", "Jan 2024", "2024-13"]
+    rows = [(label, None if i == 5 else "T00001", "Alpha", None, "Type 1", "10", "9", "1", 7, 9 - i) for i, label in enumerate(labels)]
+    spark.createDataFrame(rows, COLS).write.parquet(landing)
+    files = spark.createDataFrame([(7, "jan.csv")], "submission_id bigint, file_name string").withColumn("landed_at", F.lit("2024-02-01").cast("timestamp"))
+    assert refused_files(spark, root).count() == 0
+    run_incremental(spark, landing, ACTIVITY, root, files=files)
+    run_incremental(spark, landing, ACTIVITY, root, files=files)
+    (row,) = refused_files(spark, root).select(*REFUSED_COLUMNS).drop("landed_at").collect()
+    # "n/a" is a missing label, and a line without a trust isn't read; "Jan 2024" on line 5 comes first.
+    assert tuple(row) == (7, "jan.csv", 6, 3, 2, "Jan 2024")
