@@ -217,7 +217,8 @@ def normalize_archives(archives: DataFrame, source: str, folder: str, revisits:
             n = normalize_archive(f"{source}/{name}", folder, name, (row[1:] for row in own))
             yield pa.record_batch([pa.array([name]), pa.array([n], pa.int64())], ["archive", "records"])
 
-    ordered = rows.repartition("archive").sortWithinPartitions("archive", "number")
+    # A number of its own keeps Spark from joining tasks that look small by their rows.
+    ordered = rows.repartitionByRange(max(1, archives.select("archive").distinct().count()), "archive").sortWithinPartitions("archive", "number")
     ordered.mapInArrow(rewrite, "archive string, records long").write.parquet(f"{folder}/archives")
     return archives.sparkSession.read.parquet(f"{folder}/archives")
 
