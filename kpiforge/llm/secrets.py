@@ -24,9 +24,12 @@ KINDS = ("assign", "access", "hex", "random")
 _ASSIGN = rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 _ACCESS = rb"AKIA[A-Z0-9]+"
 _HEX = rb"[0-9a-f]{32,}"
-_LONG_TOKEN = rb"[A-Za-z0-9+/_=-]{20,}"
-# Texts without any of these have nothing to report.
-_WORTH_A_LOOK = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=]|AKIA|[A-Za-z0-9+/_=-]{20}"""
+# Texts without any of these hold no secret that follows a pattern.
+_WORTH_A_LOOK = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=]|AKIA|[0-9a-f]{32}"""
+# Character statistics look at strings of letters, digits and the signs that join them.
+_IN_TOKEN = np.isin(np.arange(256), list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"))
+# Shorter strings, and those of fewer different characters, prove nothing.
+_LEAST_RANDOM, _LEAST_DIFFERENT = 12, 6
 
 _SYMBOLS = np.full(256, 62, np.int64)
 for _first, _size, _code in ((97, 26, 0), (65, 26, 26), (48, 10, 52)):
@@ -63,7 +66,8 @@ def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in slices(batch.column(0)):
             texts = batch.column(0)[a:b]
             data, offsets = utf8(texts)
-            data = data.copy()
+            # A space after each text keeps neighbours apart.
+            data, offsets = np.insert(data, offsets[1:], 32), offsets + np.arange(len(offsets))
             for i in np.flatnonzero(_worth_a_look(texts)):
                 raw = data[offsets[i] : offsets[i + 1]].tobytes()
                 for start, end, _, value in known_spans(raw):
@@ -92,21 +96,57 @@ def train_character_models(docs: DataFrame, text: str = "text") -> np.ndarray:
     counts = np.zeros((2, _STATES * _STATES))
     for row in rows:
         counts[row["secret"], row["cell"]] = row["n"]
-    chances = (counts.reshape(2, _STATES, _STATES) + 0.5) / (counts.reshape(2, _STATES, _STATES) + 0.5).sum(2, keepdims=True)
+    counts = counts.reshape(2, _STATES, _STATES)
+    # After characters that seldom occur, the next one is about as likely as it is anywhere.
+    anywhere = counts.sum(1, keepdims=True) + 0.5
+    chances = (counts + 32 * anywhere / anywhere.sum(2, keepdims=True)) / (counts.sum(2, keepdims=True) + 32)
     ratios = np.log(0.5 * chances[1] + 0.5 / 62) - np.log(0.95 * chances[0] + 0.05 / 62)
     ratios[62, :] = ratios[:, 62] = 0.0
     return ratios
 
 
-def spans(raw: bytes, ratios: np.ndarray, least_ratio: float) -> list[tuple[int, int, str]]:
+def random_strings(data: np.ndarray, offsets: np.ndarray, ratios: np.ndarray, least_ratio: float) -> dict[int, list[tuple[int, int]]]:
+    """For each text its strings that look random: (start, end) in bytes.
+
+    Within every token the run of characters with the highest ratio decides, so
+    that ordinary words joined to a secret don't hide it. The span is the run,
+    widened to the signs around it.
+    """
+    inside = np.append(_IN_TOKEN[data], False)
+    inner = offsets[(offsets > 0) & (offsets < len(data))]
+    before = np.concatenate([[False], inside[:-1]])
+    before[inner] = False
+    starts = np.flatnonzero(inside & ~before)
+    after = inside[1:].copy()
+    after[inner - 1] = False
+    ends = np.flatnonzero(inside[:-1] & ~after) + 1
+    symbols = _SYMBOLS[data]
+    previous = np.concatenate([[_START], symbols[:-1]])[: len(data)]
+    previous[starts] = _START
+    gain = np.where(inside[:-1], ratios[previous, symbols], 0.0)
+    most = np.concatenate([[0.0], np.cumsum(np.maximum(gain, 0))])
+    found: dict[int, list[tuple[int, int]]] = {}
+    for i in np.flatnonzero((ends - starts >= _LEAST_RANDOM) & (most[ends] - most[starts] >= least_ratio)):
+        a, b = int(starts[i]), int(ends[i])
+        sums = np.concatenate([[0.0], np.cumsum(gain[a:b])])
+        lowest = np.minimum.accumulate(sums)
+        last = int(np.argmax(sums - lowest))
+        if sums[last] - lowest[last] < least_ratio:
+            continue
+        first = last - int(np.argmin(sums[last::-1]))
+        joints = np.flatnonzero(symbols[a:b] == 62)
+        low = int(joints[joints < first].max(initial=-1)) + 1
+        high = int(joints[joints >= last].min(initial=b - a))
+        if high - low >= _LEAST_RANDOM and len(np.unique(data[a + low : a + high])) >= _LEAST_DIFFERENT:
+            text = int(np.searchsorted(offsets, a, "right")) - 1
+            found.setdefault(text, []).append((a + low - int(offsets[text]), a + high - int(offsets[text])))
+    return found
+
+
+def spans(raw: bytes, random: list[tuple[int, int]]) -> list[tuple[int, int, str]]:
     """All secrets of a text as (start, end, kind), in characters, by start and then kind."""
     known = [x[:3] for x in known_spans(raw)]
-    found = list(known)
-    for m in re.finditer(_LONG_TOKEN, raw):
-        symbols = _SYMBOLS[np.frombuffer(m.group(), np.uint8)]
-        ratio = ratios[np.concatenate([[_START], symbols[:-1]]), symbols].sum()
-        if ratio >= least_ratio and not any(a < m.end() and m.start() < b for a, b, _ in known):
-            found.append((m.start(), m.end(), "random"))
+    found = known + [(start, end, "random") for start, end in random if not any(a < end and start < b for a, b, _ in known)]
     if not found:
         return found
     place = np.concatenate([[0], np.cumsum((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80)])
@@ -125,8 +165,12 @@ def secrets(text: str | Column, ratios: np.ndarray, least_ratio: float = 12.0) -
     @F.arrow_udf("array<struct<kind:string,start:long,end:long>>")
     def find(texts: pa.Array) -> pa.Array:
         rows: list[list[dict]] = [[] for _ in range(len(texts))]
-        for i in np.flatnonzero(_worth_a_look(texts)).tolist():
-            rows[i] = [{"kind": kind, "start": a, "end": b} for a, b, kind in spans(texts[i].as_py().encode(), ratios, least_ratio)]
+        for a, b in slices(texts):
+            data, offsets = utf8(texts[a:b])
+            random = random_strings(data, offsets, ratios, least_ratio)
+            for i in sorted({*np.flatnonzero(_worth_a_look(texts[a:b])).tolist(), *random}):
+                raw = data[offsets[i] : offsets[i + 1]].tobytes()
+                rows[a + i] = [{"kind": kind, "start": start, "end": end} for start, end, kind in spans(raw, random.get(i, []))]
         return pa.array(rows, fields)
 
     return find(text)
