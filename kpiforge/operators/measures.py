@@ -17,6 +17,11 @@ from kpiforge.functions.bands import band_status, risk_band
 from kpiforge.functions.numbers import mean_exact, pct_change
 
 
+def report_keys(month: str = "reporting_month", name: str = "trust_name") -> list[Column]:
+    """The sort keys of reports."""
+    return [F.desc_nulls_last(month), F.asc_nulls_last(name)]
+
+
 def slice_rows(df: DataFrame, selections: dict[str, Sequence] | None = None) -> DataFrame:
     """Keep rows whose columns take one of the selected values; an empty or
     missing selection for a column means all values."""
@@ -84,6 +89,17 @@ def mom_change(mart: DataFrame, by: Sequence[str] = (), month: str = "reporting_
     return out.select(*by, "current_month", "previous_month", "current_avg", "previous_avg", "pct_change")
 
 
+def mom_change_by_month(mart: DataFrame, month: str = "reporting_month", value: str = "compliance_rate_pct") -> DataFrame:
+    """The change that :func:`mom_change` gives for every month that can be
+    selected, not only the latest. Selecting a month doesn't hide the one
+    before it. Both means come from one small table of a row per month."""
+    monthly = mart.where(F.col(month).isNotNull()).groupBy(month).agg(mean_exact(value).alias("current_avg"))
+    before = monthly.select(F.col(month).alias("previous_month"), F.col("current_avg").alias("previous_avg"))
+    out = monthly.withColumn("previous_month", F.add_months(month, -1)).join(before, "previous_month", "left")
+    change = pct_change(F.coalesce("current_avg", F.lit(0.0)), F.col("previous_avg"))
+    return out.select(month, "previous_month", "current_avg", "previous_avg", change.alias("pct_change"))
+
+
 def compliance_trend(mart: DataFrame, agg: str = "avg") -> DataFrame:
     """Compliance per month and trust name (the line chart)."""
     value = mean_exact("compliance_rate_pct") if agg == "avg" else F.sum("compliance_rate_pct").cast("double")
@@ -99,9 +115,9 @@ def occupancy_by_trust(mart: DataFrame, agg: str = "avg") -> DataFrame:
     return out.select("trust_name", "avg_occupancy", band.alias("risk_band"), band_status(band).alias("status"))
 
 
-def report_order(mart: DataFrame, month: str = "reporting_month", name: str = "trust_name") -> DataFrame:
+def report_order(mart: DataFrame) -> DataFrame:
     """Newest month first, then name ascending with NULL names last."""
-    return mart.orderBy(F.desc_nulls_last(month), F.asc_nulls_last(name))
+    return mart.orderBy(*report_keys())
 
 
 def trust_drilldown(mart: DataFrame, trusts: Sequence[str] = (), key: str = "trust_code") -> DataFrame:

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the hospital jobs and reports.
 
 Each constant states, in plain SQL over the landed tables (``ae_returns``,
-``bed_returns``, ``feed_files`` registered as views), what one job returns.
+``bed_returns``, ``feed_files``, ``site_returns``, ``site_files`` registered as views), what one job returns.
 The tests run the Spark job and the SQL over the same small inputs and
 compare the results as multisets. The SQL is a specification, not an
 execution path: nothing in the library runs it.
@@ -38,7 +38,7 @@ def _rate(n: str, d: str) -> str:
 def _month(c: str) -> str:
     s = _strip(c)
     return (f"CASE WHEN regexp_full_match({s}, '[0-9]{{4}}-[0-9]{{1,2}}(-[0-9]{{1,2}})?') "
-            f"THEN make_date(CAST(split_part({s}, '-', 1) AS INTEGER), CAST(split_part({s}, '-', 2) AS INTEGER), 1) END")
+            f"THEN TRY(make_date(CAST(split_part({s}, '-', 1) AS INTEGER), CAST(split_part({s}, '-', 2) AS INTEGER), 1)) END")
 
 
 def _quarter(c: str) -> str:
@@ -650,3 +650,93 @@ FROM (SELECT m.reporting_month,
       FROM mart m JOIN latest_beds l USING (trust_code)
       WHERE NOT m.beds_data_available AND m.beds_available IS NOT NULL) m
 GROUP BY m.reporting_month""")
+
+MOM_CHANGE_BY_MONTH_SQL = with_ctes(["mart"], f"""
+, monthly AS (SELECT reporting_month AS m, {_AVG.format(c='compliance_rate_pct')} AS a FROM mart GROUP BY reporting_month)
+SELECT c.m AS reporting_month, CAST(c.m - INTERVAL 1 MONTH AS DATE) AS previous_month, c.a AS current_avg,
+       p.a AS previous_avg, CASE WHEN p.a <> 0 THEN (coalesce(c.a, 0.0) - p.a) / p.a * 100 END AS pct_change
+FROM monthly c LEFT JOIN monthly p ON p.m = c.m - INTERVAL 1 MONTH""").replace("\n\n,", "\n,")
+
+COMPLIANCE_CONTROL_CHART_SQL = with_ctes(["trust_month"], """
+, points AS (
+  SELECT trust_code, reporting_month, mean_compliance AS x, avg(mean_compliance) OVER (PARTITION BY trust_code) AS centre,
+         abs(mean_compliance - lag(mean_compliance) OVER (PARTITION BY trust_code ORDER BY reporting_month)) AS moved
+  FROM trust_month WHERE mean_compliance IS NOT NULL AND reporting_month <= DATE '2027-01-09'),
+sided AS (
+  SELECT *, 2.66 * avg(moved) OVER (PARTITION BY trust_code) AS reach,
+         CASE WHEN x > centre + 1e-6 THEN 1 WHEN x < centre - 1e-6 THEN -1 ELSE 0 END AS side FROM points),
+turns AS (
+  SELECT *, side <> coalesce(lag(side) OVER (PARTITION BY trust_code ORDER BY reporting_month), 9) AS turned FROM sided),
+runs AS (
+  SELECT *, count_if(turned) OVER (PARTITION BY trust_code ORDER BY reporting_month) AS run FROM turns)
+SELECT trust_code, reporting_month, x AS compliance, centre, centre - reach AS lower, centre + reach AS upper,
+       coalesce(x < centre - reach - 1e-6 OR x > centre + reach + 1e-6, false) AS outside,
+       side <> 0 AND count(*) OVER (PARTITION BY trust_code, run) >= 7 AS shift
+FROM runs""").replace("\n\n,", "\n,")
+
+_KEYED = with_ctes(["ae_rules"], "").rstrip() + _CURRENT_AE
+
+
+def _sites(sql: str) -> str:
+    """A query over the monthly feed as one over the feed by site."""
+    return sql.replace("ae_returns", "site_returns").replace("feed_files", "site_files")
+
+
+_LATEST = "row_number() OVER (PARTITION BY {by}trust_code, site_code, ae_type, period_date ORDER BY landed_at DESC, submission_id DESC, line_no DESC{tie}) = 1"
+
+PUBLICATION_HISTORY_SQL = _KEYED + f"""
+, dates AS (SELECT CAST(unnest(generate_series(DATE '2019-03-01', DATE '2027-01-01', INTERVAL 1 MONTH)) AS DATE) AS published
+            UNION ALL SELECT DATE '2027-01-09'),
+known AS (SELECT published, k.* FROM dates JOIN keyed k ON k.landed_at < published
+          QUALIFY {_LATEST.format(by='published, ', tie='')}),
+totals AS (
+  SELECT published, period_date AS reporting_month, count(*) AS returns, CAST(round(sum(total_attendances)) AS BIGINT) AS attendances,
+         sum(seen_within_4hrs) / sum(total_attendances) FILTER (seen_within_4hrs IS NOT NULL) * 100 AS compliance_pct
+  FROM known GROUP BY published, period_date)
+SELECT *, attendances - lag(attendances) OVER (PARTITION BY reporting_month ORDER BY published) AS change FROM totals"""
+
+SITE_ROLLUP_CONSISTENCY_SQL = f"""
+WITH both_feeds AS (
+  SELECT *, 0 AS by_site FROM ({_KEYED} SELECT * FROM keyed)
+  UNION ALL SELECT *, 1 AS by_site FROM ({_sites(_KEYED)} SELECT * FROM keyed)),
+newest AS (SELECT * FROM both_feeds QUALIFY {_LATEST.format(by='', tie=', by_site DESC')})
+SELECT trust_code, period_date AS reporting_month,
+       CAST(round(sum(total_attendances) FILTER (site_code IS NULL)) AS BIGINT) AS trust_total,
+       CAST(round(sum(total_attendances) FILTER (site_code IS NOT NULL)) AS BIGINT) AS site_total,
+       count(DISTINCT site_code) AS sites, site_total - trust_total AS difference
+FROM newest GROUP BY trust_code, period_date
+HAVING count(site_code) > 0 AND count(*) > count(site_code)"""
+
+_SITE_FILES = """
+, checked AS (
+  SELECT f.submission_id, f.file_name, f.landed_at, f.declared_rows, count(r.line_no) AS file_rows,
+         count_if(r.period IS NOT NULL AND r.raw_trust_code IS NOT NULL AND r.period_date IS NULL) AS unreadable_rows
+  FROM site_files f LEFT JOIN ae_rules r USING (submission_id) GROUP BY ALL)"""
+
+SITE_FEED_INTAKE_SQL = _sites(_KEYED) + _SITE_FILES + f"""
+SELECT trust_code, site_code, ae_type, period_date, trust_name, total_attendances, seen_within_4hrs,
+       emergency_admissions, compliance_rate_pct, below_95_target, admission_rate_pct, submission_id, landed_at
+FROM keyed WHERE submission_id IN (SELECT submission_id FROM checked
+                                   WHERE coalesce(declared_rows = file_rows, true) AND unreadable_rows = 0)
+QUALIFY {_LATEST.format(by='', tie='')}"""
+
+HELD_SITE_FILES_SQL = _sites(_KEYED) + _SITE_FILES + """
+SELECT *, CASE WHEN declared_rows <> file_rows THEN 'row_count' ELSE 'unreadable_period' END AS reason
+FROM checked WHERE declared_rows <> file_rows OR unreadable_rows > 0"""
+
+
+def _refused(feed: str, rules: str, label: str, date: str, files: str) -> str:
+    bad = f"{label} IS NOT NULL AND raw_trust_code IS NOT NULL AND {date} IS NULL"
+    return f"""
+SELECT '{feed}' AS feed, submission_id, file_name, landed_at, count(*) AS rows, count_if({bad}) AS unreadable_rows,
+       count(DISTINCT CASE WHEN {bad} THEN {label} END) AS labels,
+       arg_min({label}, line_no) FILTER ({bad}) AS example_label
+FROM ({with_ctes([rules], f'SELECT * FROM {rules}')}) JOIN {files} USING (submission_id)
+GROUP BY submission_id, file_name, landed_at HAVING count_if({bad}) > 0"""
+
+
+REFUSED_FILES_REPORT_SQL = " UNION ALL ".join([
+    _refused("ae_attendances", "ae_rules", "period", "period_date", "feed_files"),
+    _refused("bed_occupancy", "bed_rules", "quarter", "quarter_date", "feed_files"),
+    _sites(_refused("site_attendances", "ae_rules", "period", "period_date", "feed_files")),
+])

@@ -18,7 +18,7 @@ from kpiforge.operators import measures as M
 from kpiforge.operators import timeseries as T
 from kpiforge.plans import hospital as H
 from kpiforge.plans import pipeline as P
-from kpiforge.sources.files import csv_sink
+from kpiforge.sources.files import csv_export, csv_feed
 from kpiforge.sources.tables import keyed_layout
 from kpiforge.session import dataset_workspace
 
@@ -52,6 +52,12 @@ def clean_activity_feed(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return H.run_clean_activity(spark, raw, f"{P.clean_root(spark, feeds_dir)}/{H.ACTIVITY_FEED}")
 
 
+def clean_activity_files(spark: SparkSession, path: str, dest: str) -> DataFrame:
+    """Clean the monthly feed from the CSV files under ``path``, whatever their
+    column order and header spelling, into the dataset ``dest``."""
+    return H.run_clean_activity(spark, csv_feed(spark, path, H.ACTIVITY_COLUMNS), dest)
+
+
 def clean_capacity_feed(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Clean the landed quarterly feed into its Parquet dataset and read it back."""
     raw = H.landed(spark, feeds_dir, H.CAPACITY_SOURCE)
@@ -133,10 +139,10 @@ def keyed_feed_layout(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def export_mart_csv(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Write the mart as CSV in report order; returns the rows written."""
-    ordered = M.report_order(_mart(spark, feeds_dir))
-    csv_sink(ordered, f"{dataset_workspace(spark, feeds_dir)}/export/kpi_mart_csv")
-    return ordered
+    """Write the mart as CSV with one header line, in report order; returns the rows written."""
+    mart = _mart(spark, feeds_dir)
+    csv_export(mart, f"{dataset_workspace(spark, feeds_dir)}/export/kpi_mart_csv", M.report_keys())
+    return M.report_order(mart)
 
 
 # --- dashboard -------------------------------------------------------------------
@@ -156,6 +162,18 @@ def mom_compliance_change(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return M.mom_change(_mart(spark, feeds_dir))
 
 
+def mom_change_by_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Month-over-month change in mean compliance for every month a user can select."""
+    return M.mom_change_by_month(_mart(spark, feeds_dir))
+
+
+def compliance_control_chart(spark: SparkSession, feeds_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+    """Each trust's monthly compliance with control limits, exceptional months and lasting shifts."""
+    months = trust_months(_stage(spark, feeds_dir)[0]).where(F.col("mean_rate").isNotNull() & (F.col("reporting_month") <= F.lit(today)))
+    points = months.select("trust_code", "reporting_month", F.col("mean_rate").alias("compliance"))
+    return T.control_chart(points, "trust_code", "reporting_month", "compliance")
+
+
 def mom_change_by_trust(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The month-over-month compliance change evaluated within each trust."""
     return M.mom_change(_mart(spark, feeds_dir), by=["trust_code"])

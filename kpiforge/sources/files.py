@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kpiforge.functions.text import MISSING_TOKENS, null_if_missing
 
@@ -44,6 +47,46 @@ def csv_scan(spark: SparkSession, path: str, na_values: tuple[str, ...] | None =
     return df.select(*[null_if_missing(df[c], na_values).alias(c) for c in df.columns])
 
 
+def csv_feed(spark: SparkSession, path: str, columns: Sequence[str], width: int = 64) -> DataFrame:
+    """Read ``columns`` as text from CSV files that differ in column order and header spelling.
+
+    Every file under ``path`` is read once by position, of up to ``width``
+    columns. Its header is the line whose cells, once normalised (lower case,
+    outer white space off, inner white space to ``_``, other signs dropped), hold
+    all the columns; it tells where each one stands in that file. A file without
+    such a line is an error.
+    """
+    cells = [f"_c{i}" for i in range(width)]
+    options = {**_CSV_READ, "header": "false", "mode": "PERMISSIVE"}
+    rows = spark.read.options(**options).schema(", ".join(f"{c} string" for c in cells)).csv(path)
+    rows = rows.select(F.array(*cells).alias("_cells"), F.col("_metadata.file_path").alias("_file"))
+
+    def normalised(cell: Column) -> Column:
+        trimmed = F.regexp_replace(F.lower(cell), r"^\s+|\s+$", "")
+        return F.regexp_replace(F.regexp_replace(trimmed, r"\s+", "_"), "[^a-z0-9_]", "")
+
+    names = F.transform("_cells", normalised)
+    # Only lines that hold the first column's name are looked at as a whole.
+    is_header = F.exists("_cells", lambda c: normalised(c) == columns[0]) & (F.size(F.array_intersect(names, F.array(*map(F.lit, columns)))) == len(columns))
+    headers = rows.where(is_header).groupBy("_file").agg(F.min(names).alias("_names"))
+    lines = rows.where(~F.coalesce(is_header, F.lit(False))).join(headers, "_file", "left")
+    known = F.coalesce("_names", F.raise_error(F.concat(F.lit("no header line in "), "_file")).cast("array<string>"))
+    return lines.select(*[F.element_at("_cells", F.array_position(known, c).cast("int")).alias(c) for c in columns])
+
+
+def csv_export(df: DataFrame, path: str, order: Sequence[Column]) -> None:
+    """Overwrite a folder of part files that, one after another, are one CSV in
+    the given order with one header line.
+
+    All values are written as text. The header is the first line of the sorted
+    output, so no single task has to write the file."""
+    named = {c: f"_text_{i}" for i, c in enumerate(df.columns)}
+    lines = df.select(F.lit(1).alias("_line"), *df.columns, *[F.col(c).cast("string").alias(t) for c, t in named.items()])
+    header = df.sparkSession.range(1).select(F.lit(0).alias("_line"), *[F.lit(c).alias(t) for c, t in named.items()])
+    ordered = lines.unionByName(header, allowMissingColumns=True).orderBy("_line", *order).select(*named.values())
+    ordered.write.mode("overwrite").options(**{**_CSV_WRITE, "header": "false"}).csv(path)
+
+
 def csv_sink(df: DataFrame, path: str) -> None:
     """Overwrite a CSV output folder: a header line, NULL as an empty field,
     fields with commas, quotes or line breaks quoted with inner quotes doubled,

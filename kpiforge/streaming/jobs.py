@@ -23,6 +23,7 @@ from kpiforge.streaming.ingest import (
     refused_files,
     run_incremental,
 )
+from kpiforge.streaming.intake import held_files, run_site_intake
 from kpiforge.streaming.mart import run_streaming_mart
 from kpiforge.streaming.totals import run_monthly_totals
 from kpiforge.streaming.upsert import run_upsert
@@ -73,6 +74,19 @@ def refused_files_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return reports[0].unionByName(reports[1]).unionByName(reports[2])
 
 
+def site_feed_intake(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Take in site-level files that are complete and readable, and return the current table of site returns."""
+    return run_site_intake(spark, _source(feeds_dir, H.SITE_SOURCE), H.landed(spark, feeds_dir, H.SITE_MANIFEST_SOURCE),
+                           _root(spark, feeds_dir, "site_intake"))
+
+
+def held_site_files(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Site-level files held back by the intake, with the reason, after taking in what is new."""
+    site_feed_intake(spark, feeds_dir)
+    files = H.landed(spark, feeds_dir, H.SITE_MANIFEST_SOURCE)
+    return held_files(spark, files, _root(spark, feeds_dir, "site_intake"))
+
+
 def current_activity_upsert(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Merge landed monthly files into the current table (latest landing wins per trust, site, type and month) and return it."""
     files = H.landed(spark, feeds_dir, H.MANIFEST_SOURCE)

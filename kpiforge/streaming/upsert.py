@@ -128,15 +128,18 @@ class CurrentTableMerger:
                       batch_id)
 
 
-def cleaned_activity_lines(landed: DataFrame, files: DataFrame) -> DataFrame:
-    """Landed monthly lines cleaned one by one (no removal of repeats);
+def cleaned_activity_lines(landed: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Landed monthly lines cleaned one by one (no removal of repeats), with
+    the landing time of ``files``, or their own if they have it already;
     lines without keys, with an unreadable month or without attendances are
     skipped. Department type is trimmed and upper-cased."""
     from kpiforge.plans import hospital as H
 
     tok = H.with_missing_as_null(landed, H.ACTIVITY_COLUMNS).dropna(subset=["period", "trust_code"])
     rows = H.activity_rules(tok).where(F.col("period_date").isNotNull() & (F.col("total_attendances") > 0))
-    return activity_keyed(rows.join(files.select("submission_id", "landed_at"), "submission_id"))
+    if files is not None:
+        rows = rows.join(files.select("submission_id", "landed_at"), "submission_id")
+    return activity_keyed(rows)
 
 
 def cleaned_capacity_lines(landed: DataFrame, files: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("ae_returns", "bed_returns", "feed_files")
+TABLES = ("ae_returns", "bed_returns", "feed_files", "site_returns", "site_files")
 
 
 def duckdb_rows(feeds_dir: str, sql: str, tables=TABLES) -> tuple[list[str], list[tuple]]:
