@@ -21,7 +21,6 @@ from kpiforge.functions.periods import (
     month_index,
     parse_month,
     parse_quarter,
-    period_end,
     period_label,
     period_start,
     shift_months,
@@ -52,7 +51,6 @@ __all__ = [
     "parse_quarter",
     "pct_change",
     "performance_band",
-    "period_end",
     "period_label",
     "period_start",
     "rate_pct",

@@ -42,11 +42,6 @@ def period_start(col, grain: str = "quarter") -> Column:
     return F.trunc(as_col(col), grain)
 
 
-def period_end(start, grain: str = "month") -> Column:
-    """First day after the period that starts at ``start``."""
-    return F.add_months(as_col(start), _GRAIN_MONTHS[grain])
-
-
 def shift_months(col, n: int) -> Column:
     """Move a date by ``n`` calendar months."""
     return F.add_months(as_col(col), n)

@@ -6,28 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct(df: DataFrame, group: str, col: str, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """(group, approx) — distinct non-NULL ``col`` values per group.
+def approx_distinct(df: DataFrame, group: str, col: str, log_entries: int = 14) -> DataFrame:
+    """(group, approx): about how many distinct non-NULL ``col`` values each group has.
 
-    A HyperLogLog++ sketch (relative standard deviation ``rsd``) gives every
-    group's estimate in one aggregate with fixed-size partial states. Groups
-    whose estimate is below ``exact_below`` are then counted exactly: a
-    sketch is least reliable in relative terms when counts are small, and
-    small counts are cheap to count. The exact pass reads only those groups
-    (a semi-join on the group key) and deduplicates (group, value) pairs with
-    map-side combining, so it never materialises more than
-    ``exact_below`` values per group.
+    A theta sketch keeps the ``2 ** log_entries`` smallest hashes of a group, so
+    counts below that are exact and larger ones have a relative standard error
+    of ``2 ** (-log_entries / 2)``. One aggregate over partial sketches of bounded size.
     """
-    est = df.groupBy(group).agg(F.approx_count_distinct(col, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(group)
-    exact = (
-        df.where(F.col(col).isNotNull())
-        .join(small, group, "left_semi")
-        .select(group, col).distinct()
-        .groupBy(group).agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return est.join(exact, group, "left").select(
-        group, F.coalesce("_exact", "_est").cast("bigint").alias("approx"))
+    sketch = F.theta_sketch_agg(col, log_entries)
+    return df.groupBy(group).agg(F.theta_sketch_estimate(sketch).cast("bigint").alias("approx"))
 
 
 def approx_quantiles(df: DataFrame, group: str, col: str, probs: list[float], names: list[str],

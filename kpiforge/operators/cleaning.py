@@ -55,19 +55,6 @@ def drop_duplicates(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     return df.dropDuplicates(cols) if cols else df.dropDuplicates()
 
 
-def select_rename(df: DataFrame, mapping: dict[str, str | None], keep_rest: bool = True) -> DataFrame:
-    """Rename columns by ``mapping``; a ``None`` target drops the column.
-    Other columns keep their place when ``keep_rest``."""
-    out = []
-    for c in df.columns:
-        if c in mapping:
-            if mapping[c] is not None:
-                out.append(F.col(c).alias(mapping[c]))
-        elif keep_rest:
-            out.append(F.col(c))
-    return df.select(*out)
-
-
 def assert_labels_parse(df: DataFrame, label: str, parsed: Column, what: str = "period") -> None:
     """Fail when a non-NULL ``label`` does not parse. Runs as its own small
     aggregate (only the label column is read) before any output is written,

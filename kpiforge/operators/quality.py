@@ -1,7 +1,6 @@
-"""Profiles and data checks.
+"""Data checks.
 
-Profiles (null counts, leftover duplicates, row funnels) run as single
-aggregates. Checks return the offending rows or values, and
+Checks return the offending rows or values, and
 :func:`run_checks` evaluates a whole suite with one aggregate per table for
 the row-level checks plus one grouped aggregate per uniqueness or
 accepted-values check.
@@ -16,37 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def null_profile(df: DataFrame) -> DataFrame:
-    """(column_name, nulls) for every column holding at least one NULL, in
-    column order. One pass."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"c{i}") for i, c in enumerate(df.columns)])
-    stack = ", ".join(f"{i}, '{c}', c{i}" for i, c in enumerate(df.columns))
-    return (
-        counts.selectExpr(f"stack({len(df.columns)}, {stack}) AS (position, column_name, nulls)")
-        .where("nulls > 0")
-        .select("position", "column_name", F.col("nulls").cast("bigint").alias("nulls"))
-    )
-
-
-def duplicate_count(df: DataFrame) -> Column:
-    """Aggregate expression over ``df.groupBy(*all columns).count()``: copies
-    beyond the first (0 when none)."""
-    return F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint")
-
-
-def leftover_duplicates(df: DataFrame) -> int:
-    """Rows minus distinct rows (NULL equals NULL)."""
-    return int(df.groupBy(*df.columns).count().agg(duplicate_count(df).alias("n")).first()["n"])
-
-
-def row_funnel(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Row counts before and after a step: rows (stage, rows) for
-    ``rows_in`` and ``rows_out``."""
-    b = before.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("rows_in").alias("stage"), "rows")
-    a = after.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("rows_out").alias("stage"), "rows")
-    return b.unionByName(a)
-
-
 def check_not_null(df: DataFrame, col: str) -> DataFrame:
     """Rows where ``col`` is NULL."""
     return df.where(F.col(col).isNull())
@@ -98,6 +66,15 @@ class Check:
             return c > today
         return None
 
+    def fails(self, today: Column) -> Column:
+        """Whether a row fails this check; NULL fails only a not-NULL check."""
+        if self.kind == "accepted":
+            return F.coalesce(~F.col(self.column).isin(*self.values), F.lit(False))
+        pred = self.row_predicate(today)
+        if pred is None:
+            raise ValueError(f"{self.name} can't be judged row by row")
+        return F.coalesce(pred, F.lit(False))
+
     def failures(self, today: Column) -> Column | None:
         """Aggregate counting this check's failures, or None for a check that
         needs its own grouping (uniqueness)."""
@@ -110,6 +87,12 @@ class Check:
         return None
 
 
+def failed_checks(checks: list[Check], today: dt.date | None = None) -> Column:
+    """The names of all row-level checks that a row fails, in suite order."""
+    today_col = F.lit(today) if today else F.current_date()
+    return F.filter(F.array(*[F.when(c.fails(today_col), F.lit(c.name)) for c in checks]), lambda name: name.isNotNull())
+
+
 def run_checks(tables: dict[str, DataFrame], checks: list[Check], today: dt.date | None = None) -> DataFrame:
     """Evaluate a suite: one row per check (check_name, failures, passed), in
     suite order. All checks of a table except uniqueness share one aggregate

@@ -31,14 +31,6 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str], cols: list[
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in cols])
 
 
-def latest_per_key_window(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Window form of :func:`latest_per_key` (``row_number() == 1``), for
-    orderings a struct maximum cannot express."""
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    w = Window.partitionBy(*keys).orderBy(*[F.desc_nulls_last(c) for c in order + rest])
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
 def resolve_period_snapshots(
     facts: DataFrame,
     snaps: DataFrame,

@@ -42,12 +42,14 @@ from kpiforge.operators.cleaning import (
     normalize_headers,
     require_columns,
 )
-from kpiforge.operators.quality import Check, run_checks
+from kpiforge.operators.quality import Check, failed_checks, run_checks
 from kpiforge.operators.snapshots import latest_per_key, resolve_period_snapshots
+from kpiforge.session import materialize
 from kpiforge.sources.tables import (
     ColumnSpec,
     TableSpec,
     catalog_view,
+    conform_schema,
     constraint_violations,
     create_tables,
     full_refresh_load,
@@ -141,6 +143,7 @@ BED_TABLE = TableSpec(
 STAGE_ACTIVITY_VIEW = "stg_ae_attendances"
 STAGE_CAPACITY_VIEW = "stg_bed_occupancy"
 MART_TABLE = "marts.kpi_mart"
+RELEASE_TABLE = "marts.released_kpi_mart"
 STAGING_NAMESPACE = "staging"
 
 # The staging views' queries over their typed tables.
@@ -347,6 +350,13 @@ def stage_capacity(table: DataFrame) -> DataFrame:
     return table.sparkSession.sql(STAGE_CAPACITY_SQL, table=table)
 
 
+def staged_from_cleaned(cleaned_ae: DataFrame, cleaned_beds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed and staged rows straight from cleaned ones, without a load: ids are 0, load times NULL."""
+    typed = [conform_schema(rows.withColumns({"id": F.lit(0).cast("bigint"), "loaded_at": F.lit(None).cast("timestamp")}), table)
+             for rows, table in ((cleaned_ae, AE_TABLE), (cleaned_beds, BED_TABLE))]
+    return stage_activity(typed[0]), stage_capacity(typed[1])
+
+
 def publish_staging(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
     """Publish both staging views over the stored tables and return them."""
     stg_ae = materialize_view(stage_activity(spark.table(AE_TABLE.name)), STAGE_ACTIVITY_VIEW)
@@ -428,6 +438,17 @@ def quality_suite(stg_ae: DataFrame, stg_beds: DataFrame, mart: DataFrame,
     return run_checks({"S": stg_ae, "C": stg_beds, "M": mart}, list(QUALITY_SUITE), today)
 
 
+def release_checked(spark: SparkSession, mart: DataFrame, root: str, held: str, today: dt.date | None = None) -> DataFrame:
+    """Replace the released mart by the rows of ``mart`` that pass every check,
+    and the dataset ``held`` by the others, each with the checks it fails.
+
+    The release is replaced last, so it stays as it was if anything fails."""
+    suite = [check for check in QUALITY_SUITE if check.model == "M"]
+    checked = materialize(mart.withColumn("failed_checks", failed_checks(suite, today)), spark, "checked-mart")
+    replace_rows(checked.where(F.size("failed_checks") > 0), held)
+    return materialize_table(checked.where(F.size("failed_checks") == 0).drop("failed_checks"), RELEASE_TABLE, root)
+
+
 # --- whole refresh --------------------------------------------------------------
 
 def refresh(spark: SparkSession, activity_raw: DataFrame, capacity_raw: DataFrame,

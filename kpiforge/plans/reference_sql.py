@@ -740,3 +740,25 @@ REFUSED_FILES_REPORT_SQL = " UNION ALL ".join([
     _refused("bed_occupancy", "bed_rules", "quarter", "quarter_date", "feed_files"),
     _sites(_refused("site_attendances", "ae_rules", "period", "period_date", "feed_files")),
 ])
+
+RELEASE_CHECKED_MART_SQL = with_ctes(["mart"], """
+SELECT * FROM mart
+WHERE reporting_month IS NOT NULL AND trust_code IS NOT NULL AND total_attendances IS NOT NULL
+  AND compliance_rate_pct IS NOT NULL AND compliance_rate_pct BETWEEN 0 AND 100 AND reporting_month <= DATE '2027-01-09'
+  AND coalesce(performance_band IN ('Green', 'Amber', 'Red'), true)
+  AND coalesce(occupancy_risk_band IN ('Low risk', 'Moderate risk', 'High risk'), true)""")
+
+
+def _mart_before(moment: str) -> str:
+    """The mart over the files that landed before ``moment``."""
+    known = "(SELECT * FROM {t} WHERE submission_id IN (SELECT submission_id FROM feed_files WHERE landed_at < TIMESTAMPTZ '" + moment + "'))"
+    sql = with_ctes(["mart"], "SELECT * FROM mart")
+    for table in ("ae_returns", "bed_returns"):
+        sql = sql.replace(f"FROM {table}", "FROM " + known.format(t=table))
+    return sql
+
+
+MART_CHANGE_FEED_SQL = f"""
+WITH older AS ({_mart_before('2026-11-01 00:00:00+00')}), newer AS ({_mart_before('2027-01-09 00:00:00+00')})
+SELECT CASE WHEN sum(_n) < 0 THEN 'delete' ELSE 'insert' END AS change, CAST(abs(sum(_n)) AS BIGINT) AS copies, * EXCLUDE (_n)
+FROM (SELECT *, -1 AS _n FROM older UNION ALL SELECT *, 1 FROM newer) GROUP BY ALL HAVING sum(_n) <> 0"""

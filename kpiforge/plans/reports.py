@@ -20,7 +20,8 @@ from kpiforge.plans import hospital as H
 from kpiforge.plans import pipeline as P
 from kpiforge.sources.files import csv_export, csv_feed
 from kpiforge.sources.tables import keyed_layout
-from kpiforge.session import dataset_workspace
+from kpiforge.session import dataset_workspace, materialize
+from kpiforge.sources.versions import replace_rows
 
 DEFAULT_TODAY = dt.date(2027, 1, 9)
 DRILLDOWN_TRUSTS = ("T00000",)
@@ -55,7 +56,8 @@ def clean_activity_feed(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def clean_activity_files(spark: SparkSession, path: str, dest: str) -> DataFrame:
     """Clean the monthly feed from the CSV files under ``path``, whatever their
     column order and header spelling, into the dataset ``dest``."""
-    return H.run_clean_activity(spark, csv_feed(spark, path, H.ACTIVITY_COLUMNS), dest)
+    feed = materialize(csv_feed(spark, path, H.ACTIVITY_COLUMNS), spark, "csv-feed")
+    return H.run_clean_activity(spark, feed, dest)
 
 
 def clean_capacity_feed(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -106,6 +108,29 @@ def publish_models(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return P.publish_models(spark, feeds_dir)
 
 
+def release_checked_mart(spark: SparkSession, feeds_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+    """Release the mart's sound rows to the dashboard's table; rows that fail a check are stored apart, with the reasons."""
+    held = f"{dataset_workspace(spark, feeds_dir)}/held_mart_rows"
+    return H.release_checked(spark, _mart(spark, feeds_dir), P.table_root(spark), held, today)
+
+
+def mart_change_feed(spark: SparkSession, feeds_dir: str, older: dt.datetime = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc),
+                     newer: dt.datetime = dt.datetime(2027, 1, 9, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Mart rows to delete and to insert, with their number, to bring a copy from one refresh to the next.
+
+    Each refresh knows the files that had landed before it. Both marts are stored as versions of one dataset."""
+    files = H.landed(spark, feeds_dir, H.MANIFEST_SOURCE)
+    marts = []
+    for sign, until in ((-1, older), (1, newer)):
+        known = files.where(F.col("landed_at") < F.lit(until)).select("submission_id")
+        ae, beds = (H.landed(spark, feeds_dir, source).join(known, "submission_id", "left_semi") for source in (H.ACTIVITY_SOURCE, H.CAPACITY_SOURCE))
+        mart = H.kpi_mart(*H.staged_from_cleaned(H.clean_activity(ae), H.clean_capacity(beds)))
+        stored = replace_rows(mart, f"{dataset_workspace(spark, feeds_dir)}/mart_refreshes")
+        marts.append(stored.groupBy(*H.MART_COLUMNS).agg((F.count(F.lit(1)) * sign).alias("_n")))
+    difference = marts[0].unionByName(marts[1]).groupBy(*H.MART_COLUMNS).agg(F.sum("_n").alias("_n")).where("_n <> 0")
+    return difference.select(F.when(F.col("_n") < 0, "delete").otherwise("insert").alias("change"), F.abs("_n").alias("copies"), *H.MART_COLUMNS)
+
+
 def run_quality_suite(spark: SparkSession, feeds_dir: str, today: dt.date | None = None) -> DataFrame:
     """The 21 data checks over the staging views and the mart: failures and pass/fail per check."""
     mart = _mart(spark, feeds_dir)

@@ -15,17 +15,6 @@ from pyspark.sql import SparkSession
 
 WORKSPACE_CONF = "spark.kpiforge.workspace"
 
-# Settings the jobs rely on: ANSI semantics and UTC for load and landing times.
-RECOMMENDED_CONF = {
-    "spark.sql.ansi.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
-}
-
-
 def workspace(spark: SparkSession) -> str:
     """Root folder for everything the jobs write."""
     explicit = spark.conf.get(WORKSPACE_CONF, None)
@@ -49,12 +38,6 @@ def dataset_workspace(spark: SparkSession, feeds_dir: str) -> str:
     return f"{workspace(spark)}/ds_{digest}"
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the runtime SQL settings the jobs assume (safe to call repeatedly)."""
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (any Hadoop-supported one)."""
     jvm = spark.sparkContext._jvm

@@ -13,7 +13,6 @@ from kpiforge.sources.tables import (
     keyed_layout,
     materialize_table,
     materialize_view,
-    surrogate_key,
     table_scan,
     verify_load,
 )
@@ -34,7 +33,6 @@ __all__ = [
     "materialize_view",
     "parquet_scan",
     "parquet_sink",
-    "surrogate_key",
     "table_scan",
     "verify_load",
 ]

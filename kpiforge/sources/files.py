@@ -66,12 +66,14 @@ def csv_feed(spark: SparkSession, path: str, columns: Sequence[str], width: int
         return F.regexp_replace(F.regexp_replace(trimmed, r"\s+", "_"), "[^a-z0-9_]", "")
 
     names = F.transform("_cells", normalised)
-    # Only lines that hold the first column's name are looked at as a whole.
-    is_header = F.exists("_cells", lambda c: normalised(c) == columns[0]) & (F.size(F.array_intersect(names, F.array(*map(F.lit, columns)))) == len(columns))
+    # Few lines hold the letters of the first column's name; only those are looked at cell by cell.
+    letters = F.regexp_replace(F.lower(F.concat_ws("", "_cells")), "[^a-z0-9]", "")
+    is_header = F.coalesce(F.when(letters.contains(columns[0].replace("_", "")), F.forall(F.array(*map(F.lit, columns)), lambda c: F.array_contains(names, c))), F.lit(False))
     headers = rows.where(is_header).groupBy("_file").agg(F.min(names).alias("_names"))
-    lines = rows.where(~F.coalesce(is_header, F.lit(False))).join(headers, "_file", "left")
-    known = F.coalesce("_names", F.raise_error(F.concat(F.lit("no header line in "), "_file")).cast("array<string>"))
-    return lines.select(*[F.element_at("_cells", F.array_position(known, c).cast("int")).alias(c) for c in columns])
+    places = headers.select("_file", *[F.array_position("_names", F.lit(c)).cast("int").alias(f"_at_{c}") for c in columns])
+    lines = rows.where(~is_header).join(places, "_file", "left")
+    missing = F.raise_error(F.concat(F.lit("no header line in "), "_file")).cast("int")
+    return lines.select(*[F.get("_cells", F.coalesce(f"_at_{c}", missing) - 1).alias(c) for c in columns])
 
 
 def csv_export(df: DataFrame, path: str, order: Sequence[Column]) -> None:

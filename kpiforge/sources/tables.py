@@ -187,42 +187,6 @@ def constraint_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def _bucket(df: DataFrame, n: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(n)).cast("int")
-
-
-def _numbered(keyed: DataFrame, offsets: DataFrame, name: str, order: list[str]) -> DataFrame:
-    # `offsets` has one row per bucket and the bucket count is a configured
-    # partition count, so broadcasting it is safe at any data size.
-    w = Window.partitionBy("_bucket").orderBy(*[F.asc_nulls_first(c) for c in order])
-    numbered = keyed.join(F.broadcast(offsets), "_bucket").withColumn(
-        name, F.col("_offset") + F.row_number().over(w))
-    return numbered.drop("_bucket", "_offset")
-
-
-def surrogate_key(df: DataFrame, name: str = "id", order: list[str] | None = None,
-                  buckets: int | None = None) -> DataFrame:
-    """Number rows 1..N, each once, from the rows' content alone.
-
-    Rows are spread over ``buckets`` by a hash of their values; a tiny table
-    of bucket sizes gives each bucket its offset, and ``row_number`` inside a
-    bucket (ordered by every column) gives the rest. No single-partition sort
-    is needed, a hot key cannot pile up in one task (rows of one trust or one
-    month spread over all buckets) and reloading the same rows gives the same
-    numbers whatever the file layout.
-    """
-    order = order or df.columns
-    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = df.withColumn("_bucket", _bucket(df, n))
-    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_bucket",
-        F.coalesce(F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"),
-    )
-    return _numbered(keyed, offsets, name, order)
-
-
 @dataclass
 class PreparedLoad:
     """A validated load, ready to replace a table's rows."""

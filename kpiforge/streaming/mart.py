@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from kpiforge.plans import hospital as H
 from kpiforge.session import path_exists
-from kpiforge.sources.tables import conform_schema
 from kpiforge.sources.versions import current_version, read_current, replace_rows
 from kpiforge.streaming.ingest import ACTIVITY, CAPACITY, run_incremental
 
@@ -31,15 +30,6 @@ def trust_bucket(col: str = "trust_code", buckets: int = DEFAULT_BUCKETS) -> F.C
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def _staged(cleaned_ae: DataFrame, cleaned_beds: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed and staged rows straight from cleaned rows (no surrogate ids)."""
-    ae = conform_schema(cleaned_ae.withColumn("id", F.lit(0).cast("bigint"))
-                        .withColumn("loaded_at", F.lit(None).cast("timestamp")), H.AE_TABLE)
-    beds = conform_schema(cleaned_beds.withColumn("id", F.lit(0).cast("bigint"))
-                          .withColumn("loaded_at", F.lit(None).cast("timestamp")), H.BED_TABLE)
-    return H.stage_activity(ae), H.stage_capacity(beds)
-
-
 class MartRestater:
     """Recompute the mart rows of the trusts that new cleaned batches touched.
 
@@ -104,7 +94,7 @@ class MartRestater:
                     bed_rows = beds.where(pick).select(*H.CAPACITY_CLEAN)
                 else:
                     bed_rows = _empty(spark, CAPACITY)
-                stg_ae, stg_beds = _staged(ae_rows, bed_rows)
+                stg_ae, stg_beds = H.staged_from_cleaned(ae_rows, bed_rows)
                 mart = H.kpi_mart(stg_ae, stg_beds).withColumn("trust_bucket", trust_bucket(buckets=self.buckets))
                 # Cleaned rows are only ever appended, so a restated bucket never
                 # becomes empty and the dynamic overwrite replaces every stale row.
@@ -119,7 +109,7 @@ class MartRestater:
 
     def result(self, spark: SparkSession) -> DataFrame:
         if not path_exists(spark, self.mart_path):
-            stg_ae, stg_beds = _staged(_empty(spark, ACTIVITY), _empty(spark, CAPACITY))
+            stg_ae, stg_beds = H.staged_from_cleaned(_empty(spark, ACTIVITY), _empty(spark, CAPACITY))
             return H.kpi_mart(stg_ae, stg_beds)
         return spark.read.parquet(self.mart_path).select(*H.MART_COLUMNS)
 

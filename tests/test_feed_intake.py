@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from kpiforge.operators import timeseries as T
 from kpiforge.operators.revisions import changes_by_slot, totals_as_known
-from kpiforge.plans import hospital as H
 from kpiforge.sources.files import csv_export, csv_feed, csv_sink
 from kpiforge.streaming.intake import held_files, run_site_intake
 

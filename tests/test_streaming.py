@@ -100,7 +100,7 @@ BED_FILES = {
 
 
 def test_streaming_mart_restates_fallbacks(spark, scratch):
-    from kpiforge.streaming.mart import _staged, run_streaming_mart
+    from kpiforge.streaming.mart import run_streaming_mart
 
     act, beds, root = (os.path.join(scratch, d) for d in ("act", "beds", "state"))
     for sid in (1, 2, 3):
@@ -114,7 +114,7 @@ def test_streaming_mart_restates_fallbacks(spark, scratch):
     got = run_streaming_mart(spark, act + "/*", beds + "/*", root)
     all_act = H.clean_activity(landed_union(spark, act, [1, 2, 3, 5]))
     all_beds = H.clean_capacity(spark.read.parquet(os.path.join(beds, "f11"), os.path.join(beds, "f12")))
-    expected = H.kpi_mart(*_staged(all_act, all_beds))
+    expected = H.kpi_mart(*H.staged_from_cleaned(all_act, all_beds))
     assert rows_of(got) == rows_of(expected)
     beta = got.where("trust_code = 'T00002'").select("beds_available").distinct().collect()
     assert [r.beds_available for r in beta] == [300]
