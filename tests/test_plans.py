@@ -2,6 +2,7 @@
 mart, facts shuffled once, no unpartitioned window over fact rows, and
 results that do not depend on the number of partitions."""
 
+from kpiforge.plans import feed_ops as FO
 from kpiforge.plans import hospital as H
 from kpiforge.plans import pipeline as P
 from kpiforge.plans import reports as R
@@ -72,3 +73,9 @@ def test_keyed_layout_clusters_trusts_and_orders_months(spark, sf001):
     spans = sorted(((tuple(r.lo), tuple(r.hi)) for r in spans), key=lambda s: (s[0][0] or "", s[0][1]))
     for (_, hi), (lo, _) in zip(spans, spans[1:]):
         assert (hi[0] or "", hi[1]) <= (lo[0] or "", lo[1])
+
+
+def test_landed_lines_are_not_sent_to_the_driver(spark, sf001):
+    text = plan_text(FO.quarantine(spark, sf001, keep_text=True))
+    assert "SortMergeJoin" in text and "Broadcast" not in text
+    assert text.count("Scan parquet") == 4  # each feed's lines, and their first copies
