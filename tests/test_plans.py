@@ -2,10 +2,12 @@
 mart, facts shuffled once, no unpartitioned window over fact rows, and
 results that do not depend on the number of partitions."""
 
+from kpiforge.operators import graph
 from kpiforge.plans import feed_ops as FO
 from kpiforge.plans import hospital as H
 from kpiforge.plans import pipeline as P
 from kpiforge.plans import reports as R
+from kpiforge.session import materialize
 
 
 def plan_text(df) -> str:
@@ -79,3 +81,12 @@ def test_landed_lines_are_not_sent_to_the_driver(spark, sf001):
     text = plan_text(FO.quarantine(spark, sf001, keep_text=True))
     assert "SortMergeJoin" in text and "Broadcast" not in text
     assert text.count("Scan parquet") == 4  # each feed's lines, and their first copies
+
+
+def test_groups_are_linked_without_sending_nodes_to_the_driver(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(graph, "materialize", lambda df, *a: plans.append(plan_text(df)) or materialize(df, *a))
+    pairs = spark.createDataFrame([("a", "x"), ("b", "x"), ("b", "y"), ("c", "y"), ("d", "z"), ("e", None)], "node string, attr string")
+    groups = graph.linked_groups(pairs.select("node"), pairs, "node", "attr")
+    assert {tuple(r) for r in groups.collect()} == {("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1), ("e", "e", 1)}
+    assert not any("Broadcast" in text for text in [*plans, plan_text(groups)])
