@@ -3,6 +3,7 @@ mart, facts shuffled once, no unpartitioned window over fact rows, and
 results that do not depend on the number of partitions."""
 
 from kpiforge.operators import graph
+from kpiforge.plans import analytics as A
 from kpiforge.plans import feed_ops as FO
 from kpiforge.plans import hospital as H
 from kpiforge.plans import pipeline as P
@@ -90,3 +91,7 @@ def test_groups_are_linked_without_sending_nodes_to_the_driver(spark, monkeypatc
     groups = graph.linked_groups(pairs.select("node"), pairs, "node", "attr")
     assert {tuple(r) for r in groups.collect()} == {("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1), ("e", "e", 1)}
     assert not any("Broadcast" in text for text in [*plans, plan_text(groups)])
+
+
+def test_restated_months_meet_their_groups_in_a_shuffle(spark, sf001):
+    assert "Broadcast" not in plan_text(A.restated_group_attendances(spark, sf001))
