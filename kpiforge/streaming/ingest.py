@@ -95,23 +95,24 @@ class IncrementalCleaner:
         accepted = tok.join(refused_files(spark, self.root).where(F.col("batch_id") == batch_id), "submission_id", "left_anti")
 
         period_key = F.coalesce(F.date_format(parsed, "yyyy-MM"), F.lit("none"))
-        rows = (accepted.select(*spec.columns, row_digest(spec.columns).alias("_digest"),
-                                period_key.alias("_pk"))
-                .dropDuplicates(["_digest"]))
+        # Repeats within the step are found by the columns themselves: that needs no sort,
+        # and digests, which hardly compress, are neither shuffled nor stored with the rows.
+        digest = row_digest(spec.columns).alias("_digest")
+        rows = accepted.select(*spec.columns, period_key.alias("_pk")).dropDuplicates()
         new = materialize(rows, spark, f"{spec.name}-batch-{batch_id}")
         touched = [r[0] for r in new.select("_pk").distinct().collect()]  # bounded by the calendar
         if path_exists(spark, self.seen_path) and touched:
             seen = (spark.read.parquet(self.seen_path)
                     .where(F.col("_pk").isin(touched) & (F.col("batch_id") != batch_id))
                     .select("_pk", "_digest"))
-            new = materialize(new.join(seen, ["_pk", "_digest"], "left_anti"), spark,
-                              f"{spec.name}-batch-{batch_id}-new")
+            unseen = new.select("*", digest).join(seen, ["_pk", "_digest"], "left_anti").drop("_digest")
+            new = materialize(unseen, spark, f"{spec.name}-batch-{batch_id}-new")
 
         keyed = new.dropna(subset=[spec.label, "trust_code"])
-        cleaned = spec.clean_rules(keyed.drop("_digest", "_pk"))
+        cleaned = spec.clean_rules(keyed.drop("_pk"))
         cleaned = cleaned.where(F.col(spec.activity) > 0).select(*spec.output).withColumn("batch_id", F.lit(batch_id))
         _write_batch(cleaned, self.cleaned_path)
-        _write_batch(new.select("_pk", "_digest").withColumn("batch_id", F.lit(batch_id)), self.seen_path,
+        _write_batch(new.select("_pk", digest).withColumn("batch_id", F.lit(batch_id)), self.seen_path,
                      extra_partition="_pk")
         if self.on_commit is not None:
             self.on_commit(spark.read.parquet(self.cleaned_path).where(F.col("batch_id") == batch_id), batch_id)

@@ -7,6 +7,8 @@ import pyspark.sql.functions as F
 import pytest
 
 from kpiforge.plans import hospital as H
+from kpiforge.session import materialize
+from kpiforge.streaming import ingest
 from kpiforge.streaming.ingest import ACTIVITY, run_incremental
 from kpiforge.streaming.totals import monthly_totals
 from kpiforge.streaming.upsert import ACTIVITY_CURRENT, ACTIVITY_KEY, cleaned_activity_lines, latest_by_key
@@ -206,3 +208,14 @@ def test_refusals_are_recorded_with_their_labels(spark, scratch):
     (row,) = refused_files(spark, root).select(*REFUSED_COLUMNS).drop("landed_at").collect()
     # "n/a" is a missing label, and a line without a trust isn't read; "Jan 2024" on line 5 comes first.
     assert tuple(row) == (7, "jan.csv", 6, 3, 2, "Jan 2024")
+
+
+def test_repeats_within_a_step_are_found_without_sorting_or_storing_digests(spark, scratch, monkeypatch):
+    source, stored = os.path.join(scratch, "in"), []
+    for sid in (1, 3):
+        land(spark, source, sid)
+    monkeypatch.setattr(ingest, "materialize", lambda df, *a: stored.append(df) or materialize(df, *a))
+    cleaned = run_incremental(spark, os.path.join(source, "*"), ACTIVITY, os.path.join(scratch, "state")).result(spark)
+    assert cleaned.count() == 2
+    assert len(stored) == 1 and "_digest" not in stored[0].columns
+    assert "SortAggregate" not in stored[0]._jdf.queryExecution().executedPlan().toString()
