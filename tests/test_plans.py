@@ -95,3 +95,11 @@ def test_groups_are_linked_without_sending_nodes_to_the_driver(spark, monkeypatc
 
 def test_restated_months_meet_their_groups_in_a_shuffle(spark, sf001):
     assert "Broadcast" not in plan_text(A.restated_group_attendances(spark, sf001))
+
+
+def test_load_check_shuffles_only_lines_that_break_a_constraint(spark, sf001):
+    text = plan_text(R.load_constraint_violations(spark, sf001))
+    feeds = text.split("Scan parquet")[:-1]
+    assert len(feeds) == 2
+    for operators in feeds:
+        assert "Exchange" in operators and operators.rfind("explode") > operators.rindex("Exchange")
