@@ -105,6 +105,11 @@ def test_load_check_shuffles_only_lines_that_break_a_constraint(spark, sf001):
         assert "Exchange" in operators and operators.rfind("explode") > operators.rindex("Exchange")
 
 
+def test_changed_mart_rows_are_counted_after_the_shuffle(spark, sf001):
+    text = plan_text(R.mart_change_feed(spark, sf001))
+    assert text.rindex("HashAggregate") < text.index("Exchange")
+
+
 def test_repeated_lines_are_compared_after_the_shuffle(spark, sf001):
     text = plan_text(H.clean_activity(H.landed(spark, sf001, H.ACTIVITY_SOURCE)))
     assert text.rindex("HashAggregate") < text.index("Exchange")
