@@ -27,6 +27,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kpiforge.operators.cleaning import drop_duplicates
 from kpiforge.plans import hospital as H
 from kpiforge.session import materialize, path_exists
 from kpiforge.streaming.landings import ROWS_PER_STEP, run_landings
@@ -98,7 +99,7 @@ class IncrementalCleaner:
         # Repeats within the step are found by the columns themselves: that needs no sort,
         # and digests, which hardly compress, are neither shuffled nor stored with the rows.
         digest = row_digest(spec.columns).alias("_digest")
-        rows = accepted.select(*spec.columns, period_key.alias("_pk")).dropDuplicates()
+        rows = drop_duplicates(accepted.select(*spec.columns, period_key.alias("_pk")))
         new = materialize(rows, spark, f"{spec.name}-batch-{batch_id}")
         touched = [r[0] for r in new.select("_pk").distinct().collect()]  # bounded by the calendar
         if path_exists(spark, self.seen_path) and touched:
@@ -132,7 +133,8 @@ def _empty_schema(spark: SparkSession, spec: FeedSpec):
 
 def _write_batch(df: DataFrame, path: str, extra_partition: str | None = None) -> None:
     parts = ["batch_id"] + ([extra_partition] if extra_partition else [])
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Digests are hexadecimal text, which zstd stores in half its length and the default codec doesn't.
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
      .partitionBy(*parts).parquet(path))
 
 

@@ -2,6 +2,7 @@
 a bad file, merge order independence. The rows are made up for the test."""
 
 import os
+from pathlib import Path
 
 import pyspark.sql.functions as F
 import pytest
@@ -219,3 +220,9 @@ def test_repeats_within_a_step_are_found_without_sorting_or_storing_digests(spar
     assert cleaned.count() == 2
     assert len(stored) == 1 and "_digest" not in stored[0].columns
     assert "SortAggregate" not in stored[0]._jdf.queryExecution().executedPlan().toString()
+
+
+def test_digests_are_stored_in_little_more_than_half_their_text(spark, scratch):
+    digests = spark.range(20_000).coalesce(1).select(ingest.row_digest(["id"]).alias("_digest"), F.lit(0).alias("batch_id"))
+    ingest._write_batch(digests, scratch)
+    assert sum(file.stat().st_size for file in Path(scratch).rglob("*.parquet")) < 20_000 * 40
