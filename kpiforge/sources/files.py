@@ -67,8 +67,8 @@ def csv_feed(spark: SparkSession, path: str, columns: Sequence[str], width: int
 
     names = F.transform("_cells", normalised)
     # Few lines hold the letters of the first column's name; only those are looked at cell by cell.
-    letters = F.regexp_replace(F.lower(F.concat_ws("", "_cells")), "[^a-z0-9]", "")
-    is_header = F.coalesce(F.when(letters.contains(columns[0].replace("_", "")), F.forall(F.array(*map(F.lit, columns)), lambda c: F.array_contains(names, c))), F.lit(False))
+    letters = F.lower(F.concat_ws("", "_cells")).rlike("[^a-z0-9]*".join(columns[0].replace("_", "")))
+    is_header = F.coalesce(F.when(letters, F.forall(F.array(*map(F.lit, columns)), lambda c: F.array_contains(names, c))), F.lit(False))
     headers = rows.where(is_header).groupBy("_file").agg(F.min(names).alias("_names"))
     places = headers.select("_file", *[F.array_position("_names", F.lit(c)).cast("int").alias(f"_at_{c}") for c in columns])
     lines = rows.where(~is_header).join(places, "_file", "left")
