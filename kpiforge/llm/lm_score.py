@@ -3,9 +3,10 @@
 The filter holds, for every n-gram that repeats, its count's power of two: an
 n-gram of level q is entered q times, each time with its level number. Asking
 for level 1, 2, ... until a probe fails gives the level back, and with it the
-count within a factor of two. The filter has a fixed largest size, which
-workers receive once; when a corpus has more n-grams than fit, the rarest levels
-are left out.
+count within a factor of two. Workers receive the filter once. It always holds
+every repeating word; word pairs enter it from the most frequent level down, as
+far as its largest size allows. Pairs below that are looked up by a join with
+their counts, so the scores don't depend on the filter's size.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.llm.text import ASCII_LOWER, fold, hash_spans, mix, read_table, slices, utf8, words
@@ -26,9 +27,10 @@ END = np.uint64(0x5DEECE66D1234567)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _PROBES = 3
 _SEGMENT_BITS = 19  # an n-gram's probes stay within one segment of the filter
-_LARGEST_FILTER_BITS = 28  # 32 MB
+_FILTER_BITS = 1 << 28  # 32 MB
 _FILL = 0.3
 _TOP_LEVEL = 48
+_REPEATS = 1.4  # the usual count within a level, as a multiple of its least
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,18 +68,20 @@ def _positions(keys: np.ndarray, level: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class BloomCounts:
-    """The filter's bits, packed, and the number of its segments (a power of two)."""
+    """The filter's bits, packed, and the number of its segments (a power of two).
+
+    It holds all words, and the pairs from level ``least_pairs`` on."""
 
     bits: np.ndarray
     segments: int
-    least_level: int
+    least_pairs: int
 
-    def levels(self, keys: np.ndarray) -> np.ndarray:
-        """Each n-gram's level; 0 for one that isn't held."""
+    def levels(self, keys: np.ndarray, least: int = 1) -> np.ndarray:
+        """Each n-gram's level; 0 for one that isn't held. ``least`` is the lowest level held of its kind."""
         found = np.zeros(len(keys), np.int64)
         open_keys = np.arange(len(keys))
         segment = (keys & np.uint64(self.segments - 1)) << np.uint64(_SEGMENT_BITS)
-        for level in range(self.least_level, _TOP_LEVEL):
+        for level in range(least, _TOP_LEVEL):
             inside = np.ones(len(open_keys), bool)
             for position in _positions(keys[open_keys], level):
                 at = segment[open_keys] + position
@@ -89,14 +93,18 @@ class BloomCounts:
         return found
 
 
-def _fill_segments(segments: int, least_level: int):
+def _level() -> Column:
+    return F.floor(F.log2("n")).cast("long")
+
+
+def _fill_segments(segments: int):
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own: dict[int, np.ndarray] = {}
         for batch in batches:
-            keys, levels = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
+            keys, levels, least = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy(), batch.column(2).to_numpy()
             segment = keys & np.uint64(segments - 1)
-            for level in range(least_level, int(levels.max(initial=0)) + 1):
-                held = levels >= level
+            for level in range(1, int(levels.max(initial=0)) + 1):
+                held = (levels >= level) & (least <= level)
                 positions = _positions(keys[held], level)
                 for s in np.unique(segment[held]):
                     bits = own.setdefault(int(s), np.zeros(1 << _SEGMENT_BITS, bool))
@@ -107,26 +115,27 @@ def _fill_segments(segments: int, least_level: int):
     return fill
 
 
-def build_filter(counts: DataFrame) -> BloomCounts:
-    """The filter of all n-grams that repeat; ``counts`` as from ``ngram_counts``.
+def build_filter(counts: DataFrame, largest_bits: int = _FILTER_BITS) -> BloomCounts:
+    """The filter of the n-grams that repeat; ``counts`` as from ``ngram_counts``.
 
-    Every task fills segments of its own. Only the finished bits, at most 32 MB,
-    come to the driver.
+    Pairs are entered from the most frequent level down while the filter stays
+    within ``largest_bits``; only the words alone can make it larger. Every task
+    fills segments of its own, and only the finished bits come to the driver.
     """
-    level = F.floor(F.log2("n")).cast("long")
-    held = counts.where("n > 1").select("key", level.alias("level"))
-    sizes = {r["level"]: r["count"] for r in held.groupBy("level").count().collect()}
-    entries = lambda least: sum(n * (q - least + 1) for q, n in sizes.items() if q >= least)
+    held = counts.where("n > 1").select("key", "size", _level().alias("level"))
+    sizes = {(r["size"], r["level"]): r["count"] for r in held.groupBy("size", "level").count().collect()}
+    entries = lambda least: sum(n * max(0, q + 1 - (least if size == 2 else 1)) for (size, q), n in sizes.items())
     least = 1
-    while entries(least) * _PROBES > _FILL * (1 << _LARGEST_FILTER_BITS):
+    while least < _TOP_LEVEL and entries(least) * _PROBES > _FILL * largest_bits:
         least += 1
     segments = 1
     while entries(least) * _PROBES > _FILL * (segments << _SEGMENT_BITS):
         segments *= 2
     bits = np.zeros(segments << (_SEGMENT_BITS - 3), np.uint8)
-    dealt = held.where(F.col("level") >= least).repartition(F.col("key").bitwiseAND(segments - 1))
+    dealt = held.select("key", "level", F.when(F.col("size") == 2, least).otherwise(1).alias("least")).where("level >= least")
+    dealt = dealt.repartition(F.col("key").bitwiseAND(segments - 1))
     width = 1 << (_SEGMENT_BITS - 3)
-    for row in dealt.mapInArrow(_fill_segments(segments, least), "segment long, bits binary").collect():
+    for row in dealt.mapInArrow(_fill_segments(segments), "segment long, bits binary").collect():
         bits[row["segment"] * width : (row["segment"] + 1) * width] |= np.frombuffer(row["bits"], np.uint8)
     return BloomCounts(bits, segments, least)
 
@@ -145,22 +154,31 @@ class LanguageModel:
     frequent_counts: np.ndarray
     pair_weight: float = 0.2
 
-    def log_probability(self, found: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after the token before it."""
+    def log_probability(self, found: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """log10 of each token's probability after the token before it.
+
+        Also which tokens' pairs the filter leaves open, and their weights: if such
+        a pair occurs n times, the token's log10 grows by log10(1 + n * weight).
+        """
         distinct, which = np.unique(found, return_inverse=True)
         times = _expected(self.ngrams.levels(distinct), 0.5)
         alone = ((times + 0.5) / (self.train_tokens + 0.5 * (self.vocabulary + 1)))[which]
         context = np.concatenate([times[distinct == END], times[which][:-1]])
-        joint = _expected(self.ngrams.levels(pairs), 0.0)
-        return np.log10(np.minimum(1.0, (1 - self.pair_weight) * alone + self.pair_weight * joint / np.maximum(context, np.maximum(joint, 1))))
+        joint = _expected(self.ngrams.levels(pairs, self.ngrams.least_pairs), 0.0)
+        probability = np.minimum(1.0, (1 - self.pair_weight) * alone + self.pair_weight * joint / np.maximum(context, np.maximum(joint, 1)))
+        # A pair that repeats begins with a word that does.
+        still_open = (joint == 0) & (context > 1) if self.ngrams.least_pairs > 1 else np.zeros(len(found), bool)
+        return np.log10(probability), still_open, self.pair_weight / (context[still_open] * probability[still_open])
 
 
 def _expected(levels: np.ndarray, unseen: float) -> np.ndarray:
-    return np.where(levels > 0, 1.4 * np.exp2(levels), unseen)
+    return np.where(levels > 0, _REPEATS * np.exp2(levels), unseen)
+
 
+def train(counts: DataFrame, frequent_words: int = 1 << 18, filter_bits: int = _FILTER_BITS) -> LanguageModel:
+    """The model of stored n-gram counts; at most ``frequent_words`` exact counts go with it.
 
-def train(counts: DataFrame, frequent_words: int = 1 << 18) -> LanguageModel:
-    """The model of stored n-gram counts; at most ``frequent_words`` exact counts go with it."""
+    ``filter_bits`` bounds the filter's room for word pairs, not what is scored."""
     single = counts.where("size = 1")
     total = single.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
     step = F.floor(F.log2("n") * 8).cast("int")
@@ -171,7 +189,7 @@ def train(counts: DataFrame, frequent_words: int = 1 << 18) -> LanguageModel:
     rows = single.where(step >= least).select("key", "n").toPandas()
     keys = rows["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
-    return LanguageModel(build_filter(counts), total["n"], total["words"], keys[order], rows["n"].to_numpy(np.int64)[order])
+    return LanguageModel(build_filter(counts, filter_bits), total["n"], total["words"], keys[order], rows["n"].to_numpy(np.int64)[order])
 
 
 def _score(shared):
@@ -185,7 +203,9 @@ def _score(shared):
                 at = np.minimum(np.searchsorted(model.frequent, found), max(0, len(model.frequent) - 1))
                 known = model.frequent[at] == found if len(model.frequent) else np.zeros(len(found), bool)
                 per_text = lambda weights, own=own, n=b - a: np.bincount(own, weights, minlength=n)
-                rare = np.concatenate([[0], np.cumsum(np.bincount(own[~known], minlength=b - a))]).astype(np.int32)
+                places = lambda chosen, own=own, n=b - a: np.concatenate([[0], np.cumsum(np.bincount(own[chosen], minlength=n))]).astype(np.int32)
+                score, still_open, weights = model.log_probability(found, pairs)
+                asked = pa.StructArray.from_arrays([pa.array(pairs[still_open].view(np.int64)), pa.array(weights.astype(np.float32))], ["key", "weight"])
                 yield pa.record_batch(
                     [
                         pa.array(np.arange(row, row + b - a)),
@@ -193,10 +213,11 @@ def _score(shared):
                         pa.array(counts),
                         pa.array(per_text(known.astype(float)).astype(np.int64)),
                         pa.array(per_text(np.where(known, logs[at], 0.0) if len(logs) else np.zeros(len(found)))),
-                        pa.array(per_text(model.log_probability(found, pairs))),
-                        pa.ListArray.from_arrays(rare, pa.array(found[~known].view(np.int64))),
+                        pa.array(per_text(score)),
+                        pa.ListArray.from_arrays(places(~known), pa.array(found[~known].view(np.int64))),
+                        pa.ListArray.from_arrays(places(still_open), asked),
                     ],
-                    ["row", "doc_id", "n_tokens", "n_known", "logs", "score", "rare"],
+                    ["row", "doc_id", "n_tokens", "n_known", "logs", "score", "rare", "pairs"],
                 )
                 row += b - a
 
@@ -207,15 +228,20 @@ def score_documents(docs: DataFrame, counts: DataFrame, model: LanguageModel, do
     """Scores of every row of ``docs``: (doc_id, n_tokens, n_known, train_tokens, base_score, score).
 
     ``score`` is the model's log10 probability of the whole text, ``base_score``
-    the exact one by word frequencies alone. Frequent words are looked up in
-    place; the others join ``counts``. A null text is empty: only its end is scored.
+    the exact one by word frequencies alone. Frequent words and pairs are looked up
+    in place; the others join ``counts``. A null text is empty: only its end is scored.
     """
     spark = docs.sparkSession
     id_type = dict(docs.select(F.col(doc_id).alias("doc_id")).dtypes)["doc_id"]
-    schema = f"row long, doc_id {id_type}, n_tokens long, n_known long, logs double, score double, rare array<long>"
+    schema = f"row long, doc_id {id_type}, n_tokens long, n_known long, logs double, score double, rare array<long>, pairs array<struct<key: long, weight: float>>"
     scored = materialize(docs.select(F.col(doc_id), F.col(text)).mapInArrow(_score(spark.sparkContext.broadcast(model)), schema), spark, "scores")
     rare = scored.select("row", F.explode("rare").alias("key")).join(counts.where("size = 1").select("key", "n"), "key", "left")
     rest = rare.groupBy("row").agg(F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more_logs"))
+    if model.ngrams.least_pairs > 1:
+        left_out = counts.where((F.col("size") == 2) & (F.col("n") > 1)).select("key", _level().alias("level")).where(F.col("level") < model.ngrams.least_pairs)
+        gain = F.log10(1 + _REPEATS * F.pow(F.lit(2.0), "level") * F.col("weight"))
+        gains = scored.select("row", F.inline("pairs")).join(left_out, "key").groupBy("row").agg(F.sum(gain).alias("gain"))
+        scored = scored.join(gains, "row", "left").withColumn("score", F.col("score") + F.coalesce("gain", F.lit(0.0)))
     scale = float(np.log10(model.train_tokens + 0.5 * (model.vocabulary + 1)))
     return scored.join(rest, "row", "left").select(
         "doc_id",
