@@ -3,11 +3,12 @@ their stated laws, or held-out accuracy."""
 
 import bisect
 import datetime as dt
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from kpiforge.operators.sampling import stratified_sample
 from kpiforge.plans import analytics as A
 from kpiforge.plans import pipeline as P
 from kpiforge.plans import reports as R
@@ -62,6 +63,15 @@ def test_audit_sample_laws(spark, sf001):
     assert sorted(map(tuple, rows), key=repr) != sorted(map(tuple, A.audit_sample_by_band(spark, sf001, k=50, seed=8).collect()), key=repr)
 
 
+def test_copies_of_a_row_are_drawn_one_by_one(spark):
+    rows = [("a", 1, None)] * 25_000 + [("a", None, 1), ("a", 2, 2), ("b", 1, None), ("b", 1, None), (None, 3, 3)]
+    table = spark.createDataFrame(rows, "band string, x int, y int")
+    assert Counter(map(tuple, stratified_sample(table, "band", 30_000, 7).collect())) == Counter(rows)
+    few = Counter(map(tuple, stratified_sample(table, "band", 20, 7).collect()))
+    assert Counter(band for band, *_ in few.elements()) == {"a": 20, "b": 2, None: 1}
+    assert few[("a", 1, None)] >= 18
+
+
 def test_identity_groups_match_union_find(spark, sf001):
     cleaned = R._cleaned_activity(spark, sf001).select("trust_code", "trust_name").collect()
     parent = {}

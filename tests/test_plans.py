@@ -113,3 +113,8 @@ def test_changed_mart_rows_are_counted_after_the_shuffle(spark, sf001):
 def test_repeated_lines_are_compared_after_the_shuffle(spark, sf001):
     text = plan_text(H.clean_activity(H.landed(spark, sf001, H.ACTIVITY_SOURCE)))
     assert text.rindex("HashAggregate") < text.index("Exchange")
+
+
+def test_sample_numbers_copies_without_moving_rows(spark, sf001):
+    windows = [line for line in plan_text(A.audit_sample_by_band(spark, sf001)).splitlines() if "Window" in line]
+    assert windows and not any("trust_code" in line for line in windows)
