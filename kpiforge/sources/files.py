@@ -80,13 +80,13 @@ def csv_export(df: DataFrame, path: str, order: Sequence[Column]) -> None:
     """Overwrite a folder of part files that, one after another, are one CSV in
     the given order with one header line.
 
-    All values are written as text. The header is the first line of the sorted
-    output, so no single task has to write the file."""
-    named = {c: f"_text_{i}" for i, c in enumerate(df.columns)}
-    lines = df.select(F.lit(1).alias("_line"), *df.columns, *[F.col(c).cast("string").alias(t) for c, t in named.items()])
-    header = df.sparkSession.range(1).select(F.lit(0).alias("_line"), *[F.lit(c).alias(t) for c, t in named.items()])
-    ordered = lines.unionByName(header, allowMissingColumns=True).orderBy("_line", *order).select(*named.values())
-    ordered.write.mode("overwrite").options(**{**_CSV_WRITE, "header": "false"}).csv(path)
+    All values are written as text, which they become after they are sorted. The
+    header is the first line of the sorted output, so no single task has to
+    write the file."""
+    header = df.sparkSession.range(1).select(F.lit(0).alias("_line"))
+    ordered = df.withColumn("_line", F.lit(1)).unionByName(header, allowMissingColumns=True).orderBy("_line", *order)
+    text = [F.when(F.col("_line") == 0, F.lit(c)).otherwise(F.col(c).cast("string")).alias(c) for c in df.columns]
+    ordered.select(*text).write.mode("overwrite").options(**{**_CSV_WRITE, "header": "false"}).csv(path)
 
 
 def csv_sink(df: DataFrame, path: str) -> None:

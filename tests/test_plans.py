@@ -2,6 +2,8 @@
 mart, facts shuffled once, no unpartitioned window over fact rows, and
 results that do not depend on the number of partitions."""
 
+from pyspark.sql import DataFrameWriter
+
 from kpiforge.operators import graph
 from kpiforge.plans import analytics as A
 from kpiforge.plans import feed_ops as FO
@@ -9,6 +11,7 @@ from kpiforge.plans import hospital as H
 from kpiforge.plans import pipeline as P
 from kpiforge.plans import reports as R
 from kpiforge.session import materialize
+from kpiforge.sources.files import csv_export
 
 
 def plan_text(df) -> str:
@@ -118,3 +121,10 @@ def test_repeated_lines_are_compared_after_the_shuffle(spark, sf001):
 def test_sample_numbers_copies_without_moving_rows(spark, sf001):
     windows = [line for line in plan_text(A.audit_sample_by_band(spark, sf001)).splitlines() if "Window" in line]
     assert windows and not any("trust_code" in line for line in windows)
+
+
+def test_exported_rows_become_text_after_they_are_sorted(spark, scratch, monkeypatch):
+    plans = []
+    monkeypatch.setattr(DataFrameWriter, "csv", lambda writer, path: plans.append(plan_text(writer._df)))
+    csv_export(spark.createDataFrame([(1, "a")], "n int, name string"), f"{scratch}/csv", ["n"])
+    assert plans[0].rindex("cast(n") < plans[0].index("Exchange rangepartitioning")
