@@ -128,3 +128,7 @@ def test_exported_rows_become_text_after_they_are_sorted(spark, scratch, monkeyp
     monkeypatch.setattr(DataFrameWriter, "csv", lambda writer, path: plans.append(plan_text(writer._df)))
     csv_export(spark.createDataFrame([(1, "a")], "n int, name string"), f"{scratch}/csv", ["n"])
     assert plans[0].rindex("cast(n") < plans[0].index("Exchange rangepartitioning")
+
+
+def test_revisions_are_compared_in_as_many_parts_as_the_session_shuffles_into(spark, sf001):
+    assert FO.revision_changes(spark, sf001).rdd.getNumPartitions() == 8
